@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pageflow.functions.fields import split_fields
 from pageflow.functions.filenames import name_date, name_fits, name_time, name_timestamp
 from pageflow.functions.timestamps import hours_between
+from pageflow.operators.logs import parse_pageviews
 
 
 def deliveries(raw: DataFrame) -> DataFrame:
@@ -72,6 +73,44 @@ def counted_deliveries(raw: DataFrame) -> DataFrame:
     )
 
 
+def stamp_all_deliveries(raw: DataFrame) -> DataFrame:
+    """Dated lines of every delivery of every fitting file, with its delivery facts.
+
+    Columns: file_path, landed_at, delivery_no, is_latest, line.
+    """
+    d = (
+        deliveries(raw)
+        .filter(name_fits("file_path"))
+        .select(
+            "file_path",
+            "landed_at",
+            "delivery_no",
+            "is_latest",
+            F.concat(name_date("file_path"), F.lit(" "), name_time("file_path"), F.lit(" ")).alias("stamp"),
+        )
+    )
+    lines = raw.filter(F.col("line") != "")
+    return lines.join(d, ["file_path", "landed_at"], "inner").select(
+        "file_path", "landed_at", "delivery_no", "is_latest", F.concat("stamp", "line").alias("line")
+    )
+
+
+def hourly_contributions(raw: DataFrame, regex: str | None = None) -> DataFrame:
+    """Each delivery's parsed hits and rows per (date, hour, lang), optionally for one topic.
+
+    All lines of a file carry the file's stamp, so a delivery contributes to a
+    single (date, hour). Columns: file_path, landed_at, delivery_no, is_latest,
+    date, hour, lang, hits, rows.
+    """
+    keep = ("file_path", "landed_at", "delivery_no", "is_latest")
+    rows = parse_pageviews(stamp_all_deliveries(raw), keep=keep)
+    if regex is not None:
+        rows = rows.filter(F.col("page").rlike(regex))
+    return rows.groupBy(*keep, "date", "hour", "lang").agg(
+        F.sum("hits").alias("hits"), F.count(F.lit(1)).alias("rows")
+    )
+
+
 def stamp_lines(raw: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """Dated lines of the counted deliveries: the file's stamp then the raw line unchanged.
 

@@ -37,16 +37,17 @@ def _typed_fields(line_col: str) -> tuple[Column, list[Column], Column]:
     return parts, values, F.size(parts)
 
 
-def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def classify_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Every line with its parsed fields and a ``reason`` it would be dropped.
 
     ``reason`` is NULL for a line that parses, 'short' for fewer than six
     fields, and 'bad_number' when date, hour or hits is not integer text in
     range. The parsed and rejected sets come from this one expression, so
-    together they always account for every input line.
+    together they always account for every input line. Columns in ``keep``
+    are carried along in front.
     """
     _, values, n_fields = _typed_fields(line_col)
-    typed = lines.select(F.col(line_col).alias("line"), n_fields.alias("_n"), *values)
+    typed = lines.select(*keep, F.col(line_col).alias("line"), n_fields.alias("_n"), *values)
     reason = (
         F.when(F.col("_n") < MIN_FIELDS, F.lit("short"))
         .when(F.col("date").isNull() | F.col("hour").isNull() | F.col("hits").isNull(), F.lit("bad_number"))
@@ -54,19 +55,21 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return typed.withColumn("reason", reason).drop("_n")
 
 
-def parse_pageviews(lines: DataFrame, line_col: str = "line", strict: bool = False) -> DataFrame:
+def parse_pageviews(
+    lines: DataFrame, line_col: str = "line", strict: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """The typed page-view table of the parseable lines, in the declared schema.
 
     With ``strict=True`` a bad line raises an error when the plan runs instead
-    of being dropped.
+    of being dropped. Columns in ``keep`` are carried along in front.
     """
-    classified = classify_lines(lines, line_col)
+    classified = classify_lines(lines, line_col, keep)
     if strict:
         classified = classified.withColumn(
             "reason",
             F.when(F.col("reason").isNotNull(), F.raise_error(F.concat(F.lit("unparseable line: "), F.col("line")))),
         )
-    return classified.filter(F.col("reason").isNull()).select(*PAGEVIEW_COLUMNS)
+    return classified.filter(F.col("reason").isNull()).select(*keep, *PAGEVIEW_COLUMNS)
 
 
 def rejected_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

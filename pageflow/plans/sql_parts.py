@@ -4,11 +4,20 @@ They use a portable dialect (``string_split`` with one-based indexes,
 ``regexp_full_match``, ``TRY_CAST``) over views named like the input tables.
 """
 
-# Parsed page-view rows of dated_lines: single-space fields, at least six, and
-# integer text for date, hour (INT) and hits (BIGINT); a bad size becomes NULL.
-PARSED_LINES_CTE = """
+
+
+def parsed_lines_cte(source: str = "dated_lines") -> str:
+    """CTEs ``typed_lines`` and ``parsed`` over the ``line`` column of ``source``.
+
+    Parsed rows have single-space fields, at least six, and integer text for
+    date, hour (INT) and hits (BIGINT); a bad size becomes NULL.
+    """
+    return _PARSED_TEMPLATE.replace("{source}", source)
+
+
+_PARSED_TEMPLATE = """
 split_lines AS (
-  SELECT line, string_split(line, ' ') AS f FROM dated_lines
+  SELECT line, string_split(line, ' ') AS f FROM {source}
 ),
 typed_lines AS (
   SELECT line, len(f) AS nf,
@@ -25,6 +34,8 @@ parsed AS (
   WHERE nf >= 6 AND date IS NOT NULL AND hour IS NOT NULL AND hits IS NOT NULL
 )"""
 
+PARSED_LINES_CTE = parsed_lines_cte()
+
 # Hourly hits of the topic 'Comet_Tessaly' over parsed dated lines, all languages.
 TOPIC_HOURLY_CTE = (
     PARSED_LINES_CTE
@@ -59,3 +70,22 @@ series AS (
     AND try_strptime(CAST(date AS VARCHAR) || t, '%Y%m%d%H%M%S') IS NOT NULL
 )"""
 )
+
+
+# Raw hourly files: deliveries, the fitting base names and the stamped lines of
+# each file path's latest delivery (empty lines skipped).
+STAMPED_LINES_CTE = """
+raw_deliveries AS (
+  SELECT file_path, landed_at,
+         row_number() OVER (PARTITION BY file_path ORDER BY landed_at) AS delivery_no,
+         landed_at = max(landed_at) OVER (PARTITION BY file_path) AS is_latest,
+         regexp_matches(regexp_extract(file_path, '[^/]*$'), '^[^-]+-[0-9]{8}-[0-9]{6}') AS name_ok,
+         regexp_extract(regexp_extract(file_path, '[^/]*$'), '^[^-]+-([0-9]{8})-([0-9]{6})', 1) AS d8,
+         regexp_extract(regexp_extract(file_path, '[^/]*$'), '^[^-]+-([0-9]{8})-([0-9]{6})', 2) AS t6
+  FROM (SELECT DISTINCT file_path, landed_at FROM hour_files)
+),
+stamped AS (
+  SELECT h.file_path, d.d8 || ' ' || d.t6 || ' ' || h.line AS line
+  FROM hour_files h JOIN raw_deliveries d ON h.file_path = d.file_path AND h.landed_at = d.landed_at
+  WHERE d.is_latest AND d.name_ok AND h.line <> ''
+)"""

@@ -8,8 +8,8 @@ from pageflow.schemas import PAGEVIEW_SCHEMA
 
 
 def read_parquet(spark: SparkSession, path: str, schema=PAGEVIEW_SCHEMA) -> DataFrame:
-    """Load a Parquet table with its declared schema; date partitions are discovered."""
-    return spark.read.schema(schema).parquet(path)
+    """Load a Parquet table with its declared schema and column order; partitions are discovered."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
