@@ -13,15 +13,20 @@ in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageflow.functions.fields import split_fields
-from pageflow.functions.filenames import name_date, name_fits, name_time, name_timestamp
+from pageflow.functions.filenames import HOURLY_NAME, base_name, name_date, name_fits, name_time, name_timestamp
 from pageflow.functions.timestamps import hours_between
 from pageflow.operators.logs import parse_pageviews
 
 
+def base_name_col() -> Column:
+    """Base name of the ``file_path`` column."""
+    return base_name("file_path")
+
+
 def deliveries(raw: DataFrame) -> DataFrame:
     """One row per delivery with its line counts and latest-delivery flag.
 
