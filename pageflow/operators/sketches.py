@@ -185,6 +185,13 @@ def bootstrap_mean_intervals(
         F.percentile("m", F.array(F.lit(lo), F.lit(hi))).alias("_ci"), F.count(F.lit(1)).alias("replicates")
     )
     point = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"))
-    return point.join(intervals, keys, "left").select(
-        *keys, "n", "mean", F.col("_ci")[0].alias("ci_low"), F.col("_ci")[1].alias("ci_high"), "replicates"
+    # Both sides hold one row per group; NULL is a group of its own.
+    cond = [point[k].eqNullSafe(intervals[k]) for k in keys]
+    return point.join(intervals, cond, "left").select(
+        *[point[k] for k in keys],
+        "n",
+        "mean",
+        F.col("_ci")[0].alias("ci_low"),
+        F.col("_ci")[1].alias("ci_high"),
+        "replicates",
     )

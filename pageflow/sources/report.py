@@ -9,8 +9,9 @@ from pageflow.functions.timestamps import six_digit_time
 from pageflow.schemas import REPORT_SCHEMA
 
 # Language codes are written as they are; a code holding a comma, quote or
-# line break is quoted, and leading or trailing blanks are kept.
-_CSV_OPTIONS = {"header": "false", "lineSep": "\n", "emptyValue": '""'}
+# line break is quoted, leading or trailing blanks are kept, and an empty code
+# is written as "" so that it reads back as an empty string, not NULL.
+_CSV_WRITE_OPTIONS = {"header": "false", "lineSep": "\n", "emptyValue": '""'}
 
 
 def write_report(hourly: DataFrame, path: str) -> None:
@@ -33,7 +34,7 @@ def write_report(hourly: DataFrame, path: str) -> None:
         .drop("_date", "_hour")
         .coalesce(1)
         .write.mode("overwrite")
-        .options(**_CSV_OPTIONS)
+        .options(**_CSV_WRITE_OPTIONS)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
@@ -44,7 +45,9 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     """Read a report back with its declared columns; the first row is data, not a header."""
     return (
         spark.read.schema(REPORT_SCHEMA)
-        .options(**_CSV_OPTIONS)
+        .option("header", "false")
+        .option("lineSep", "\n")
+        .option("nullValue", "\u0000")
         .option("mode", "FAILFAST")
         .csv(path)
     )
