@@ -23,18 +23,16 @@ def drop_partial_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.filter(F.size(split_fields(line_col)) >= MIN_FIELDS)
 
 
-def _typed_fields(line_col: str) -> tuple[Column, list[Column], Column]:
-    parts = split_fields(line_col)
-    date_t, hour_t, hits_t, size_t = field(parts, 0), field(parts, 1), field(parts, 4), field(parts, 5)
-    values = [
-        integer_or_null(date_t, "int").alias("date"),
-        integer_or_null(hour_t, "int").alias("hour"),
-        field(parts, 2).alias("lang"),
-        field(parts, 3).alias("page"),
-        integer_or_null(hits_t, "bigint").alias("hits"),
-        integer_or_null(size_t, "bigint").alias("size"),
-    ]
-    return parts, values, F.size(parts)
+def _split_once(lines: DataFrame, line_col: str, keep: tuple[str, ...]) -> DataFrame:
+    """Lines with their field count and first six fields, splitting each line once.
+
+    Each step reads the previous step's columns, and Catalyst keeps such
+    projections apart instead of repeating the split inside every field.
+    """
+    parts = lines.select(*keep, F.col(line_col).alias("line"), split_fields(line_col).alias("_f"))
+    return parts.select(
+        *keep, "line", F.size("_f").alias("_n"), *[field(F.col("_f"), i).alias(f"_t{i}") for i in range(MIN_FIELDS)]
+    )
 
 
 def classify_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -46,13 +44,27 @@ def classify_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ..
     together they always account for every input line. Columns in ``keep``
     are carried along in front.
     """
-    _, values, n_fields = _typed_fields(line_col)
-    typed = lines.select(*keep, F.col(line_col).alias("line"), n_fields.alias("_n"), *values)
-    reason = (
-        F.when(F.col("_n") < MIN_FIELDS, F.lit("short"))
-        .when(F.col("date").isNull() | F.col("hour").isNull() | F.col("hits").isNull(), F.lit("bad_number"))
+    fields = _split_once(lines, line_col, keep)
+    typed = fields.select(
+        *keep,
+        "line",
+        "_n",
+        integer_or_null(F.col("_t0"), "int").alias("date"),
+        integer_or_null(F.col("_t1"), "int").alias("hour"),
+        F.col("_t2").alias("lang"),
+        F.col("_t3").alias("page"),
+        integer_or_null(F.col("_t4"), "bigint").alias("hits"),
+        integer_or_null(F.col("_t5"), "bigint").alias("size"),
+    )
+    reason = F.when(F.col("_n") < MIN_FIELDS, F.lit("short")).when(
+        F.col("date").isNull() | F.col("hour").isNull() | F.col("hits").isNull(), F.lit("bad_number")
     )
-    return typed.withColumn("reason", reason).drop("_n")
+    out = typed.select(*keep, "line", *PAGEVIEW_COLUMNS, reason.alias("reason"))
+    # Later filters must not be pushed below the parse: pushing would inline the
+    # whole parse into the filter and evaluate it again there. A generator over
+    # a one-element array is a boundary Catalyst does not push filters through,
+    # and it stays inside the same code-generated stage.
+    return out.select(F.inline(F.array(F.struct(*out.columns))))
 
 
 def parse_pageviews(
@@ -85,13 +97,13 @@ def delimited_pageviews(lines: DataFrame, line_col: str = "line") -> DataFrame:
     not integer text become NULL, and a double quote is an ordinary character.
     Empty lines are skipped, as a text reader skips blank records.
     """
-    parts = split_fields(line_col)
+    fields = _split_once(lines.filter(F.col(line_col) != ""), line_col, ())
 
     def text(i: int) -> Column:
-        v = field(parts, i)
+        v = F.col(f"_t{i}")
         return F.when(v != "", v)
 
-    return lines.filter(F.col(line_col) != "").select(
+    return fields.select(
         integer_or_null(text(0), "int").alias("date"),
         integer_or_null(text(1), "int").alias("hour"),
         text(2).alias("lang"),
