@@ -5,7 +5,6 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
@@ -53,24 +52,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def normalise(value, digits: int = 9):
-    """A comparable form of a result value: floats rounded to significant digits."""
-    if value is None:
-        return None
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        if value == 0:
-            return 0.0
-        return float(f"{value:.{digits}g}")
-    if hasattr(value, "isoformat"):
-        return value.isoformat(sep=" ") if hasattr(value, "hour") else value.isoformat()
-    return value
-
-
-def rows_of(records, digits: int = 9) -> list[tuple]:
-    """Sorted tuples of normalised values, for order-insensitive comparison."""
-    out = [tuple(normalise(v, digits) for v in r) for r in records]
-    return sorted(out, key=lambda t: tuple((v is None, str(type(v)), v if v is not None else 0) for v in t))
