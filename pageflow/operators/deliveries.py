@@ -65,17 +65,16 @@ def rejected_files(raw: DataFrame) -> DataFrame:
     return file_inventory(raw).filter(~F.col("name_ok")).select("file_path", "landed_at", "lines")
 
 
+def _stamp() -> Column:
+    # NULL for a name without the hourly shape. Rows are kept and dropped only
+    # after the join on this NULL, so the name check runs once per delivery and
+    # is not copied onto every line as an inferred filter.
+    return F.concat(name_date("file_path"), F.lit(" "), name_time("file_path"), F.lit(" "))
+
+
 def counted_deliveries(raw: DataFrame) -> DataFrame:
-    """Latest deliveries of fitting files with the ``yyyyMMdd HHmmss `` stamp of each."""
-    return (
-        deliveries(raw)
-        .filter(F.col("is_latest") & name_fits("file_path"))
-        .select(
-            "file_path",
-            "landed_at",
-            F.concat(name_date("file_path"), F.lit(" "), name_time("file_path"), F.lit(" ")).alias("stamp"),
-        )
-    )
+    """Latest deliveries of every file with the ``yyyyMMdd HHmmss `` stamp; NULL for unfit names."""
+    return deliveries(raw).filter(F.col("is_latest")).select("file_path", "landed_at", _stamp().alias("stamp"))
 
 
 def stamp_all_deliveries(raw: DataFrame) -> DataFrame:
@@ -83,19 +82,10 @@ def stamp_all_deliveries(raw: DataFrame) -> DataFrame:
 
     Columns: file_path, landed_at, delivery_no, is_latest, line.
     """
-    d = (
-        deliveries(raw)
-        .filter(name_fits("file_path"))
-        .select(
-            "file_path",
-            "landed_at",
-            "delivery_no",
-            "is_latest",
-            F.concat(name_date("file_path"), F.lit(" "), name_time("file_path"), F.lit(" ")).alias("stamp"),
-        )
-    )
+    d = deliveries(raw).select("file_path", "landed_at", "delivery_no", "is_latest", _stamp().alias("stamp"))
     lines = raw.filter(F.col("line") != "")
-    return lines.join(d, ["file_path", "landed_at"], "inner").select(
+    joined = lines.join(d, ["file_path", "landed_at"], "inner").filter(F.col("stamp").isNotNull())
+    return joined.select(
         "file_path", "landed_at", "delivery_no", "is_latest", F.concat("stamp", "line").alias("line")
     )
 
@@ -124,9 +114,8 @@ def stamp_lines(raw: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """
     counted = counted_deliveries(raw) if counted is None else counted
     lines = raw.filter(F.col("line") != "")
-    return lines.join(counted, ["file_path", "landed_at"], "inner").select(
-        "file_path", F.concat("stamp", "line").alias("line")
-    )
+    joined = lines.join(counted, ["file_path", "landed_at"], "inner").filter(F.col("stamp").isNotNull())
+    return joined.select("file_path", F.concat("stamp", "line").alias("line"))
 
 
 def late_deliveries(raw: DataFrame, max_delay_hours: float = 24.0) -> DataFrame:

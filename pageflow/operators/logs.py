@@ -23,31 +23,38 @@ def drop_partial_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.filter(F.size(split_fields(line_col)) >= MIN_FIELDS)
 
 
-def _split_once(lines: DataFrame, line_col: str, keep: tuple[str, ...]) -> DataFrame:
+def _split_once(lines: DataFrame, line_col: str, keep: tuple[str, ...], with_line: bool = True) -> DataFrame:
     """Lines with their field count and first six fields, splitting each line once.
 
     Each step reads the previous step's columns, and Catalyst keeps such
     projections apart instead of repeating the split inside every field.
     """
-    parts = lines.select(*keep, F.col(line_col).alias("line"), split_fields(line_col).alias("_f"))
+    line = [F.col(line_col).alias("line")] if with_line else []
+    parts = lines.select(*keep, *line, split_fields(line_col).alias("_f"))
     return parts.select(
-        *keep, "line", F.size("_f").alias("_n"), *[field(F.col("_f"), i).alias(f"_t{i}") for i in range(MIN_FIELDS)]
+        *keep,
+        *(["line"] if with_line else []),
+        F.size("_f").alias("_n"),
+        *[field(F.col("_f"), i).alias(f"_t{i}") for i in range(MIN_FIELDS)],
     )
 
 
-def classify_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+def classify_lines(
+    lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = (), with_line: bool = True
+) -> DataFrame:
     """Every line with its parsed fields and a ``reason`` it would be dropped.
 
     ``reason`` is NULL for a line that parses, 'short' for fewer than six
     fields, and 'bad_number' when date, hour or hits is not integer text in
     range. The parsed and rejected sets come from this one expression, so
     together they always account for every input line. Columns in ``keep``
-    are carried along in front.
+    are carried along in front; ``with_line=False`` leaves out the line itself.
     """
-    fields = _split_once(lines, line_col, keep)
+    line = ["line"] if with_line else []
+    fields = _split_once(lines, line_col, keep, with_line)
     typed = fields.select(
         *keep,
-        "line",
+        *line,
         "_n",
         integer_or_null(F.col("_t0"), "int").alias("date"),
         integer_or_null(F.col("_t1"), "int").alias("hour"),
@@ -59,7 +66,7 @@ def classify_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ..
     reason = F.when(F.col("_n") < MIN_FIELDS, F.lit("short")).when(
         F.col("date").isNull() | F.col("hour").isNull() | F.col("hits").isNull(), F.lit("bad_number")
     )
-    out = typed.select(*keep, "line", *PAGEVIEW_COLUMNS, reason.alias("reason"))
+    out = typed.select(*keep, *line, *PAGEVIEW_COLUMNS, reason.alias("reason"))
     # Later filters must not be pushed below the parse: pushing would inline the
     # whole parse into the filter and evaluate it again there. A generator over
     # a one-element array is a boundary Catalyst does not push filters through,
@@ -75,7 +82,7 @@ def parse_pageviews(
     With ``strict=True`` a bad line raises an error when the plan runs instead
     of being dropped. Columns in ``keep`` are carried along in front.
     """
-    classified = classify_lines(lines, line_col, keep)
+    classified = classify_lines(lines, line_col, keep, with_line=strict)
     if strict:
         classified = classified.withColumn(
             "reason",
@@ -97,7 +104,7 @@ def delimited_pageviews(lines: DataFrame, line_col: str = "line") -> DataFrame:
     not integer text become NULL, and a double quote is an ordinary character.
     Empty lines are skipped, as a text reader skips blank records.
     """
-    fields = _split_once(lines.filter(F.col(line_col) != ""), line_col, ())
+    fields = _split_once(lines.filter(F.col(line_col) != ""), line_col, (), with_line=False)
 
     def text(i: int) -> Column:
         v = F.col(f"_t{i}")
