@@ -196,7 +196,7 @@ class HourlyJob:
             hours.unpersist()
             return
         current = self.ledger.current_contributions(spark)
-        touched = current.join(F.broadcast(hours), ["date", "hour"], "left_semi")  # hours of one batch
+        touched = current.join(hours, ["date", "hour"], "left_semi")
         totals = touched.groupBy("date", "hour", "lang").agg(F.sum("hits").alias("hits"), F.sum("rows").alias("rows"))
         rewrite_hours(totals, hours, self.result_path)
         hours.unpersist()
