@@ -87,6 +87,8 @@ def test_least_squares_and_gradient(spark):
     exact = np.linalg.lstsq(z, y, rcond=None)[0]
     got = [r.coef for r in regression.least_squares(df, "features", "y", 5).collect()]
     assert np.allclose(got, exact, rtol=1e-6, atol=1e-9)
+    mllib = [r.coef for r in regression.least_squares_mllib(df, "features", "y").collect()]
+    assert np.allclose(mllib, exact, rtol=1e-6, atol=1e-9)
     coefs, losses = regression.gradient_descent(df, "features", "y", 5, 50, 0.1)
     w = np.zeros(6)
     for _ in range(50):
