@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pageflow.operators import logs, traffic
@@ -239,6 +239,31 @@ SELECT lang, n, CAST(row_number() OVER (ORDER BY n DESC, lang ASC NULLS LAST) AS
 FROM (SELECT lang, CAST(count(*) AS BIGINT) AS n FROM delimited GROUP BY lang)"""
 )
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dropped dated lines per reason, with the share of all lines, as a data-quality report."""
+    classified = logs.classify_lines(dated_lines(spark, data_dir), with_line=False)
+    counts = classified.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
+    # At most three groups remain (parsed, short, bad_number), so the share's
+    # window over all of them is tiny.
+    return counts.select(
+        F.coalesce("reason", F.lit("parsed")).alias("status"),
+        "lines",
+        (F.col("lines") / F.sum("lines").over(Window.partitionBy())).alias("share"),
+    )
+
+
+QUARANTINE_SUMMARY_SQL = (
+    "WITH"
+    + PARSED_LINES_CTE
+    + """
+SELECT COALESCE(reason, 'parsed') AS status, CAST(count(*) AS BIGINT) AS lines,
+       count(*) / sum(count(*)) OVER () AS share
+FROM (SELECT CASE WHEN nf < 6 THEN 'short'
+                  WHEN date IS NULL OR hour IS NULL OR hits IS NULL THEN 'bad_number' END AS reason
+      FROM typed_lines)
+GROUP BY reason"""
+)
+
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 7
 

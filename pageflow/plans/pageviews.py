@@ -172,6 +172,27 @@ SELECT lang, CAST(rank AS INTEGER) AS rank, page, hits FROM (
 ) WHERE rank <= 10"""
 
 
+def page_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (lang, page): first and last GMT date seen, days with traffic, rows and hits."""
+    return (
+        pageviews(spark, data_dir)
+        .groupBy("lang", "page")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count_distinct("date").alias("days"),
+            F.count(F.lit(1)).alias("rows"),
+            F.sum("hits").alias("hits"),
+        )
+    )
+
+
+PAGE_ACTIVITY_SPAN_SQL = """
+SELECT lang, page, min(date) AS first_date, max(date) AS last_date, CAST(count(DISTINCT date) AS BIGINT) AS days,
+       CAST(count(*) AS BIGINT) AS rows, CAST(sum(hits) AS BIGINT) AS hits
+FROM pageviews GROUP BY lang, page"""
+
+
 def approx_distinct_pages_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct pages per language (HyperLogLog++, 1% standard error) and exact rows."""
     return sketches.approx_distinct(pageviews(spark, data_dir), ["lang"], "page", rsd=0.01, name="pages_estimate")

@@ -145,6 +145,21 @@ WHERE hour_start NOT IN (SELECT hour_start FROM covered)"""
 )
 
 
+def rejected_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries whose file name lacks the hourly shape, with their line counts; ingest skips them."""
+    return dl.rejected_files(hour_files(spark, data_dir))
+
+
+REJECTED_RAW_FILES_SQL = (
+    "WITH"
+    + STAMPED_LINES_CTE
+    + """
+SELECT file_path, landed_at, CAST(count(*) AS BIGINT) AS lines
+FROM hour_files WHERE NOT regexp_matches(regexp_extract(file_path, '[^/]*$'), '^[^-]+-[0-9]{8}-[0-9]{6}')
+GROUP BY file_path, landed_at"""
+)
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     """Command line: ingest raw hourly files, or go straight to the topic report with --topic."""
     parser = argparse.ArgumentParser(description="Stamp raw hourly log files into dated lines.")
