@@ -24,9 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageflow.functions.filenames import name_fits, name_timestamp
+from pageflow.functions.filenames import HOURLY_NAME, base_name, name_fits, name_timestamp
 from pageflow.functions.timestamps import hours_between
-from pageflow.operators import deliveries as dl
 from pageflow.operators.logs import parse_pageviews
 from pageflow.schemas import RAW_LINE_SCHEMA
 from pageflow.sources.hourly_totals import read_hourly_totals, rewrite_hours
@@ -128,8 +127,8 @@ def _stamp_counted(batch: DataFrame, counted: DataFrame) -> DataFrame:
         "file_path",
         "landed_at",
         F.concat(
-            F.regexp_extract(dl.base_name_col(), dl.HOURLY_NAME, 1), F.lit(" "),
-            F.regexp_extract(dl.base_name_col(), dl.HOURLY_NAME, 2), F.lit(" "),
+            F.regexp_extract(base_name("file_path"), HOURLY_NAME, 1), F.lit(" "),
+            F.regexp_extract(base_name("file_path"), HOURLY_NAME, 2), F.lit(" "),
         ).alias("stamp"),
     )
     return batch.filter(F.col("line") != "").join(stamps, ["file_path", "landed_at"]).select(
@@ -186,8 +185,8 @@ class HourlyJob:
         # files whose new delivery has no matching rows at all.
         hours = (
             counted.select(
-                F.regexp_extract(dl.base_name_col(), dl.HOURLY_NAME, 1).cast("int").alias("date"),
-                F.regexp_extract(dl.base_name_col(), dl.HOURLY_NAME, 2).cast("int").alias("hour"),
+                F.regexp_extract(base_name("file_path"), HOURLY_NAME, 1).cast("int").alias("date"),
+                F.regexp_extract(base_name("file_path"), HOURLY_NAME, 2).cast("int").alias("hour"),
             )
             .distinct()
             .persist()

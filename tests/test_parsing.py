@@ -128,3 +128,29 @@ def test_flag_keeps_every_row(dated):
     flagged = logs.flag_pages(logs.parse_pageviews(dated), "Barack_Obama")
     assert flagged.count() == 15
     assert flagged.filter(F.col("topic").isNull()).count() == 0
+
+
+def test_small_operators(spark, dated):
+    from pageflow.operators.aggregates import count_rows, reduce_column
+
+    parsed = logs.parse_pageviews(dated)
+    assert count_rows(parsed).first().rows == 15
+    assert reduce_column(parsed, "hits", "max").first()[0] == 13890
+    assert reduce_column(parsed, "hits", "min").first()[0] == 1
+    with pytest.raises(ValueError):
+        reduce_column(parsed, "hits", "median")
+    assert logs.select_columns(parsed, "page").count() == 15
+    head = logs.head_rows(parsed, 2, [F.desc("hits"), "lang"]).collect()
+    assert [r.hits for r in head] == [13890, 41]
+    assert logs.filter_dates(parsed, 20081101, 20081110).count() == 10
+    sql = logs.run_sql(parsed, "SELECT count(*) AS n FROM v WHERE lang = 'de'", view="v")
+    assert sql.first().n == 2
+
+
+def test_rebalance_spreads_evenly(spark):
+    df = spark.range(0, 1920, numPartitions=1)
+    spread = logs.rebalance(df, 192)
+    assert spread.rdd.getNumPartitions() == 192
+    sizes = spread.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert len(sizes) == 192 and {r["count"] for r in sizes} == {10}
+    assert sorted(r.id for r in spread.collect()) == list(range(1920))
