@@ -212,14 +212,21 @@ class HourlyJob:
 class LanguageCountJob:
     """Parsed rows and hits per language of the current deliveries, as a running count.
 
-    The counts table is small (one row per language) and is rewritten as a new
-    version after each batch from the per-delivery counts; readers take the
-    newest version.
+    Each batch turns into a change per language: the contributions of
+    deliveries that became current minus those of the deliveries they replaced.
+    The change is added to the previous version of the counts, and the result
+    is written as the batch's version; readers take the newest version. The
+    work per batch is proportional to the batch and the number of languages,
+    not to the history.
     """
 
     def __init__(self, state: str):
         self.ledger = DeliveryLedger(state)
 
+    @property
+    def counts_path(self) -> str:
+        return self.ledger.path("counts")
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         counted = self.ledger.record(batch, batch_id)
@@ -228,15 +235,52 @@ class LanguageCountJob:
             F.count(F.lit(1)).alias("n"), F.sum("hits").alias("hits")
         )
         self.ledger.write_contributions(contrib, batch_id)
-        current = self.ledger.current_contributions(spark)
-        counts = current.groupBy("lang").agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
-        counts.write.mode("overwrite").parquet(f"{self.ledger.path('counts')}/version={batch_id}")
+
+        log = spark.read.parquet(self.ledger.path("deliveries"))
+        paths = counted.select("file_path").distinct()
+        mine = log.join(paths, "file_path", "left_semi")
+        before = mine.filter(F.col("batch") < batch_id).groupBy("file_path").agg(F.max("landed_at").alias("old_at"))
+        after = mine.groupBy("file_path").agg(F.max("landed_at").alias("new_at"))
+        changed = after.join(before, "file_path", "left").filter(
+            F.col("old_at").isNull() | (F.col("new_at") != F.col("old_at"))
+        )
+        contributions = spark.read.parquet(self.ledger.path("contrib")).select("file_path", "landed_at", "lang", "n", "hits")
+        added = contributions.join(
+            changed.select("file_path", F.col("new_at").alias("landed_at")), ["file_path", "landed_at"], "left_semi"
+        )
+        removed = contributions.join(
+            changed.filter(F.col("old_at").isNotNull()).select("file_path", F.col("old_at").alias("landed_at")),
+            ["file_path", "landed_at"],
+            "left_semi",
+        ).select("file_path", "landed_at", "lang", (-F.col("n")).alias("n"), (-F.col("hits")).alias("hits"))
+        delta = added.unionByName(removed).groupBy("lang").agg(F.sum("n").alias("dn"), F.sum("hits").alias("dh"))
+
+        previous = self._version_before(spark, batch_id)
+        merged = previous.join(delta, "lang", "full_outer").select(
+            "lang",
+            (F.coalesce("n", F.lit(0)) + F.coalesce("dn", F.lit(0))).cast("bigint").alias("n"),
+            (F.coalesce("hits", F.lit(0)) + F.coalesce("dh", F.lit(0))).cast("bigint").alias("hits"),
+        )
+        merged.filter(F.col("n") != 0).write.mode("overwrite").parquet(f"{self.counts_path}/version={batch_id}")
+
+    def _version_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        empty = spark.createDataFrame([], "lang string, n bigint, hits bigint")
+        try:
+            versions = spark.read.parquet(self.counts_path).filter(F.col("version") < batch_id)
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return empty
+            raise
+        newest = versions.agg(F.max("version")).first()[0]
+        if newest is None:
+            return empty
+        return versions.filter(F.col("version") == newest).select("lang", "n", "hits")
 
     def result(self, spark: SparkSession) -> DataFrame:
         try:
-            versions = spark.read.parquet(self.ledger.path("counts"))
+            versions = spark.read.parquet(self.counts_path)
         except Exception as err:
-            if "PATH_NOT_FOUND" in str(err):
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return spark.createDataFrame([], "lang string, n bigint, hits bigint")
             raise
         newest = versions.agg(F.max("version")).first()[0]
