@@ -72,12 +72,16 @@ def counted_deliveries(raw: DataFrame) -> DataFrame:
     return deliveries(raw).filter(F.col("is_latest")).select("file_path", "landed_at", _stamp().alias("stamp"))
 
 
-def stamp_all_deliveries(raw: DataFrame) -> DataFrame:
+def stamp_all_deliveries(raw: DataFrame, picked: DataFrame | None = None) -> DataFrame:
     """Dated lines of every delivery of every fitting file, with its delivery facts.
 
-    Columns: file_path, landed_at, delivery_no, is_latest, line.
+    ``picked`` is an optional subset of :func:`deliveries`; only its deliveries'
+    lines are stamped, so lines of other deliveries are dropped at the join,
+    before any parsing. Columns: file_path, landed_at, delivery_no, is_latest, line.
     """
-    d = deliveries(raw).select("file_path", "landed_at", "delivery_no", "is_latest", _stamp().alias("stamp"))
+    d = (deliveries(raw) if picked is None else picked).select(
+        "file_path", "landed_at", "delivery_no", "is_latest", _stamp().alias("stamp")
+    )
     lines = raw.filter(F.col("line") != "")
     joined = lines.join(d, ["file_path", "landed_at"], "inner").filter(F.col("stamp").isNotNull())
     return joined.select(
@@ -101,6 +105,40 @@ def hourly_contributions(raw: DataFrame, regex: str | None = None) -> DataFrame:
     )
 
 
+def redelivery_corrections(raw: DataFrame) -> DataFrame:
+    """How much re-deliveries changed the hourly totals, per (date, hour, lang).
+
+    Only file paths delivered more than once count. For each, its first and
+    latest deliveries are parsed; a group's ``first_hits`` and ``first_rows``
+    sum the first deliveries, ``latest_hits`` and ``latest_rows`` the latest
+    ones (0 when a side has no rows there), and ``hits_change`` is latest minus
+    first. ``files`` counts the re-delivered files with rows in the group.
+
+    Deliveries are picked on the delivery table, so lines of files delivered
+    once are never parsed. Totals are summed per file first and then per hour,
+    two partial aggregates instead of a distinct count.
+    """
+    d = deliveries(raw).withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy("file_path")))
+    picked = d.filter((F.col("_copies") > 1) & ((F.col("delivery_no") == 1) | F.col("is_latest")))
+    rows = parse_pageviews(stamp_all_deliveries(raw, picked), keep=("file_path", "delivery_no", "is_latest"))
+    first = F.col("delivery_no") == 1
+    latest = F.col("is_latest")
+    per_file = rows.groupBy("file_path", "date", "hour", "lang").agg(
+        F.sum(F.when(first, F.col("hits")).otherwise(F.lit(0))).alias("first_hits"),
+        F.sum(F.when(latest, F.col("hits")).otherwise(F.lit(0))).alias("latest_hits"),
+        F.count_if(first).alias("first_rows"),
+        F.count_if(latest).alias("latest_rows"),
+    )
+    return per_file.groupBy("date", "hour", "lang").agg(
+        F.sum("first_hits").alias("first_hits"),
+        F.sum("latest_hits").alias("latest_hits"),
+        (F.sum("latest_hits") - F.sum("first_hits")).alias("hits_change"),
+        F.sum("first_rows").alias("first_rows"),
+        F.sum("latest_rows").alias("latest_rows"),
+        F.count(F.lit(1)).alias("files"),
+    )
+
+
 def stamp_lines(raw: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     """Dated lines of the counted deliveries: the file's stamp then the raw line unchanged.
 

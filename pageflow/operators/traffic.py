@@ -90,6 +90,37 @@ def daily_totals(series: DataFrame) -> DataFrame:
     )
 
 
+def rolling_daily_mean(series: DataFrame, days: int = 7) -> DataFrame:
+    """Daily hits of a series with their trailing ``days``-day mean, on a complete day grid.
+
+    Days run from the first to the last calendar day of ``ts``; a day without
+    rows has hits 0. ``window_days`` is the number of grid days in the window,
+    fewer than ``days`` only at the start, and ``rolling_mean_hits`` is the
+    window's hits divided by it. Each daily total is sent to the ``days`` days
+    whose windows hold it and summed there, so the mean is a grouped aggregate
+    on day keys rather than an ordered window that would bring every day into
+    one task.
+    """
+    daily = series.groupBy(F.to_date("ts").alias("day")).agg(F.sum("hits").alias("hits"))
+    bounds = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).filter(F.col("lo").isNotNull())
+    grid = bounds.select("lo", F.explode(F.sequence("lo", "hi")).alias("day"))
+    window_sums = daily.select(
+        F.explode(F.sequence("day", F.date_add("day", days - 1))).alias("day"), "hits"
+    ).groupBy("day").agg(F.sum("hits").alias("_window_hits"))
+    window_days = F.least(F.datediff("day", "lo") + 1, F.lit(days))
+    return (
+        grid.join(daily, "day", "left")
+        .join(window_sums, "day", "left")
+        .select(
+            "day",
+            F.coalesce(F.col("hits"), F.lit(0).cast("bigint")).alias("hits"),
+            window_days.cast("int").alias("window_days"),
+            (F.coalesce(F.col("_window_hits"), F.lit(0)) / window_days).alias("rolling_mean_hits"),
+        )
+        .orderBy("day")
+    )
+
+
 def hour_of_day_profile(series: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation and maximum of hits per hour of day of ``ts``."""
     return (

@@ -160,6 +160,45 @@ GROUP BY file_path, landed_at"""
 )
 
 
+def redelivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (date, hour, lang): hits and rows of re-delivered files' first and latest deliveries."""
+    return dl.redelivery_corrections(hour_files(spark, data_dir))
+
+
+REDELIVERY_CORRECTIONS_SQL = (
+    "WITH"
+    + STAMPED_LINES_CTE
+    + """,
+copies AS (SELECT file_path FROM raw_deliveries GROUP BY file_path HAVING count(*) > 1),
+both_ends AS (
+  SELECT h.file_path, d.delivery_no, d.is_latest, string_split(d.d8 || ' ' || d.t6 || ' ' || h.line, ' ') AS f
+  FROM hour_files h JOIN raw_deliveries d ON h.file_path = d.file_path AND h.landed_at = d.landed_at
+  WHERE d.name_ok AND h.line <> '' AND (d.delivery_no = 1 OR d.is_latest)
+    AND d.file_path IN (SELECT file_path FROM copies)
+),
+typed AS (
+  SELECT file_path, delivery_no, is_latest, len(f) AS nf,
+         CASE WHEN regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS date,
+         CASE WHEN regexp_full_match(f[2], '-?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS hour,
+         f[3] AS lang,
+         CASE WHEN regexp_full_match(f[5], '-?[0-9]+') THEN TRY_CAST(f[5] AS BIGINT) END AS hits
+  FROM both_ends
+),
+rows_of AS (
+  SELECT * FROM typed WHERE nf >= 6 AND date IS NOT NULL AND hour IS NOT NULL AND hits IS NOT NULL
+)
+SELECT date, hour, lang,
+       CAST(coalesce(sum(hits) FILTER (WHERE delivery_no = 1), 0) AS BIGINT) AS first_hits,
+       CAST(coalesce(sum(hits) FILTER (WHERE is_latest), 0) AS BIGINT) AS latest_hits,
+       CAST(coalesce(sum(hits) FILTER (WHERE is_latest), 0) - coalesce(sum(hits) FILTER (WHERE delivery_no = 1), 0)
+            AS BIGINT) AS hits_change,
+       CAST(count(*) FILTER (WHERE delivery_no = 1) AS BIGINT) AS first_rows,
+       CAST(count(*) FILTER (WHERE is_latest) AS BIGINT) AS latest_rows,
+       CAST(count(DISTINCT file_path) AS BIGINT) AS files
+FROM rows_of GROUP BY date, hour, lang"""
+)
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     """Command line: ingest raw hourly files, or go straight to the topic report with --topic."""
     parser = argparse.ArgumentParser(description="Stamp raw hourly log files into dated lines.")

@@ -111,3 +111,21 @@ grid AS (
 SELECT g.hour_ts, COALESCE(h.hits, 0) AS hits, h.hits IS NULL AS filled
 FROM grid g LEFT JOIN hourly h ON g.hour_ts = h.hour_ts"""
 )
+
+
+def topic_rolling_daily_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """English topic hits per Eastern day with their trailing seven-day mean, days without hits as zero."""
+    return traffic.rolling_daily_mean(traffic_series(spark, data_dir), 7)
+
+
+TOPIC_ROLLING_DAILY_HITS_SQL = (
+    "WITH"
+    + TOPIC_SERIES_CTE
+    + """,
+daily AS (SELECT CAST(ts AS DATE) AS day, sum(hits) AS hits FROM series GROUP BY 1),
+grid AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM daily),
+filled AS (SELECT g.day, COALESCE(d.hits, 0) AS hits FROM grid g LEFT JOIN daily d ON g.day = d.day)
+SELECT day, CAST(hits AS BIGINT) AS hits, CAST(count(*) OVER w AS INTEGER) AS window_days,
+       avg(hits) OVER w AS rolling_mean_hits
+FROM filled WINDOW w AS (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"""
+)
