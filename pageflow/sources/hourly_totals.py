@@ -6,6 +6,12 @@ those partitions (dynamic partition overwrite), leaving every other hour's
 files in place. An hour left with no rows keeps a single marker row with
 ``rows = 0`` and a NULL language, which readers skip; this is how groups are
 deleted without removing folders.
+
+An hour holds at most one row per language, so no hour can be skewed. Writes
+therefore hash rows by (date, hour) into a fixed number of tasks (the
+session's shuffle width): every folder gets one file and the folders are
+written in parallel. Adaptive coalescing would instead merge such a small
+table into one task that writes every folder in turn.
 """
 
 from __future__ import annotations
@@ -18,11 +24,15 @@ from pageflow.schemas import HOURLY_TOTALS_SCHEMA
 COLUMNS = [f.name for f in HOURLY_TOTALS_SCHEMA.fields]
 
 
+def _by_hour(df: DataFrame) -> DataFrame:
+    """Rows hashed by (date, hour) into the session's shuffle width, kept at that width."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.repartition(tasks, "date", "hour")
+
+
 def write_hourly_totals(totals: DataFrame, path: str) -> None:
     """Create or replace the whole table at ``path``."""
-    totals.select(*COLUMNS).hint("rebalance", "date", "hour").write.mode("overwrite").partitionBy(
-        "date", "hour"
-    ).parquet(path)
+    _by_hour(totals.select(*COLUMNS)).write.mode("overwrite").partitionBy("date", "hour").parquet(path)
 
 
 def rewrite_hours(totals: DataFrame, hours: DataFrame, path: str) -> None:
@@ -42,8 +52,7 @@ def rewrite_hours(totals: DataFrame, hours: DataFrame, path: str) -> None:
         F.lit(0).cast("bigint").alias("rows"),
     )
     (
-        totals.select(*COLUMNS)
-        .unionByName(markers)
+        _by_hour(totals.select(*COLUMNS).unionByName(markers))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date", "hour")
