@@ -19,19 +19,26 @@ from pyspark.sql import functions as F
 from pageflow.functions.fields import split_fields
 from pageflow.functions.filenames import name_date, name_fits, name_time, name_timestamp
 from pageflow.functions.timestamps import hours_between
-from pageflow.operators.logs import parse_pageviews
+from pageflow.operators.logs import filter_barrier, parse_pageviews
 
 
-def deliveries(raw: DataFrame) -> DataFrame:
-    """One row per delivery with its line counts and latest-delivery flag.
+def deliveries(raw: DataFrame, counts: bool = False) -> DataFrame:
+    """One row per delivery with its latest-delivery flag and number.
 
-    Columns: file_path, landed_at, lines, short_lines (fewer than four fields),
-    is_latest, delivery_no (1 for the first delivery of a path).
+    Columns: file_path, landed_at, is_latest, delivery_no (1 for the first
+    delivery of a path), and with ``counts`` also lines and short_lines (lines
+    with fewer than four fields). Without counts only the two key columns of
+    the lines are read.
     """
-    per = raw.groupBy("file_path", "landed_at").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.size(split_fields("line")) < 4).alias("short_lines"),
+    aggs = (
+        [F.count(F.lit(1)).alias("lines"), F.count_if(F.size(split_fields("line")) < 4).alias("short_lines")]
+        if counts
+        else []
     )
+    per = raw.groupBy("file_path", "landed_at").agg(*aggs) if aggs else raw.select("file_path", "landed_at").distinct()
+    # Checks on the file name belong to this one-row-per-delivery table; the
+    # barrier keeps them from being pushed below the aggregate onto every line.
+    per = filter_barrier(per)
     by_path = Window.partitionBy("file_path")
     return per.withColumns(
         {
@@ -43,7 +50,7 @@ def deliveries(raw: DataFrame) -> DataFrame:
 
 def file_inventory(raw: DataFrame) -> DataFrame:
     """Per delivery: name validity, stamped date and time text, line counts and latest flag."""
-    return deliveries(raw).select(
+    return deliveries(raw, counts=True).select(
         "file_path",
         "landed_at",
         name_fits("file_path").alias("name_ok"),

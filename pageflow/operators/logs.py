@@ -66,12 +66,19 @@ def classify_lines(
     reason = F.when(F.col("_n") < MIN_FIELDS, F.lit("short")).when(
         F.col("date").isNull() | F.col("hour").isNull() | F.col("hits").isNull(), F.lit("bad_number")
     )
-    out = typed.select(*keep, *line, *PAGEVIEW_COLUMNS, reason.alias("reason"))
     # Later filters must not be pushed below the parse: pushing would inline the
-    # whole parse into the filter and evaluate it again there. A generator over
-    # a one-element array is a boundary Catalyst does not push filters through,
-    # and it stays inside the same code-generated stage.
-    return out.select(F.inline(F.array(F.struct(*out.columns))))
+    # whole parse into the filter and evaluate it again there.
+    return filter_barrier(typed.select(*keep, *line, *PAGEVIEW_COLUMNS, reason.alias("reason")))
+
+
+def filter_barrier(df: DataFrame) -> DataFrame:
+    """``df`` unchanged, behind a boundary that later filters are not pushed through.
+
+    A generator over a one-element array is such a boundary: its output columns
+    are new to the optimizer, so a filter on them stays above it. It adds no
+    shuffle and stays inside the same code-generated stage.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def parse_pageviews(
