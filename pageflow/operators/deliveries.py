@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pageflow.functions.fields import split_fields
 from pageflow.functions.filenames import name_date, name_fits, name_time, name_timestamp
 from pageflow.functions.timestamps import hours_between
-from pageflow.operators.logs import filter_barrier, parse_pageviews
+from pageflow.operators.logs import filter_barrier, lines_mentioning, parse_pageviews
 
 
 def deliveries(raw: DataFrame, counts: bool = False) -> DataFrame:
@@ -104,7 +104,10 @@ def hourly_contributions(raw: DataFrame, regex: str | None = None) -> DataFrame:
     date, hour, lang, hits, rows.
     """
     keep = ("file_path", "landed_at", "delivery_no", "is_latest")
-    rows = parse_pageviews(stamp_all_deliveries(raw), keep=keep)
+    stamped = stamp_all_deliveries(raw)
+    if regex is not None:
+        stamped = lines_mentioning(stamped, [regex])
+    rows = parse_pageviews(stamped, keep=keep)
     if regex is not None:
         rows = rows.filter(F.col("page").rlike(regex))
     return rows.groupBy(*keep, "date", "hour", "lang").agg(

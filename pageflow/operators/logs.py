@@ -142,6 +142,51 @@ def topic_match(regex: str, col: str = "page") -> Column:
     return F.col(col).rlike(regex)
 
 
+# Characters with a meaning in Java regular expressions; a pattern without any
+# of them matches exactly where its text occurs.
+REGEX_SYNTAX = frozenset("\\^$.|?*+()[]{}")
+
+
+def literal_text(regex: str) -> str | None:
+    """``regex`` itself when it is plain text with no regex syntax, else None."""
+    return regex if regex and not (set(regex) & REGEX_SYNTAX) else None
+
+
+def required_line_text(regex: str) -> str | None:
+    """Text that every parsed line whose page matches ``regex`` must contain, or None.
+
+    A page is the fourth field, so in its line it follows a single space. A
+    plain-text pattern must occur in the line; with a leading ``^`` it must
+    occur right after a space. A trailing ``$`` is dropped: in Java it also
+    matches before a final carriage return, so it promises no following space.
+    """
+    body, prefix = regex, ""
+    if body.startswith("^"):
+        body, prefix = body[1:], " "
+    if body.endswith("$") and not body.endswith("\\$"):
+        body = body[:-1]
+    text = literal_text(body)
+    return None if text is None else prefix + text
+
+
+def lines_mentioning(lines: DataFrame, regexes: list[str], line_col: str = "line") -> DataFrame:
+    """Lines that may hold a page matching any of ``regexes``: a cheap test before parsing.
+
+    A page is part of its line, so a page matching a plain-text pattern means
+    the line holds that text too (see :func:`required_line_text`); lines
+    without it cannot match and are dropped before they are split. This is
+    only a necessary condition: the page must still be matched after parsing.
+    If any pattern has no such text, every line is kept.
+    """
+    texts = [required_line_text(r) for r in regexes]
+    if not texts or any(t is None for t in texts):
+        return lines
+    test = F.lit(False)
+    for t in texts:
+        test = test | F.col(line_col).contains(t)
+    return lines.filter(test)
+
+
 def find_pages(df: DataFrame, regex: str, lang: str | None = None) -> DataFrame:
     """Rows whose page contains a match of ``regex``, optionally in one language."""
     return filter_language(df, lang).filter(topic_match(regex))

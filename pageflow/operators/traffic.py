@@ -18,6 +18,7 @@ from pageflow.operators.logs import (
     filter_dates,
     filter_language,
     find_pages,
+    lines_mentioning,
     parse_pageviews,
     topic_match,
 )
@@ -26,8 +27,12 @@ EASTERN_STANDARD_OFFSET = -5
 
 
 def topic_traffic(lines: DataFrame, regex: str, lang: str | None = None) -> DataFrame:
-    """Hits per (date, hour, lang) of parsed lines whose page matches ``regex``."""
-    return hourly_hits(find_pages(parse_pageviews(lines), regex, lang))
+    """Hits per (date, hour, lang) of parsed lines whose page matches ``regex``.
+
+    For a plain-text topic, lines not containing the text are dropped before
+    they are split and parsed; the page is still matched exactly afterwards.
+    """
+    return hourly_hits(find_pages(parse_pageviews(lines_mentioning(lines, [regex])), regex, lang))
 
 
 def topic_traffic_typed(pageviews: DataFrame, regex: str, lang: str | None = None) -> DataFrame:

@@ -82,7 +82,8 @@ FROM typed_lines"""
 
 def find_topic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed English rows whose page matches the topic regex."""
-    return logs.find_pages(parsed(spark, data_dir), TOPIC_REGEX, "en")
+    lines = logs.lines_mentioning(dated_lines(spark, data_dir), [TOPIC_REGEX])
+    return logs.find_pages(logs.parse_pageviews(lines), TOPIC_REGEX, "en")
 
 
 FIND_TOPIC_ROWS_SQL = (
@@ -100,7 +101,8 @@ LIKE_TOPIC_ROWS_SQL = "WITH" + PARSED_LINES_CTE + "\nSELECT * FROM parsed WHERE
 
 def multi_topic_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly hits per language for several topics from one pass."""
-    return traffic.multi_topic_traffic(parsed(spark, data_dir), TOPICS)
+    lines = logs.lines_mentioning(dated_lines(spark, data_dir), [rx for _, rx in TOPICS])
+    return traffic.multi_topic_traffic(logs.parse_pageviews(lines), TOPICS)
 
 
 MULTI_TOPIC_TRAFFIC_SQL = (
@@ -197,7 +199,8 @@ REBALANCE_PARTITIONS = 192
 
 def rebalance_topic_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic matches of all languages spread evenly over 192 partitions."""
-    return logs.rebalance(logs.find_pages(parsed(spark, data_dir), TOPIC_REGEX), REBALANCE_PARTITIONS)
+    lines = logs.lines_mentioning(dated_lines(spark, data_dir), [TOPIC_REGEX])
+    return logs.rebalance(logs.find_pages(logs.parse_pageviews(lines), TOPIC_REGEX), REBALANCE_PARTITIONS)
 
 
 REBALANCE_TOPIC_MATCHES_SQL = "WITH" + PARSED_LINES_CTE + "\nSELECT * FROM parsed WHERE regexp_matches(page, 'Comet_Tessaly')"

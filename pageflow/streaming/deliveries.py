@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from pageflow.functions.filenames import HOURLY_NAME, base_name, name_fits, name_timestamp
 from pageflow.functions.timestamps import hours_between
-from pageflow.operators.logs import parse_pageviews
+from pageflow.operators.logs import lines_mentioning, parse_pageviews
 from pageflow.schemas import RAW_LINE_SCHEMA
 from pageflow.sources.hourly_totals import read_hourly_totals, rewrite_hours
 
@@ -174,7 +174,10 @@ class HourlyJob:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         counted = self.ledger.record(batch, batch_id)
-        rows = parse_pageviews(_stamp_counted(batch, counted), keep=("file_path", "landed_at"))
+        stamped = _stamp_counted(batch, counted)
+        if self.regex is not None:
+            stamped = lines_mentioning(stamped, [self.regex])
+        rows = parse_pageviews(stamped, keep=("file_path", "landed_at"))
         if self.regex is not None:
             rows = rows.filter(F.col("page").rlike(self.regex))
         contrib = rows.groupBy("file_path", "landed_at", "date", "hour", "lang").agg(

@@ -154,3 +154,60 @@ def test_rebalance_spreads_evenly(spark):
     sizes = spread.groupBy(F.spark_partition_id().alias("p")).count().collect()
     assert len(sizes) == 192 and {r["count"] for r in sizes} == {10}
     assert sorted(r.id for r in spread.collect()) == list(range(1920))
+
+
+# Made-up lines whose pages sit at the edges of the anchored topic patterns.
+EDGE_PAGES = [
+    "20150301 000000 en Main_Page 5 100",
+    "20150301 000000 en Main_Page\r 6 100",  # '$' also matches before a final carriage return
+    "20150301 000000 en Main_Page_2 7 100",
+    "20150301 000000 en xMain_Page 8 100",
+    "20150301 000000 Main_Page en 9 100",  # the text in the language field only
+    "20150301 000000 en Special:Search/Comet_Tessaly 3 100",
+    "20150301 000000 en Comet_Tessaly",  # short: never parsed
+    "20150301 000000 en Comet_Tessalyx 2 100",
+]
+
+
+@pytest.mark.parametrize(
+    "regex, text",
+    [
+        ("Comet_Tessaly", "Comet_Tessaly"),
+        ("^Main_Page$", " Main_Page"),
+        ("^Special:Search", " Special:Search"),
+        ("Page$", "Page"),
+        ("Comet.Tessaly", None),
+        ("Main\\$", None),
+        ("^", None),
+        ("", None),
+    ],
+)
+def test_required_line_text(regex, text):
+    assert logs.required_line_text(regex) == text
+
+
+@pytest.mark.parametrize(
+    "regexes",
+    [["Comet_Tessaly"], ["^Main_Page$"], ["^Special:Search"], ["^Main_Page$", "Comet_Tessaly"], ["Main_Page$"]],
+)
+def test_line_prefilter_keeps_every_match(spark, regexes):
+    lines = spark.createDataFrame([(x,) for x in LINES + ODD + EDGE_PAGES], "line string")
+
+    def matches(df):
+        parsed = logs.parse_pageviews(df)
+        cond = F.lit(False)
+        for rx in regexes:
+            cond = cond | logs.topic_match(rx)
+        return sorted(tuple(r) for r in parsed.filter(cond).collect())
+
+    assert matches(logs.lines_mentioning(lines, regexes)) == matches(lines)
+    assert logs.lines_mentioning(lines, regexes).count() < lines.count()
+
+
+def test_topic_traffic_equals_unfiltered_parse(spark, dated, odd):
+    lines = dated.unionByName(odd)
+    for regex in ["Barack_Obama", "^Barack_Obama$", "Barack.Obama"]:
+        direct = traffic.hourly_hits(logs.find_pages(logs.parse_pageviews(lines), regex, "en"))
+        assert sorted(map(tuple, traffic.topic_traffic(lines, regex, "en").collect())) == sorted(
+            map(tuple, direct.collect())
+        )
