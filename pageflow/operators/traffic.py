@@ -126,6 +126,51 @@ def rolling_daily_mean(series: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def burst_hours(report: DataFrame, factor: float = 3.0, min_hits: int = 10, window_hours: int = 24) -> DataFrame:
+    """Hours in which a language's hits jump to ``factor`` times their trailing mean.
+
+    ``report`` holds (date, hour, lang, hits) in GMT. Rows are summed per
+    language and whole GMT hour (rows whose date and time are not a valid
+    date-time are left out). ``baseline`` is the mean hits per hour over the
+    ``window_hours`` hours before, hours without rows counting as zero. An
+    hour is a burst when it has at least ``min_hits`` hits and at least
+    ``factor`` times its baseline, and the language has rows at least
+    ``window_hours`` hours earlier, so a full window lies behind it.
+
+    Each hour's hits are sent to the ``window_hours`` hours after it and summed
+    per (lang, hour), a keyed aggregate rather than an ordered window over a
+    language's whole history, so a busy language spreads over many tasks.
+    """
+    stamped = with_timestamp(report, "_gmt").filter(F.col("_gmt").isNotNull())
+    hourly = stamped.groupBy("lang", F.date_trunc("hour", "_gmt").cast("timestamp_ntz").alias("hour_ts")).agg(
+        F.sum("hits").alias("hits")
+    )
+    firsts = hourly.groupBy("lang").agg(F.min("hour_ts").alias("_first"))
+    one_hour = F.expr("INTERVAL 1 HOUR")
+    span = F.make_dt_interval(F.lit(0), F.lit(window_hours))
+    prior = (
+        hourly.select(
+            "lang",
+            F.explode(F.sequence(F.col("hour_ts") + one_hour, F.col("hour_ts") + span, one_hour)).alias("hour_ts"),
+            "hits",
+        )
+        .groupBy("lang", "hour_ts")
+        .agg(F.sum("hits").alias("_prior"))
+    )
+    baseline = F.coalesce(F.col("_prior"), F.lit(0)).cast("double") / F.lit(float(window_hours))
+    return (
+        hourly.join(firsts, "lang")
+        .join(prior, ["lang", "hour_ts"], "left")
+        .withColumn("baseline", baseline)
+        .filter(
+            (F.col("hour_ts") >= F.col("_first") + span)
+            & (F.col("hits") >= F.lit(min_hits))
+            & (F.col("hits").cast("double") >= F.lit(factor) * F.col("baseline"))
+        )
+        .select("lang", "hour_ts", "hits", "baseline")
+    )
+
+
 def hour_of_day_profile(series: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation and maximum of hits per hour of day of ``ts``."""
     return (

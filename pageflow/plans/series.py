@@ -129,3 +129,40 @@ SELECT day, CAST(hits AS BIGINT) AS hits, CAST(count(*) OVER w AS INTEGER) AS wi
        avg(hits) OVER w AS rolling_mean_hits
 FROM filled WINDOW w AS (ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"""
 )
+
+
+def topic_burst_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GMT hours in which a language's topic hits reach three times their trailing 24-hour mean."""
+    return traffic.burst_hours(_report(spark, data_dir), factor=3.0, min_hits=10, window_hours=24)
+
+
+TOPIC_BURST_HOURS_SQL = (
+    "WITH"
+    + TOPIC_HOURLY_CTE
+    + """,
+timed AS (
+  SELECT lang, hits, date,
+         CASE WHEN hour IN (0, 1) THEN '000000' ELSE lpad(CAST(hour AS VARCHAR), 6, '0') END AS t
+  FROM topic_hourly
+),
+stamped AS (
+  SELECT lang, hits, try_strptime(CAST(date AS VARCHAR) || t, '%Y%m%d%H%M%S') AS gmt
+  FROM timed
+  WHERE regexp_full_match(t, '[0-9]{6}') AND date BETWEEN 10000101 AND 99991231
+    AND CAST(substr(t, 1, 2) AS INTEGER) < 24 AND CAST(substr(t, 3, 2) AS INTEGER) < 60
+    AND CAST(substr(t, 5, 2) AS INTEGER) < 60
+),
+hourly AS (
+  SELECT lang, date_trunc('hour', gmt) AS hour_ts, sum(hits) AS hits FROM stamped WHERE gmt IS NOT NULL GROUP BY 1, 2
+),
+scored AS (
+  SELECT h.lang, h.hour_ts, h.hits,
+         (SELECT coalesce(sum(p.hits), 0) FROM hourly p
+          WHERE p.lang IS NOT DISTINCT FROM h.lang AND p.hour_ts >= h.hour_ts - INTERVAL 24 HOUR
+            AND p.hour_ts < h.hour_ts) / 24.0 AS baseline,
+         (SELECT min(f.hour_ts) FROM hourly f WHERE f.lang IS NOT DISTINCT FROM h.lang) AS first_ts
+  FROM hourly h
+)
+SELECT lang, CAST(hour_ts AS TIMESTAMP) AS hour_ts, CAST(hits AS BIGINT) AS hits, baseline FROM scored
+WHERE hour_ts >= first_ts + INTERVAL 24 HOUR AND hits >= 10 AND hits >= 3 * baseline"""
+)
