@@ -2,8 +2,9 @@
 
 A matrix row is an ``ARRAY<DOUBLE>`` column. Row-wise work stays in JVM
 expressions. The cross-product XᵀX runs one NumPy product per Arrow batch in
-each task and ships only a d × d partial per task, so the shuffle carries
-(tasks × d²) numbers however tall the matrix is.
+each task and ships only a d × d partial per task, as d row arrays, so the
+shuffle carries (tasks × d²) numbers in (tasks × d) rows however tall the
+matrix is.
 """
 
 from __future__ import annotations
@@ -39,9 +40,7 @@ def column_moments(df: DataFrame, features: str, width: int) -> DataFrame:
     )
 
 
-def _partial_gram(width: int, column: str):
-    iu, ju = np.triu_indices(width)
-
+def _partial_gram_rows(width: int, column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc = np.zeros((width, width))
         for batch in batches:
@@ -50,22 +49,67 @@ def _partial_gram(width: int, column: str):
             values = batch.column(column).flatten().to_numpy(zero_copy_only=False)
             block = values.astype(np.float64).reshape(-1, width)
             acc += block.T @ block
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(iu.astype(np.int32)), pa.array(ju.astype(np.int32)), pa.array(acc[iu, ju])],
-            names=["i", "j", "value"],
-        )
+        yield _upper_rows(acc, np.arange(width, dtype=np.int32))
+
+    return run
+
+
+def _upper_rows(m: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
+    """Rows ``rows`` of a symmetric matrix as (i, upper): the values from the diagonal rightwards."""
+    width = m.shape[1]
+    upper = [m[i, i:] for i in rows]
+    offsets = np.concatenate([[0], np.cumsum([width - i for i in rows])]).astype(np.int32)
+    values = np.concatenate(upper) if upper else np.zeros(0)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(rows.astype(np.int32)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
+        names=["i", "upper"],
+    )
+
+
+def _sum_rows(width: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            rows = batch.column("i").to_numpy(zero_copy_only=False)
+            uppers = batch.column("upper")
+            for k, i in enumerate(rows):
+                v = uppers[k].values.to_numpy(zero_copy_only=False)
+                if i in sums:
+                    sums[i] += v
+                else:
+                    sums[i] = v.astype(np.float64, copy=True)
+        keys = np.array(sorted(sums), dtype=np.int32)
+        m = np.zeros((width, width))
+        for i in keys:
+            m[i, i:] = sums[i]
+        yield _upper_rows(m, keys)
 
     return run
 
 
+def _gram_of_arrays(arrays: DataFrame, name: str, width: int) -> DataFrame:
+    """Upper triangle (i, j, value) of XᵀX for an ``array<double>`` column without NULLs.
+
+    Each task multiplies its Arrow batches into one width × width partial and
+    emits it as ``width`` rows, one array per matrix row, so the shuffle carries
+    tasks × width arrays rather than tasks × width² cells. Rows are hashed by
+    ``i`` and summed by a streaming accumulator per ``i``; only the final
+    triangle is exploded into cells.
+    """
+    partial = arrays.mapInArrow(_partial_gram_rows(width, name), "i int, upper array<double>")
+    tasks = min(width, int(arrays.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    summed = partial.repartition(tasks, "i").mapInArrow(_sum_rows(width), "i int, upper array<double>")
+    cells = summed.select("i", F.posexplode("upper").alias("k", "value"))
+    return cells.select("i", (F.col("i") + F.col("k")).cast("int").alias("j"), "value")
+
+
 def gram_matrix(df: DataFrame, features: str, width: int) -> DataFrame:
     """Upper triangle (i <= j, zero-based) of XᵀX over rows with a complete vector.
 
     Every (i, j) is present, zero when no row counts.
     """
     rows = df.filter(complete_vector(features, width)).select(F.col(features).cast("array<double>").alias("x"))
-    partial = rows.mapInArrow(_partial_gram(width, "x"), "i int, j int, value double")
-    return partial.groupBy("i", "j").agg(F.sum("value").alias("value"))
+    return _gram_of_arrays(rows, "x", width)
 
 
 def cross_products(df: DataFrame, columns: list[Column], name: str = "z") -> DataFrame:
@@ -73,8 +117,7 @@ def cross_products(df: DataFrame, columns: list[Column], name: str = "z") -> Dat
     width = len(columns)
     arr = df.select(F.array(*[c.cast("double") for c in columns]).alias(name))
     rows = arr.filter(F.forall(name, lambda v: v.isNotNull()))
-    partial = rows.mapInArrow(_partial_gram(width, name), "i int, j int, value double")
-    return partial.groupBy("i", "j").agg(F.sum("value").alias("value"))
+    return _gram_of_arrays(rows, name, width)
 
 
 def collect_symmetric(gram: DataFrame, width: int) -> np.ndarray:
