@@ -5,10 +5,12 @@ again under the same path with corrections; only its latest delivery counts.
 
 Work that depends only on the file (name checks, stamps, lateness) is done on
 the delivery table, which has one row per delivery however large the files
-are. Lines meet it in one join on (file_path, landed_at); adaptive execution
-broadcasts the delivery table when its measured size is small and otherwise
-keeps a shuffle join with skewed partitions split, so a huge file does not land
-in one task.
+are. Lines meet it in one join on (file_path, landed_at). The delivery table
+is checkpointed first and its size measured: under ``MAX_BROADCAST_BYTES`` it
+is broadcast, so the lines are never shuffled; above it the join shuffles both
+sides and adaptive execution splits skewed partitions, so a huge file does not
+land in one task. Leaving the choice to adaptive execution alone would start
+the shuffle of every line before the small side's size is known.
 """
 
 from __future__ import annotations
@@ -20,6 +22,12 @@ from pageflow.functions.fields import split_fields
 from pageflow.functions.filenames import name_date, name_fits, name_time, name_timestamp
 from pageflow.functions.timestamps import hours_between
 from pageflow.operators.logs import filter_barrier, lines_mentioning, parse_pageviews
+from pageflow.session import shared_dir
+
+# Largest estimated size of a delivery table that is broadcast to every task.
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+# Estimated bytes per delivery row besides its path text (times, flags, stamp, overhead).
+_ROW_OVERHEAD_BYTES = 96
 
 
 def deliveries(raw: DataFrame, counts: bool = False) -> DataFrame:
@@ -79,6 +87,24 @@ def counted_deliveries(raw: DataFrame) -> DataFrame:
     return deliveries(raw).filter(F.col("is_latest")).select("file_path", "landed_at", _stamp().alias("stamp"))
 
 
+def attach_deliveries(raw: DataFrame, picked: DataFrame) -> DataFrame:
+    """Non-empty lines of the ``picked`` deliveries joined with the deliveries' columns.
+
+    ``picked`` has one row per delivery, keyed by (file_path, landed_at). It is
+    checkpointed to the shared folder, so it is computed once and its size is
+    known; it is broadcast when its estimated size is at most
+    ``MAX_BROADCAST_BYTES`` and joined by a shuffle otherwise.
+    """
+    shared_dir(raw.sparkSession)
+    fixed = picked.checkpoint()
+    rows, path_chars = fixed.agg(F.count(F.lit(1)), F.sum(F.length("file_path"))).first()
+    estimate = rows * _ROW_OVERHEAD_BYTES + 2 * (path_chars or 0)
+    # Beyond the limit a sort-merge join is asked for explicitly, so a raised
+    # automatic broadcast threshold cannot broadcast the table anyway.
+    side = F.broadcast(fixed) if estimate <= MAX_BROADCAST_BYTES else fixed.hint("merge")
+    return raw.filter(F.col("line") != "").join(side, ["file_path", "landed_at"], "inner")
+
+
 def stamp_all_deliveries(raw: DataFrame, picked: DataFrame | None = None) -> DataFrame:
     """Dated lines of every delivery of every fitting file, with its delivery facts.
 
@@ -89,8 +115,7 @@ def stamp_all_deliveries(raw: DataFrame, picked: DataFrame | None = None) -> Dat
     d = (deliveries(raw) if picked is None else picked).select(
         "file_path", "landed_at", "delivery_no", "is_latest", _stamp().alias("stamp")
     )
-    lines = raw.filter(F.col("line") != "")
-    joined = lines.join(d, ["file_path", "landed_at"], "inner").filter(F.col("stamp").isNotNull())
+    joined = attach_deliveries(raw, d.filter(F.col("stamp").isNotNull()))
     return joined.select(
         "file_path", "landed_at", "delivery_no", "is_latest", F.concat("stamp", "line").alias("line")
     )
@@ -156,8 +181,7 @@ def stamp_lines(raw: DataFrame, counted: DataFrame | None = None) -> DataFrame:
     Columns: file_path, line.
     """
     counted = counted_deliveries(raw) if counted is None else counted
-    lines = raw.filter(F.col("line") != "")
-    joined = lines.join(counted, ["file_path", "landed_at"], "inner").filter(F.col("stamp").isNotNull())
+    joined = attach_deliveries(raw, counted.filter(F.col("stamp").isNotNull()))
     return joined.select("file_path", F.concat("stamp", "line").alias("line"))
 
 

@@ -148,3 +148,14 @@ def test_load_is_idempotent_and_delimited_reader(spark):
     rows = read_delimited(spark, text).orderBy("lang").collect()
     assert (rows[0].page, rows[0].hits, rows[0].size) == ('"Zitat', 4, 900)
     assert (rows[1].page, rows[1].hits) == ("A", None)
+
+
+def test_shuffle_join_of_deliveries_matches_broadcast(spark, sf0001, monkeypatch):
+    raw = spark.read.parquet(os.path.join(sf0001, "hour_files.parquet")).select("file_path", "landed_at", "line")
+    broadcast_lines = sorted(tuple(r) for r in dl.stamp_lines(raw).collect())
+    broadcast_contrib = sorted(tuple(r) for r in dl.hourly_contributions(raw).collect())
+    monkeypatch.setattr(dl, "MAX_BROADCAST_BYTES", 0)
+    plan = dl.stamp_lines(raw)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" not in plan
+    assert sorted(tuple(r) for r in dl.stamp_lines(raw).collect()) == broadcast_lines
+    assert sorted(tuple(r) for r in dl.hourly_contributions(raw).collect()) == broadcast_contrib
