@@ -107,12 +107,18 @@ class DeliveryLedger:
             return None
         return d.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
 
-    def current_contributions(self, spark: SparkSession) -> DataFrame | None:
-        """Contributions of current deliveries only."""
+    def current_contributions(self, spark: SparkSession, dates: list[int] | None = None) -> DataFrame | None:
+        """Contributions of current deliveries only, optionally of some dates.
+
+        ``dates`` prunes the date folders that are read, so a batch touching a
+        few hours does not read the whole history.
+        """
         c = self._read(spark, "contrib")
         latest = self.latest(spark)
         if c is None or latest is None:
             return None
+        if dates is not None:
+            c = c.filter(F.col("date").isin(dates))
         return c.join(latest, ["file_path", "landed_at"], "left_semi").drop("batch")
 
     def listing(self, spark: SparkSession, part: str) -> DataFrame | None:
@@ -194,10 +200,12 @@ class HourlyJob:
             .distinct()
             .persist()
         )
-        if hours.isEmpty():
+        # A batch's files cover a bounded set of dates, gathered to prune the read.
+        dates = sorted({r["date"] for r in hours.select("date").distinct().collect()})
+        if not dates:
             hours.unpersist()
             return
-        current = self.ledger.current_contributions(spark)
+        current = self.ledger.current_contributions(spark, dates)
         touched = current.join(hours, ["date", "hour"], "left_semi")
         totals = touched.groupBy("date", "hour", "lang").agg(F.sum("hits").alias("hits"), F.sum("rows").alias("rows"))
         rewrite_hours(totals, hours, self.result_path)
@@ -247,7 +255,20 @@ class LanguageCountJob:
         changed = after.join(before, "file_path", "left").filter(
             F.col("old_at").isNull() | (F.col("new_at") != F.col("old_at"))
         )
-        contributions = spark.read.parquet(self.ledger.path("contrib")).select("file_path", "landed_at", "lang", "n", "hits")
+        # New deliveries were recorded by this batch and replaced ones by the
+        # batches listed in the log; only those batch folders are read. The list
+        # is bounded by the number of files in this batch.
+        replaced = mine.join(
+            changed.filter(F.col("old_at").isNotNull()).select("file_path", F.col("old_at").alias("landed_at")),
+            ["file_path", "landed_at"],
+            "left_semi",
+        )
+        batches = sorted({batch_id} | {r["batch"] for r in replaced.select("batch").distinct().collect()})
+        contributions = (
+            spark.read.parquet(self.ledger.path("contrib"))
+            .filter(F.col("batch").isin(batches))
+            .select("file_path", "landed_at", "lang", "n", "hits")
+        )
         added = contributions.join(
             changed.select("file_path", F.col("new_at").alias("landed_at")), ["file_path", "landed_at"], "left_semi"
         )
