@@ -124,6 +124,10 @@ def keyed_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFra
     return df.filter(keyed_fraction_test(key, fraction, seed))
 
 
+# Rows drawn at a time: the weight block is this many rows by the replicate count.
+_BOOTSTRAP_CHUNK = 1024
+
+
 def _poisson_sums(keys: list[str], value: str, replicates: int, seed: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ctx = TaskContext.get()
@@ -134,20 +138,29 @@ def _poisson_sums(keys: list[str], value: str, replicates: int, seed: int):
             if pdf.empty:
                 continue
             x = pdf[value].to_numpy(dtype="float64")
-            weights = rng.poisson(1.0, size=(len(pdf), replicates)).astype("float64")
             codes, uniques = pd.factorize(pd.MultiIndex.from_frame(pdf[keys]) if len(keys) > 1 else pdf[keys[0]],
                                           use_na_sentinel=False)
+            sw = np.zeros((len(uniques), replicates))
+            swx = np.zeros((len(uniques), replicates))
+            for start in range(0, len(pdf), _BOOTSTRAP_CHUNK):
+                c = codes[start:start + _BOOTSTRAP_CHUNK]
+                w = rng.poisson(1.0, size=(len(c), replicates)).astype("float64")
+                # Sum the weight rows of each group with one sorted reduceat.
+                order = np.argsort(c, kind="stable")
+                sorted_codes = c[order]
+                starts = np.flatnonzero(np.r_[True, sorted_codes[1:] != sorted_codes[:-1]])
+                groups = sorted_codes[starts]
+                w_sorted = w[order]
+                sw[groups] += np.add.reduceat(w_sorted, starts, axis=0)
+                swx[groups] += np.add.reduceat(w_sorted * x[start:start + _BOOTSTRAP_CHUNK][order, None], starts, axis=0)
             for g in range(len(uniques)):
-                mask = codes == g
-                sw = weights[mask].sum(axis=0)
-                swx = (weights[mask] * x[mask, None]).sum(axis=0)
                 key = uniques[g] if len(keys) > 1 else (uniques[g],)
                 key = tuple(None if (isinstance(v, float) and np.isnan(v)) else v for v in key)
                 if key in sums:
-                    sums[key][0] += sw
-                    sums[key][1] += swx
+                    sums[key][0] += sw[g]
+                    sums[key][1] += swx[g]
                 else:
-                    sums[key] = [sw, swx]
+                    sums[key] = [sw[g].copy(), swx[g].copy()]
         if not sums:
             yield pd.DataFrame({**{k: [] for k in keys}, "replicate": [], "sw": [], "swx": []})
             return
