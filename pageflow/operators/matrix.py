@@ -87,15 +87,44 @@ def _sum_rows(width: int):
     return run
 
 
+# Widest matrix whose per-task partial is shipped as one row per cell; a task
+# then emits at most 64 · 65 / 2 = 2,080 rows.
+CELL_ROWS_MAX_WIDTH = 64
+
+
+def _partial_gram_cells(width: int, column: str):
+    rows_of = _partial_gram_rows(width, column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for out in rows_of(batches):
+            i = out.column("i").to_numpy(zero_copy_only=False)
+            lengths = width - i
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.repeat(i, lengths).astype(np.int32)),
+                    pa.array(np.concatenate([np.arange(k, width, dtype=np.int32) for k in i])),
+                    out.column("upper").flatten(),
+                ],
+                names=["i", "j", "value"],
+            )
+
+    return run
+
+
 def _gram_of_arrays(arrays: DataFrame, name: str, width: int) -> DataFrame:
     """Upper triangle (i, j, value) of XᵀX for an ``array<double>`` column without NULLs.
 
-    Each task multiplies its Arrow batches into one width × width partial and
-    emits it as ``width`` rows, one array per matrix row, so the shuffle carries
-    tasks × width arrays rather than tasks × width² cells. Rows are hashed by
-    ``i`` and summed by a streaming accumulator per ``i``; only the final
+    Each task multiplies its Arrow batches into one width × width partial. Up
+    to ``CELL_ROWS_MAX_WIDTH`` columns the partial is shipped as one row per
+    cell and summed by a partial and final hash aggregate. Wider partials are
+    shipped as ``width`` rows, one array per matrix row, so the shuffle carries
+    tasks × width arrays rather than tasks × width² cells; rows are hashed by
+    ``i`` and summed by a streaming accumulator per ``i``, and only the final
     triangle is exploded into cells.
     """
+    if width <= CELL_ROWS_MAX_WIDTH:
+        cells = arrays.mapInArrow(_partial_gram_cells(width, name), "i int, j int, value double")
+        return cells.groupBy("i", "j").agg(F.sum("value").alias("value"))
     partial = arrays.mapInArrow(_partial_gram_rows(width, name), "i int, upper array<double>")
     tasks = min(width, int(arrays.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     summed = partial.repartition(tasks, "i").mapInArrow(_sum_rows(width), "i int, upper array<double>")

@@ -178,3 +178,14 @@ def test_apply_by_key_with_shared_data(spark):
 
     got = sorted(tuple(r) for r in apply_by_key(df, ["k"], fn, "k int, total double", shared={"scale": 2}).collect())
     assert got == [(1, 10.0), (2, 20.0)]
+
+
+def test_wide_gram_uses_row_arrays_and_matches_numpy(spark):
+    rng = np.random.default_rng(3)
+    width = matrix.CELL_ROWS_MAX_WIDTH + 6
+    x = rng.normal(size=(120, width))
+    df = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "row_id int, x array<double>")
+    got = matrix.collect_symmetric(matrix.gram_matrix(df.repartition(3), "x", width), width)
+    assert np.allclose(got, x.T @ x, rtol=1e-12, atol=1e-9)
+    narrow = matrix.collect_symmetric(matrix.gram_matrix(df.select("row_id", F.slice("x", 1, 5).alias("x")), "x", 5), 5)
+    assert np.allclose(narrow, x[:, :5].T @ x[:, :5], rtol=1e-12, atol=1e-9)
