@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import duckdb
+import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pageflow.operators import logs, traffic
+from pageflow.plans.sql_parts import parsed_lines_cte
 from pageflow.schemas import PAGEVIEW_SCHEMA
 
 # Made-up log lines for the tests, including broken ones.
@@ -211,3 +216,34 @@ def test_topic_traffic_equals_unfiltered_parse(spark, dated, odd):
         assert sorted(map(tuple, traffic.topic_traffic(lines, regex, "en").collect())) == sorted(
             map(tuple, direct.collect())
         )
+
+
+# Made-up field values for generated lines: numbers in and out of range, signs,
+# decimals, empty fields, carriage returns, tabs, quotes and non-ASCII text.
+TOKENS = [
+    "20150301", "000000", "10000", "0", "1", "-1", "+1", "007", "1.5", "2147483648", "-2147483648",
+    "9223372036854775807", "9223372036854775808", "en", "en.d", "", "Comet_Tessaly", "x\r", "\r", "a\tb",
+    '"q', "é", "１２",
+]
+
+
+def _sort_key(row: tuple) -> tuple:
+    return tuple((v is None, str(v)) for v in row)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.lists(st.sampled_from(TOKENS), min_size=0, max_size=8).map(" ".join),
+        min_size=1,
+        max_size=60,
+    )
+)
+def test_parse_matches_sql_on_generated_lines(spark, generated):
+    lines = spark.createDataFrame([(x,) for x in generated], "line string")
+    con = duckdb.connect()
+    con.register("generated_lines", pd.DataFrame({"line": generated}))
+    want = con.sql("WITH" + parsed_lines_cte("generated_lines") + "\nSELECT * FROM parsed").fetchall()
+    got = [tuple(r) for r in logs.parse_pageviews(lines).collect()]
+    assert sorted(got, key=_sort_key) == sorted(want, key=_sort_key)
+    assert logs.rejected_lines(lines).count() == len(generated) - len(want)
