@@ -247,3 +247,25 @@ def test_parse_matches_sql_on_generated_lines(spark, generated):
     got = [tuple(r) for r in logs.parse_pageviews(lines).collect()]
     assert sorted(got, key=_sort_key) == sorted(want, key=_sort_key)
     assert logs.rejected_lines(lines).count() == len(generated) - len(want)
+
+
+# Made-up page titles around the anchored topic patterns used below.
+TOPIC_TOKENS = TOKENS + ["Main_Page", "Main_Page\r", "xMain_Page", "Main_Page_2", "Special:Search", "Comet_Tessalyx"]
+TOPIC_PATTERNS = ["Comet_Tessaly", "^Main_Page$", "^Special:Search", "Main_Page$", "^Comet", "Page\r"]
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.lists(st.sampled_from(TOPIC_TOKENS), min_size=4, max_size=8).map(" ".join), min_size=1, max_size=60),
+    st.lists(st.sampled_from(TOPIC_PATTERNS), min_size=1, max_size=3, unique=True),
+)
+def test_prefilter_keeps_matches_of_generated_lines(spark, generated, patterns):
+    lines = spark.createDataFrame([(x,) for x in generated], "line string")
+
+    def matches(df):
+        cond = F.lit(False)
+        for rx in patterns:
+            cond = cond | logs.topic_match(rx)
+        return sorted((tuple(r) for r in logs.parse_pageviews(df).filter(cond).collect()), key=_sort_key)
+
+    assert matches(logs.lines_mentioning(lines, patterns)) == matches(lines)
