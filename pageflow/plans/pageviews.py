@@ -138,6 +138,23 @@ SELECT date, hour, lang, CAST(sum(hits) AS BIGINT) AS hits, CAST(count(*) AS BIG
 FROM pageviews GROUP BY date, hour, lang"""
 
 
+def language_hour_of_day_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's daily cycle: rows, hits and share of hits per GMT hour of day."""
+    return aggregates.hour_of_day_traffic(pageviews(spark, data_dir))
+
+
+LANGUAGE_HOUR_OF_DAY_TRAFFIC_SQL = """
+WITH per_hour AS (
+  SELECT lang, CAST(hour // 10000 AS INTEGER) AS hour_of_day, CAST(count(*) AS BIGINT) AS rows,
+         CAST(sum(hits) AS BIGINT) AS hits
+  FROM pageviews WHERE hour >= 0 AND hour < 240000 GROUP BY lang, hour // 10000
+)
+SELECT lang, hour_of_day, rows, hits,
+       CASE WHEN sum(hits) OVER (PARTITION BY lang) <> 0
+            THEN CAST(hits AS DOUBLE) / CAST(sum(hits) OVER (PARTITION BY lang) AS DOUBLE) END AS share
+FROM per_hour"""
+
+
 def daily_language_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, hits, bytes and unknown sizes per GMT day and language."""
     return aggregates.daily_language_traffic(pageviews(spark, data_dir))
