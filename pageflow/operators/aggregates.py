@@ -84,6 +84,28 @@ def hour_of_day_traffic(df: DataFrame) -> DataFrame:
     )
 
 
+def project_totals(df: DataFrame) -> DataFrame:
+    """Per (base, lang): rows, hits, the project's share of its base's hits and the base's project count.
+
+    A language code names a project: the text before its first '.' is the base
+    ('en' for 'en', 'en.d' and 'en.b'), so sister projects of one language can be
+    compared. ``share`` is NULL when the base's hits sum to zero. The windows run
+    over the aggregated table, one row per project code.
+    """
+    base = F.substring_index(F.col("lang"), ".", 1)
+    per_lang = df.groupBy(base.alias("base"), "lang").agg(F.count(F.lit(1)).alias("rows"), F.sum("hits").alias("hits"))
+    by_base = Window.partitionBy("base")
+    total = F.sum("hits").over(by_base)
+    return per_lang.select(
+        "base",
+        "lang",
+        "rows",
+        "hits",
+        F.when(total != 0, F.col("hits").cast("double") / total.cast("double")).alias("share"),
+        F.count(F.lit(1)).over(by_base).alias("projects"),
+    )
+
+
 def page_totals(df: DataFrame) -> DataFrame:
     """Hits and rows per exact (lang, page) over the whole table."""
     return df.groupBy("lang", "page").agg(F.sum("hits").alias("hits"), F.count(F.lit(1)).alias("rows"))

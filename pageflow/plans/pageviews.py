@@ -155,6 +155,23 @@ SELECT lang, hour_of_day, rows, hits,
 FROM per_hour"""
 
 
+def language_project_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits and rows of each project code, with its share among projects of the same base language."""
+    return aggregates.project_totals(pageviews(spark, data_dir))
+
+
+LANGUAGE_PROJECT_TOTALS_SQL = """
+WITH per_lang AS (
+  SELECT split_part(lang, '.', 1) AS base, lang, CAST(count(*) AS BIGINT) AS rows, CAST(sum(hits) AS BIGINT) AS hits
+  FROM pageviews GROUP BY split_part(lang, '.', 1), lang
+)
+SELECT base, lang, rows, hits,
+       CASE WHEN sum(hits) OVER (PARTITION BY base) <> 0
+            THEN CAST(hits AS DOUBLE) / CAST(sum(hits) OVER (PARTITION BY base) AS DOUBLE) END AS share,
+       CAST(count(*) OVER (PARTITION BY base) AS BIGINT) AS projects
+FROM per_lang"""
+
+
 def daily_language_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, hits, bytes and unknown sizes per GMT day and language."""
     return aggregates.daily_language_traffic(pageviews(spark, data_dir))
