@@ -61,14 +61,20 @@ def classify_lines(
         F.col("_t2").alias("lang"),
         F.col("_t3").alias("page"),
         integer_or_null(F.col("_t4"), "bigint").alias("hits"),
-        integer_or_null(F.col("_t5"), "bigint").alias("size"),
+        F.col("_t5").alias("_size_text"),
     )
     reason = F.when(F.col("_n") < MIN_FIELDS, F.lit("short")).when(
         F.col("date").isNull() | F.col("hour").isNull() | F.col("hits").isNull(), F.lit("bad_number")
     )
     # Later filters must not be pushed below the parse: pushing would inline the
-    # whole parse into the filter and evaluate it again there.
-    return filter_barrier(typed.select(*keep, *line, *PAGEVIEW_COLUMNS, reason.alias("reason")))
+    # whole parse into the filter and evaluate it again there. The size does not
+    # decide whether a line is kept, so it is converted above the boundary,
+    # where a job that never reads it does not compute it.
+    fixed = filter_barrier(
+        typed.select(*keep, *line, "date", "hour", "lang", "page", "hits", "_size_text", reason.alias("reason"))
+    )
+    size = integer_or_null(F.col("_size_text"), "bigint").alias("size")
+    return fixed.select(*keep, *line, "date", "hour", "lang", "page", "hits", size, "reason")
 
 
 def filter_barrier(df: DataFrame) -> DataFrame:
