@@ -189,3 +189,27 @@ def test_wide_gram_uses_row_arrays_and_matches_numpy(spark):
     assert np.allclose(got, x.T @ x, rtol=1e-12, atol=1e-9)
     narrow = matrix.collect_symmetric(matrix.gram_matrix(df.select("row_id", F.slice("x", 1, 5).alias("x")), "x", 5), 5)
     assert np.allclose(narrow, x[:, :5].T @ x[:, :5], rtol=1e-12, atol=1e-9)
+
+
+def test_hour_of_day_and_project_totals_on_edge_rows(spark):
+    # Made-up page-view rows: hours out of range, hits summing to zero, sister projects.
+    rows = [
+        (20150301, 0, "en", "A", 5, 1),
+        (20150301, 1, "en", "B", 3, 1),
+        (20150301, 235959, "en", "C", 2, 1),
+        (20150301, 240000, "en", "D", 100, 1),
+        (20150301, -1, "en", "E", 100, 1),
+        (20150301, 10000, "en.d", "A", 10, 1),
+        (20150301, 10000, "xx", "A", 4, 1),
+        (20150301, 20000, "xx", "B", -4, 1),
+    ]
+    df = spark.createDataFrame(rows, "date int, hour int, lang string, page string, hits bigint, size bigint")
+    by_hour = {(r.lang, r.hour_of_day): (r.rows, r.hits, r.share) for r in aggregates.hour_of_day_traffic(df).collect()}
+    assert by_hour[("en", 0)] == (2, 8, pytest.approx(0.8))
+    assert by_hour[("en", 23)] == (1, 2, pytest.approx(0.2))
+    assert ("en", 24) not in by_hour and len([k for k in by_hour if k[0] == "en"]) == 2
+    assert by_hour[("xx", 1)][2] is None and by_hour[("xx", 2)][2] is None
+    projects = {r.lang: (r.base, r.hits, r.share, r.projects) for r in aggregates.project_totals(df).collect()}
+    assert projects["en"] == ("en", 210, pytest.approx(210 / 220), 2)
+    assert projects["en.d"] == ("en", 10, pytest.approx(10 / 220), 2)
+    assert projects["xx"] == ("xx", 0, None, 1)
