@@ -159,3 +159,30 @@ def test_shuffle_join_of_deliveries_matches_broadcast(spark, sf0001, monkeypatch
     assert "BroadcastExchange" not in plan
     assert sorted(tuple(r) for r in dl.stamp_lines(raw).collect()) == broadcast_lines
     assert sorted(tuple(r) for r in dl.hourly_contributions(raw).collect()) == broadcast_contrib
+
+
+def test_redelivery_corrections_compare_first_and_latest(spark):
+    # Made-up deliveries: a file delivered three times, one delivered once, one
+    # whose latest delivery has no parseable line, and a re-delivered file whose
+    # name lacks the hourly shape.
+    t1, t2, t3 = dt.datetime(2015, 3, 1, 2), dt.datetime(2015, 3, 2), dt.datetime(2015, 3, 3)
+    a, b, c = "/x/pagecounts-20150301-010000.gz", "/x/pagecounts-20150301-020000.gz", "/y/pagecounts-20150301-030000"
+    raw = spark.createDataFrame(
+        [
+            (a, t1, "en P 5 1"), (a, t1, "de Q 2 1"), (a, t2, "en P 7 1"), (a, t3, "en P 9 1"), (a, t3, "fr R 1 1"),
+            (b, t1, "en P 4 1"),
+            (c, t1, "en P 3 1"), (c, t2, "not a log line"),
+            ("/x/notes.txt", t1, "en P 1 1"), ("/x/notes.txt", t2, "en P 2 1"),
+        ],
+        "file_path string, landed_at timestamp_ntz, line string",
+    )
+    got = {
+        (r.date, r.hour, r.lang): (r.first_hits, r.latest_hits, r.hits_change, r.first_rows, r.latest_rows, r.files)
+        for r in dl.redelivery_corrections(raw).collect()
+    }
+    assert got == {
+        (20150301, 10000, "en"): (5, 9, 4, 1, 1, 1),
+        (20150301, 10000, "de"): (2, 0, -2, 1, 0, 1),
+        (20150301, 10000, "fr"): (0, 1, 1, 0, 1, 1),
+        (20150301, 30000, "en"): (3, 0, -3, 1, 0, 1),
+    }
