@@ -186,3 +186,16 @@ def test_redelivery_corrections_compare_first_and_latest(spark):
         (20150301, 10000, "fr"): (0, 1, 1, 0, 1, 1),
         (20150301, 30000, "en"): (3, 0, -3, 1, 0, 1),
     }
+
+
+def test_burst_hours_use_a_full_trailing_day(spark):
+    # Made-up hourly report: a steady 10 hits an hour for 30 hours, one hour of 40,
+    # a quiet gap, and a language that starts with a spike and has no full day behind it.
+    rows = [(20150301 + h // 24, (h % 24) * 10000, "en", 10) for h in range(30)]
+    rows += [(20150302, 60000, "en", 40), (20150303, 120000, "en", 12), (20150301, 0, "de", 500)]
+    report = spark.createDataFrame(rows, "date int, hour int, lang string, hits bigint")
+    got = {(r.lang, r.hour_ts): (r.hits, r.baseline) for r in traffic.burst_hours(report).collect()}
+    assert got == {
+        ("en", dt.datetime(2015, 3, 2, 6)): (40, pytest.approx(10.0)),
+        ("en", dt.datetime(2015, 3, 3, 12)): (12, pytest.approx(0.0)),
+    }
