@@ -199,3 +199,13 @@ def test_burst_hours_use_a_full_trailing_day(spark):
         ("en", dt.datetime(2015, 3, 2, 6)): (40, pytest.approx(10.0)),
         ("en", dt.datetime(2015, 3, 3, 12)): (12, pytest.approx(0.0)),
     }
+
+
+def test_no_fitting_file_gives_no_lines(spark):
+    # Made-up raw rows of a file whose name lacks the hourly shape.
+    raw = spark.createDataFrame(
+        [("/x/notes.txt", dt.datetime(2015, 3, 1), "en A 1 2")], "file_path string, landed_at timestamp_ntz, line string"
+    )
+    assert dl.stamp_lines(raw).count() == 0
+    assert dl.hourly_contributions(raw).count() == 0
+    assert dl.redelivery_corrections(raw).count() == 0
