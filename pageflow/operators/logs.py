@@ -193,6 +193,17 @@ def lines_mentioning(lines: DataFrame, regexes: list[str], line_col: str = "line
     return lines.filter(test)
 
 
+def lines_mentioning_any_case(lines: DataFrame, text: str, line_col: str = "line") -> DataFrame:
+    """Lines whose lower-cased text contains ``text`` lower-cased: a cheap test before parsing.
+
+    Lower-casing a page gives the same characters as lower-casing it inside
+    its line, so a page that mentions ``text`` in any case means its line does
+    too. Only a necessary condition: the page must still be checked after
+    parsing.
+    """
+    return lines.filter(F.lower(F.col(line_col)).contains(text.lower()))
+
+
 def find_pages(df: DataFrame, regex: str, lang: str | None = None) -> DataFrame:
     """Rows whose page contains a match of ``regex``, optionally in one language."""
     return filter_language(df, lang).filter(topic_match(regex))

@@ -118,7 +118,8 @@ GROUP BY topic, date, hour, lang"""
 
 def topic_page_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page mentioning the topic in any spelling, and which searches catch it."""
-    return traffic.topic_page_totals(parsed(spark, data_dir), TOPIC_MENTION, TOPIC_REGEX, TOPIC_PATTERN)
+    lines = logs.lines_mentioning_any_case(dated_lines(spark, data_dir), TOPIC_MENTION)
+    return traffic.topic_page_totals(logs.parse_pageviews(lines), TOPIC_MENTION, TOPIC_REGEX, TOPIC_PATTERN)
 
 
 TOPIC_PAGE_TOTALS_SQL = (

@@ -269,3 +269,22 @@ def test_prefilter_keeps_matches_of_generated_lines(spark, generated, patterns):
         return sorted((tuple(r) for r in logs.parse_pageviews(df).filter(cond).collect()), key=_sort_key)
 
     assert matches(logs.lines_mentioning(lines, patterns)) == matches(lines)
+
+
+def test_any_case_prefilter_keeps_every_mention(spark):
+    # Made-up lines mentioning a topic in different cases, in the page or elsewhere.
+    made_up = LINES + ODD + [
+        "20150301 000000 en COMET_TESSALY 1 1",
+        "20150301 000000 en Tessaly_ΑΣ 2 1",
+        "20150301 000000 tessaly Other 3 1",
+        "20150301 000000 en Other 4 1",
+    ]
+    lines = spark.createDataFrame([(x,) for x in made_up], "line string")
+
+    def mentioned(df):
+        parsed = logs.parse_pageviews(df)
+        return sorted(tuple(r) for r in parsed.filter(F.lower("page").contains("tessaly")).collect())
+
+    kept = logs.lines_mentioning_any_case(lines, "Tessaly")
+    assert mentioned(kept) == mentioned(lines)
+    assert len(mentioned(lines)) == 2 and kept.count() == 3
