@@ -9,6 +9,8 @@ parse is one pipelined scan with no shuffle and no Python worker.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -204,6 +206,33 @@ def lines_mentioning_any_case(lines: DataFrame, text: str, line_col: str = "line
     return lines.filter(F.lower(F.col(line_col)).contains(text.lower()))
 
 
+def like_required_texts(pattern: str) -> list[str] | None:
+    """The literal pieces of a SQL wildcard pattern that every matching page contains.
+
+    '%' and '_' split the pattern; each non-empty piece between them must occur
+    in a matching value. A pattern with a backslash escape returns None.
+    """
+    if "\\" in pattern:
+        return None
+    return [t for t in re.split(r"[%_]", pattern) if t]
+
+
+def lines_fitting_like(lines: DataFrame, pattern: str, line_col: str = "line") -> DataFrame:
+    """Lines holding every literal piece of ``pattern``: a cheap test before parsing.
+
+    A page is part of its line, so a page fitting the pattern means its line
+    holds each piece. Only a necessary condition: the page must still be
+    matched after parsing. Lines are all kept when no piece can be used.
+    """
+    texts = like_required_texts(pattern)
+    if not texts:
+        return lines
+    test = F.lit(True)
+    for t in texts:
+        test = test & F.col(line_col).contains(t)
+    return lines.filter(test)
+
+
 def find_pages(df: DataFrame, regex: str, lang: str | None = None) -> DataFrame:
     """Rows whose page contains a match of ``regex``, optionally in one language."""
     return filter_language(df, lang).filter(topic_match(regex))

@@ -93,7 +93,8 @@ FIND_TOPIC_ROWS_SQL = (
 
 def like_topic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed English rows whose page fits the wildcard pattern %Comet_Tessaly%."""
-    return logs.like_pages(parsed(spark, data_dir), TOPIC_PATTERN, "en")
+    lines = logs.lines_fitting_like(dated_lines(spark, data_dir), TOPIC_PATTERN)
+    return logs.like_pages(logs.parse_pageviews(lines), TOPIC_PATTERN, "en")
 
 
 LIKE_TOPIC_ROWS_SQL = "WITH" + PARSED_LINES_CTE + "\nSELECT * FROM parsed WHERE lang = 'en' AND page LIKE '%Comet_Tessaly%'"

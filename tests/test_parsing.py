@@ -288,3 +288,22 @@ def test_any_case_prefilter_keeps_every_mention(spark):
     kept = logs.lines_mentioning_any_case(lines, "Tessaly")
     assert mentioned(kept) == mentioned(lines)
     assert len(mentioned(lines)) == 2 and kept.count() == 3
+
+
+def test_like_prefilter_keeps_every_fit(spark):
+    # Made-up lines around the wildcard pattern: '_' matches any one character.
+    made_up = LINES + ODD + EDGE_PAGES + [
+        "20150301 000000 en Comet-Tessaly 1 1",
+        "20150301 000000 en CometXTessaly_II 2 1",
+        "20150301 000000 en Tessaly_Comet 3 1",
+        "20150301 000000 en Comet__Tessaly 4 1",
+    ]
+    lines = spark.createDataFrame([(x,) for x in made_up], "line string")
+
+    def fits(df):
+        return sorted(tuple(r) for r in logs.like_pages(logs.parse_pageviews(df), "%Comet_Tessaly%", "en").collect())
+
+    assert fits(logs.lines_fitting_like(lines, "%Comet_Tessaly%")) == fits(lines)
+    assert len(fits(lines)) >= 3
+    assert logs.like_required_texts("%Comet_Tessaly%") == ["Comet", "Tessaly"]
+    assert logs.like_required_texts("a\\_b") is None
