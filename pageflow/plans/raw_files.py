@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageflow.operators import deliveries as dl
+from pageflow.operators.logs import lines_mentioning
 from pageflow.operators.traffic import topic_traffic
 from pageflow.plans.lines import TOPIC_REGEX
 from pageflow.plans.sql_parts import STAMPED_LINES_CTE, parsed_lines_cte
@@ -56,7 +57,11 @@ def run_raw_topic_report(raw: DataFrame, output: str, regex: str, lang: str | No
 
     Files whose names lack the hourly shape are listed in ``output/rejected_files``.
     """
-    write_report(topic_traffic(dl.stamp_lines(raw), regex, lang), f"{output}/report")
+    # The latest delivery of each file is decided on all lines; only the lines
+    # that can hold a matching page are joined to it and stamped.
+    candidates = lines_mentioning(raw, [regex])
+    stamped = dl.stamp_lines(candidates, counted=dl.counted_deliveries(raw))
+    write_report(topic_traffic(stamped, regex, lang), f"{output}/report")
     dl.rejected_files(raw).coalesce(1).write.mode("overwrite").option("header", "true").csv(f"{output}/rejected_files")
     return read_report(raw.sparkSession, f"{output}/report")
 

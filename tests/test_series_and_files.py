@@ -209,3 +209,18 @@ def test_no_fitting_file_gives_no_lines(spark):
     assert dl.stamp_lines(raw).count() == 0
     assert dl.hourly_contributions(raw).count() == 0
     assert dl.redelivery_corrections(raw).count() == 0
+
+
+def test_raw_topic_report_counts_latest_delivery_without_matches(spark):
+    # Made-up deliveries: the older copy mentions the topic, the latest does not.
+    from pageflow.plans.raw_files import run_raw_topic_report
+
+    t1, t2 = dt.datetime(2015, 3, 1, 2), dt.datetime(2015, 3, 2)
+    a, b = "/x/pagecounts-20150301-010000.gz", "/x/pagecounts-20150301-020000.gz"
+    raw = spark.createDataFrame(
+        [(a, t1, "en Comet_Tessaly 5 1"), (a, t2, "en Other 3 1"), (b, t1, "de Comet_Tessaly 2 1")],
+        "file_path string, landed_at timestamp_ntz, line string",
+    )
+    out = tempfile.mkdtemp(prefix="raw-report-")
+    got = [tuple(r) for r in run_raw_topic_report(raw, out, "Comet_Tessaly").collect()]
+    assert got == [(20150301, 20000, "de", 2)]
