@@ -180,10 +180,10 @@ class HourlyJob:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         counted = self.ledger.record(batch, batch_id)
-        stamped = _stamp_counted(batch, counted)
-        if self.regex is not None:
-            stamped = lines_mentioning(stamped, [self.regex])
-        rows = parse_pageviews(stamped, keep=("file_path", "landed_at"))
+        # Deliveries are recorded from all lines; only lines that can hold a
+        # matching page are stamped and parsed.
+        lines = batch if self.regex is None else lines_mentioning(batch, [self.regex])
+        rows = parse_pageviews(_stamp_counted(lines, counted), keep=("file_path", "landed_at"))
         if self.regex is not None:
             rows = rows.filter(F.col("page").rlike(self.regex))
         contrib = rows.groupBy("file_path", "landed_at", "date", "hour", "lang").agg(
