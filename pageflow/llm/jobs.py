@@ -12,13 +12,32 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pageflow.llm import decontamination, language_mixture, line_dedup, ngram_join, piece_counts, piece_encoding, token_files
+from pageflow.llm import (
+    decontamination,
+    host_trust,
+    language_mixture,
+    licenses,
+    line_dedup,
+    neighbours,
+    ngram_join,
+    piece_counts,
+    piece_encoding,
+    token_files,
+)
+from pageflow.llm.host_trust import ALLOW, BLOCK, Rule
 from pageflow.session import work_dir
 from pageflow.tables import load_table
 
 TOKEN_LIMIT = 4096
 END_ID = 0
 
+URL_RULES = [
+    Rule(BLOCK, "net"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+]
+
 
 def _tokenizer(name: str) -> bytes:
     return Path(os.environ["TOKENIZER_DIR"], name).read_bytes()
@@ -52,6 +71,22 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest vectors of every twentieth vector."""
+    return neighbours.nearest_neighbours(load_table(spark, data_dir, "embeddings"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return licenses.scan_licenses(docs).select("doc_id", "licenses")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by URL rules and the trust of its host."""
+    return host_trust.judge_pages(load_table(spark, data_dir, "pages"), URL_RULES)
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and SentencePiece tokens of each document, and whether it exceeds the context limit."""
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
