@@ -8,9 +8,9 @@ The join never compares all lines. Words are put in one global order, rare words
 first, and two sets that reach the threshold must share a word among the first
 few of each (the prefix). Pairs that meet there are cut by length, by the word's
 position and by a 64-bit parity map, whose differing bits never outnumber the
-differing words; lines with a partner left are verified on their full sets. Both
-joins are semi joins: they stop at a line's first partner, so a group of copies
-yields no pairs. A word is known by a 32-bit hash.
+differing words. That join is a semi join, which stops at a line's first partner;
+only the lines it leaves are paired and verified on their full sets. A word is
+known by a 32-bit hash.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pageflow.llm.tables import stored
+from pageflow.llm.tables import stored, stored_ids
 
 #: Words are counted in this many hash buckets; the counts only decide the order.
 RARITY_BUCKETS = 1 << 18
@@ -47,12 +47,12 @@ def _word_set(line: Column, rarity: Column) -> Column:
     return F.transform(keys, lambda k: F.shiftright(F.shiftleft(k, 32), 32).cast("int"))
 
 
-def _prefixes(lines: DataFrame, threshold: float, *carried: str) -> DataFrame:
+def _prefixes(lines: DataFrame, threshold: float) -> DataFrame:
     """One row per line and prefix word, with the word's position in the set."""
     size = F.size("words")
     length = size - F.ceil(size * threshold - 1e-9).cast("int") + 1
     return lines.select(
-        "doc_id", "line_no", size.alias("size"), *carried, F.posexplode(F.slice("words", F.lit(1), length)).alias("at", "word")
+        "doc_id", "line_no", size.alias("size"), "parity", F.posexplode(F.slice("words", F.lit(1), length)).alias("at", "word")
     )
 
 
@@ -71,62 +71,66 @@ def _needed(threshold: float) -> str:
 EARLIER = "(b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.line_no < a.line_no)"
 
 
-def first_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", threshold: float = 0.8) -> DataFrame:
-    """The lines with words that stay: (doc_id, line_no), numbered from 0.
+def _verified(met: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The lines ``a`` of the joined pairs whose word sets reach the threshold with ``b``'s."""
+    pairs = met.selectExpr("a.doc_id", "a.line_no", "b.doc_id AS other_id", "b.line_no AS other_no").distinct()
+    other = sets.selectExpr("doc_id AS other_id", "line_no AS other_no", "words AS other_words")
+    both = pairs.join(sets, ["doc_id", "line_no"]).join(other, ["other_id", "other_no"])
+    shared = F.size(F.array_intersect("words", "other_words"))
+    near = shared >= threshold * (F.size("words") + F.size("other_words") - shared) - 1e-9
+    return both.where(near).select("doc_id", "line_no").distinct()
 
-    Every other line with words matches an earlier one. Rows with a NULL id or
-    text have no lines here.
+
+def repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", threshold: float = 0.8) -> DataFrame:
+    """The lines that match an earlier one: (doc_id, line_no), numbered from 0.
+
+    Rows with a NULL id or text have no lines here.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where("trim(line) <> ''")
     sets = lines.select("doc_id", "line_no", _word_set(F.col("line"), _rarity(docs, "text")).alias("words"))
     same = Window.partitionBy(F.xxhash64("words"), F.hash("words")).orderBy("doc_id", "line_no")
-    distinct = stored(
-        sets.where(F.size("words") > 0).withColumn("copy", F.row_number().over(same)).where("copy = 1").drop("copy"),
-        "distinct-lines",
-    )
+    first = sets.withColumn("copy", F.row_number().over(same)).where("copy = 1").drop("copy")
+    distinct = stored(first, "distinct-lines")
 
+    # The prefixes are stored so that both sides of a join read, and shuffle, the same rows.
     parity = F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w & 63))")
-    index = _prefixes(distinct.withColumn("parity", parity), threshold, "parity")
     close = f"bit_count(a.parity ^ b.parity) <= a.size + b.size - 2 * {_needed(threshold)}"
     other = "(a.doc_id <> b.doc_id OR a.line_no <> b.line_no)"
-    candidates = (
-        index.alias("a")
-        .join(index.alias("b"), F.expr(f"{_may_match(threshold)} AND {other} AND {close}"), "left_semi")
-        .select("doc_id", "line_no")
-        .distinct()
-    )
-    sets = _prefixes(distinct.join(candidates, ["doc_id", "line_no"], "left_semi"), threshold, "words")
-    shared = f"size(array_intersect(a.words, b.words)) >= {_needed(threshold)}"
-    later = (
-        sets.alias("a")
-        .join(sets.alias("b"), F.expr(f"{_may_match(threshold)} AND {EARLIER} AND {shared}"), "left_semi")
-        .select("doc_id", "line_no")
-        .distinct()
-    )
-    return distinct.select("doc_id", "line_no").join(later, ["doc_id", "line_no"], "left_anti")
+    index = stored(_prefixes(distinct.withColumn("parity", parity), threshold), "line-prefixes")
+    met = index.alias("a").join(index.alias("b"), F.expr(f"{_may_match(threshold)} AND {other} AND {close}"), "left_semi")
+    candidates = stored_ids(met.select("doc_id", "line_no").distinct(), "candidate-lines")
+
+    # Most later matches are found against the earliest line of one of their prefix words, which keeps the
+    # pairs few in a large group of near copies; the rest is compared with every earlier candidate.
+    line = ["doc_id", "line_no"]
+    sets = stored(distinct.join(candidates, line, "left_semi"), "candidate-sets")
+    index = stored(index.join(candidates, line, "left_semi"), "candidate-prefixes")
+    fits = F.expr(f"{_may_match(threshold)} AND {EARLIER} AND {close}")
+    earliest = index.groupBy("word").agg(F.min(F.struct(*line, "size", "parity", "at")).alias("first")).select("word", "first.*")
+    found = stored_ids(_verified(index.alias("a").join(earliest.alias("b"), fits), sets, threshold), "later-lines")
+    open_lines = index.join(found, line, "left_anti")
+    rest = _verified(open_lines.alias("a").join(index.alias("b"), fits), sets, threshold)
+    later = found.unionAll(rest)
+
+    kept = distinct.select("doc_id", "line_no").join(later, ["doc_id", "line_no"], "left_anti")
+    return lines.select("doc_id", "line_no").join(kept, ["doc_id", "line_no"], "left_anti")
 
 
 def dedup_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", threshold: float = 0.8) -> DataFrame:
-    """``docs`` with later matches cut from the text, and their number in ``lines_removed``.
+    """``docs`` with repeated lines cut from the text, and their number in ``lines_removed``.
 
     Lines without words stay, and so do all lines of rows with a NULL id. A NULL
     text stays NULL. Rows that share an id share its decisions.
     """
-    kept = (
-        first_lines(docs, text_col, id_col, threshold)
-        .groupBy(F.col("doc_id").alias("kept_id"))
-        .agg(F.collect_set("line_no").alias("kept_lines"))
-    )
+    repeated = repeated_lines(docs, text_col, id_col, threshold).groupBy(F.col("doc_id").alias("cut_id"))
+    repeated = stored_ids(repeated.agg(F.collect_set("line_no").alias("cut_lines")), "repeated-lines")
     lines = F.split(F.col(text_col), "\n")
-    stays = F.filter(
-        lines,
-        lambda line, n: F.col(id_col).isNull() | (F.trim(line) == "") | F.coalesce(F.array_contains("kept_lines", n), F.lit(False)),
-    )
-    joined = docs.drop("lines_removed").join(kept, F.col(id_col) == F.col("kept_id"), "left")
+    stays = F.filter(lines, lambda line, n: (F.trim(line) == "") | ~F.array_contains("cut_lines", n))
+    joined = docs.drop("lines_removed").join(repeated, F.col(id_col) == F.col("cut_id"), "left")
+    cut = F.col("cut_lines").isNotNull()
     return (
-        joined.withColumn("kept_text", stays)
-        .withColumn("lines_removed", F.coalesce(F.size(lines) - F.size("kept_text"), F.lit(0)))
-        .withColumn(text_col, F.array_join("kept_text", "\n"))
-        .drop("kept_id", "kept_lines", "kept_text")
+        joined.withColumn("lines_removed", F.when(cut, F.size("cut_lines")).otherwise(0))
+        .withColumn(text_col, F.when(cut, F.array_join(stays, "\n")).otherwise(F.col(text_col)))
+        .drop("cut_id", "cut_lines")
     )
