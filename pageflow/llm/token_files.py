@@ -13,8 +13,10 @@ lists those that count, so a repeated task leaves no half-written file in use.
 from __future__ import annotations
 
 import functools
+import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from itertools import chain
 
@@ -50,8 +52,8 @@ class ByteEncoder:
         self.words = WordCache(lambda words: self._encode([f" {w}" for w in words]))
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        encoded = self.library.encode_batch_fast(texts, add_special_tokens=False)
-        return (np.array(e.ids, self.type).tobytes() for e in encoded)
+        code = "H" if self.type is np.uint16 else "I"
+        return (array(code, e.ids).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False))
 
     def encode(self, text: str) -> bytes:
         """The ids as little-endian integers of ``type``."""
@@ -61,6 +63,7 @@ class ByteEncoder:
 
 @functools.lru_cache(maxsize=2)
 def _encoder(tokenizer_json: str) -> ByteEncoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
     return ByteEncoder(tokenizer_json)
 
 
