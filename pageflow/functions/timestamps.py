@@ -19,15 +19,16 @@ def time_text(hour: Column | str) -> Column:
 
     Reports keep times as six digits, but a plotting front end that reads them
     as numbers loses the leading zeros; 1 second past midnight is treated as
-    midnight, while other seconds are kept.
+    midnight, while other seconds are kept. Numbers that no six digits hold stay as
+    they are and so form no valid time.
     """
-    h = _c(hour)
-    return F.when(h.isin(0, 1), F.lit("000000")).otherwise(F.lpad(h.cast("string"), 6, "0"))
+    return F.when(_c(hour).isin(0, 1), F.lit("000000")).otherwise(six_digit_time(hour))
 
 
 def six_digit_time(hour: Column | str) -> Column:
-    """``HHmmss`` text of an hour number, padded with leading zeros."""
-    return F.lpad(_c(hour).cast("string"), 6, "0")
+    """``HHmmss`` text of an hour number, padded with leading zeros; a negative or longer number is written plainly."""
+    text = _c(hour).cast("string")
+    return F.when(_c(hour).between(0, 999_999), F.lpad(text, 6, "0")).otherwise(text)
 
 
 def stamp_timestamp(date: Column | str, time: Column | str) -> Column:

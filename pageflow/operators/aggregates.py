@@ -69,19 +69,19 @@ def hour_of_day_traffic(df: DataFrame) -> DataFrame:
     """Per (lang, GMT hour of day): rows, hits and the hour's share of the language's hits.
 
     The hour of day is the ``HHmmss`` number divided by 10,000; rows whose
-    number is outside 0-235959 are left out. ``share`` is NULL when the
-    language's hits sum to zero. The share's window runs over the aggregated
-    table, at most 24 rows per language.
+    number is outside 0-235959 are left out, but their hits count in the language's
+    total. ``share`` is NULL when that total is zero. The share's window runs over the aggregated
+    table, at most 25 rows per language.
     """
     hour = F.col("hour")
-    valid = df.filter((hour >= 0) & (hour < 240000))
-    per_hour = valid.groupBy("lang", (hour / 10000).cast("int").alias("hour_of_day")).agg(
+    hour_of_day = F.when((hour >= 0) & (hour < 240000), (hour / 10000).cast("int"))
+    per_hour = df.groupBy("lang", hour_of_day.alias("hour_of_day")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum("hits").alias("hits")
     )
     total = F.sum("hits").over(Window.partitionBy("lang"))
     return per_hour.withColumn(
         "share", F.when(total != 0, F.col("hits").cast("double") / total.cast("double"))
-    )
+    ).filter(F.col("hour_of_day").isNotNull())
 
 
 def project_totals(df: DataFrame) -> DataFrame:

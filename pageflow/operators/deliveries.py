@@ -72,7 +72,8 @@ def file_inventory(raw: DataFrame) -> DataFrame:
 
 def rejected_files(raw: DataFrame) -> DataFrame:
     """Deliveries whose base name lacks the hourly shape; their lines are not ingested."""
-    return file_inventory(raw).filter(~F.col("name_ok")).select("file_path", "landed_at", "lines")
+    per = filter_barrier(raw.groupBy("file_path", "landed_at").agg(F.count(F.lit(1)).alias("lines")))
+    return per.filter(~name_fits("file_path"))
 
 
 def _stamp() -> Column:

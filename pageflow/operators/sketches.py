@@ -62,12 +62,11 @@ def _misra_gries(keys: list[str], weight: str, capacity: int):
                 cut = np.partition(summary.to_numpy(), len(summary) - capacity - 1)[len(summary) - capacity - 1]
                 summary = summary - cut
                 summary = summary[summary > 0]
-        out = summary.reset_index()
-        out.columns = [*keys, "weight"]
-        out["is_total"] = False
-        total_row = {k: None for k in keys}
-        total_row.update(weight=total, is_total=True)
-        yield pd.concat([out, pd.DataFrame([total_row])], ignore_index=True)
+        if len(summary):
+            out = summary.reset_index()
+            out.columns = [*keys, "weight"]
+            yield out.assign(is_total=False)
+        yield pd.DataFrame([{**dict.fromkeys(keys), "weight": total, "is_total": True}])
 
     return run
 
@@ -162,7 +161,6 @@ def _poisson_sums(keys: list[str], value: str, replicates: int, seed: int):
                 else:
                     sums[key] = [sw[g].copy(), swx[g].copy()]
         if not sums:
-            yield pd.DataFrame({**{k: [] for k in keys}, "replicate": [], "sw": [], "swx": []})
             return
         groups = list(sums)
         reps = np.arange(replicates, dtype="int32")

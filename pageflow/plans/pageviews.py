@@ -145,14 +145,15 @@ def language_hour_of_day_traffic(spark: SparkSession, data_dir: str) -> DataFram
 
 LANGUAGE_HOUR_OF_DAY_TRAFFIC_SQL = """
 WITH per_hour AS (
-  SELECT lang, CAST(hour // 10000 AS INTEGER) AS hour_of_day, CAST(count(*) AS BIGINT) AS rows,
-         CAST(sum(hits) AS BIGINT) AS hits
-  FROM pageviews WHERE hour >= 0 AND hour < 240000 GROUP BY lang, hour // 10000
-)
+  SELECT lang, CASE WHEN hour >= 0 AND hour < 240000 THEN CAST(hour // 10000 AS INTEGER) END AS hour_of_day,
+         CAST(count(*) AS BIGINT) AS rows, CAST(sum(hits) AS BIGINT) AS hits
+  FROM pageviews GROUP BY lang, CASE WHEN hour >= 0 AND hour < 240000 THEN CAST(hour // 10000 AS INTEGER) END
+), shares AS (
 SELECT lang, hour_of_day, rows, hits,
        CASE WHEN sum(hits) OVER (PARTITION BY lang) <> 0
             THEN CAST(hits AS DOUBLE) / CAST(sum(hits) OVER (PARTITION BY lang) AS DOUBLE) END AS share
-FROM per_hour"""
+FROM per_hour)
+SELECT * FROM shares WHERE hour_of_day IS NOT NULL"""
 
 
 def language_project_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def run_ingest(raw: DataFrame, output: str, text_files: int | None = None) -> Da
     dl.stamp_lines(raw).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     write_lines(staged, f"{output}/lines", files=text_files)
-    dl.rejected_files(raw).coalesce(1).write.mode("overwrite").option("header", "true").csv(f"{output}/rejected_files")
+    dl.rejected_files(raw).repartition(1).write.mode("overwrite").option("header", "true").csv(f"{output}/rejected_files")
     return staged
 
 
@@ -62,7 +62,7 @@ def run_raw_topic_report(raw: DataFrame, output: str, regex: str, lang: str | No
     candidates = lines_mentioning(raw, [regex])
     stamped = dl.stamp_lines(candidates, counted=dl.counted_deliveries(raw))
     write_report(topic_traffic(stamped, regex, lang), f"{output}/report")
-    dl.rejected_files(raw).coalesce(1).write.mode("overwrite").option("header", "true").csv(f"{output}/rejected_files")
+    dl.rejected_files(raw).repartition(1).write.mode("overwrite").option("header", "true").csv(f"{output}/rejected_files")
     return read_report(raw.sparkSession, f"{output}/report")
 
 

@@ -142,7 +142,8 @@ TOPIC_BURST_HOURS_SQL = (
     + """,
 timed AS (
   SELECT lang, hits, date,
-         CASE WHEN hour IN (0, 1) THEN '000000' ELSE lpad(CAST(hour AS VARCHAR), 6, '0') END AS t
+         CASE WHEN hour IN (0, 1) THEN '000000' WHEN hour BETWEEN 0 AND 999999 THEN lpad(CAST(hour AS VARCHAR), 6, '0')
+              ELSE CAST(hour AS VARCHAR) END AS t
   FROM topic_hourly
 ),
 stamped AS (

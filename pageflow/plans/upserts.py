@@ -70,7 +70,8 @@ def run_upsert(raw: DataFrame, output: str) -> DataFrame:
     )
     totals_path = f"{output}/totals"
     write_hourly_totals(first, totals_path)
-    changed = contributions.filter(F.col("delivery_no") > 1).select("file_path")
+    # A re-delivery without any parseable line contributes nothing, yet replaces what its file had.
+    changed = dl.deliveries(raw).filter(F.col("delivery_no") > 1).select("file_path")
     merge_redeliveries(contributions, totals_path, changed)
     return read_hourly_totals(spark, totals_path)
 

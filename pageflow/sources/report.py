@@ -17,9 +17,8 @@ _CSV_WRITE_OPTIONS = {"header": "false", "lineSep": "\n", "emptyValue": '""'}
 def write_report(hourly: DataFrame, path: str) -> None:
     """Write (date, hour, lang, hits) rows as one sorted headerless CSV file.
 
-    The time is written as six digits with leading zeros. The sort runs in
-    parallel as a range-partitioned shuffle; only the final, already-aggregated
-    rows are merged into one file.
+    The time is written as six digits with leading zeros. One task sorts and writes
+    the rows, which are already aggregated to one per hour and language.
     """
     out = hourly.select(
         F.col("date").cast("string").alias("date"),

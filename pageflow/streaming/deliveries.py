@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +37,10 @@ def landing_stream(spark: SparkSession, landing: str, fmt: str = "parquet", file
 
     ``fmt='parquet'`` reads landed tables of those columns; ``fmt='text'``
     reads raw log files, taking the path and modification time of each file.
+    A file counts however old its modification time is. Each landed file needs
+    a path of its own: one that is overwritten in place isn't read again.
     """
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if fmt == "parquet":
@@ -56,6 +59,7 @@ class DeliveryLedger:
     """The durable state folder of one streaming job."""
 
     root: str
+    contribution: str  # DDL of what a delivery contributes, without its date
     max_delay_hours: float | None = None
 
     def path(self, part: str) -> str:
@@ -77,7 +81,7 @@ class DeliveryLedger:
         counted = counted.select("file_path", "landed_at")
         self._write(counted, "deliveries", batch_id)
         d.unpersist()
-        return batch.sparkSession.read.parquet(self._batch_path("deliveries", batch_id))
+        return batch.sparkSession.read.schema(counted.schema).parquet(self._batch_path("deliveries", batch_id))
 
     def _batch_path(self, part: str, batch_id: int) -> str:
         return f"{self.path(part)}/batch={batch_id}"
@@ -92,39 +96,39 @@ class DeliveryLedger:
         self._write(contrib, "contrib", batch_id, partition_by=["date"])
 
     # -- current state ---------------------------------------------------
-    def _read(self, spark: SparkSession, part: str) -> DataFrame | None:
+    def _read(self, spark: SparkSession, part: str, columns: str) -> DataFrame:
+        """All batches of ``part``; empty if none has written a row yet."""
+        schema = f"{columns}, batch int"
         try:
-            return spark.read.parquet(self.path(part))
-        except Exception as err:  # no batch has written this part yet
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
+            return spark.read.schema(schema).parquet(self.path(part))
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], schema)
+
+    def deliveries(self, spark: SparkSession) -> DataFrame:
+        return self._read(spark, "deliveries", "file_path string, landed_at timestamp_ntz")
 
-    def latest(self, spark: SparkSession) -> DataFrame | None:
-        """The current delivery of every file path: the greatest counted landing time."""
-        d = self._read(spark, "deliveries")
-        if d is None:
-            return None
-        return d.groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
+    def contributions(self, spark: SparkSession) -> DataFrame:
+        return self._read(spark, "contrib", f"file_path string, landed_at timestamp_ntz, {self.contribution}, date int")
 
-    def current_contributions(self, spark: SparkSession, dates: list[int] | None = None) -> DataFrame | None:
+    def current_contributions(self, spark: SparkSession, dates: list[int] | None = None) -> DataFrame:
         """Contributions of current deliveries only, optionally of some dates.
 
+        A file path's current delivery has its greatest counted landing time.
         ``dates`` prunes the date folders that are read, so a batch touching a
         few hours does not read the whole history.
         """
-        c = self._read(spark, "contrib")
-        latest = self.latest(spark)
-        if c is None or latest is None:
-            return None
+        latest = self.deliveries(spark).groupBy("file_path").agg(F.max("landed_at").alias("landed_at"))
+        found = self.contributions(spark)
         if dates is not None:
-            c = c.filter(F.col("date").isin(dates))
-        return c.join(latest, ["file_path", "landed_at"], "left_semi").drop("batch")
+            found = found.filter(F.col("date").isin(dates))
+        return found.join(latest, ["file_path", "landed_at"], "left_semi").drop("batch")
 
-    def listing(self, spark: SparkSession, part: str) -> DataFrame | None:
+    def listing(self, spark: SparkSession, part: str) -> DataFrame:
         """Recorded rows of ``part``: 'rejected' or 'late' deliveries."""
-        df = self._read(spark, part)
-        return None if df is None else df.drop("batch").distinct()
+        columns = {"rejected": "lines bigint", "late": "file_time timestamp_ntz, delay_hours double"}[part]
+        return self._read(spark, part, f"file_path string, landed_at timestamp_ntz, {columns}").drop("batch").distinct()
 
 
 def _stamp_counted(batch: DataFrame, counted: DataFrame) -> DataFrame:
@@ -146,7 +150,7 @@ class IngestJob:
     """Dated lines of each file path's latest delivery, kept as files land."""
 
     def __init__(self, state: str):
-        self.ledger = DeliveryLedger(state)
+        self.ledger = DeliveryLedger(state, "line string")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         counted = self.ledger.record(batch, batch_id)
@@ -156,10 +160,7 @@ class IngestJob:
         )
 
     def result(self, spark: SparkSession) -> DataFrame:
-        c = self.ledger.current_contributions(spark)
-        if c is None:
-            return spark.createDataFrame([], "file_path string, line string")
-        return c.select("file_path", "line")
+        return self.ledger.current_contributions(spark).select("file_path", "line")
 
 
 class HourlyJob:
@@ -170,7 +171,7 @@ class HourlyJob:
     """
 
     def __init__(self, state: str, regex: str | None = None, max_delay_hours: float | None = None):
-        self.ledger = DeliveryLedger(state, max_delay_hours)
+        self.ledger = DeliveryLedger(state, "hour int, lang string, hits bigint, rows bigint", max_delay_hours)
         self.regex = regex
 
     @property
@@ -232,7 +233,7 @@ class LanguageCountJob:
     """
 
     def __init__(self, state: str):
-        self.ledger = DeliveryLedger(state)
+        self.ledger = DeliveryLedger(state, "lang string, n bigint, hits bigint")
 
     @property
     def counts_path(self) -> str:
@@ -247,7 +248,7 @@ class LanguageCountJob:
         )
         self.ledger.write_contributions(contrib, batch_id)
 
-        log = spark.read.parquet(self.ledger.path("deliveries"))
+        log = self.ledger.deliveries(spark)
         paths = counted.select("file_path").distinct()
         mine = log.join(paths, "file_path", "left_semi")
         before = mine.filter(F.col("batch") < batch_id).groupBy("file_path").agg(F.max("landed_at").alias("old_at"))
@@ -265,7 +266,7 @@ class LanguageCountJob:
         )
         batches = sorted({batch_id} | {r["batch"] for r in replaced.select("batch").distinct().collect()})
         contributions = (
-            spark.read.parquet(self.ledger.path("contrib"))
+            self.ledger.contributions(spark)
             .filter(F.col("batch").isin(batches))
             .select("file_path", "landed_at", "lang", "n", "hits")
         )

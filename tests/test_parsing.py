@@ -15,23 +15,23 @@ from pageflow.schemas import PAGEVIEW_SCHEMA
 
 # Made-up log lines for the tests, including broken ones.
 LINES = [
-    "20081022 230000 en Media:En-Barack_Obama-article1.ogg 17 145491",
-    "20081026 220000 en Public_image_of_Barack_Obama 41 1256906",
-    "20081112 030000 en Electoral_history_of_Barack_Obama 8 141176",
-    "20081104 110000 en Barack_Obama 13890 2291741206",
-    "20081104 110000 en Barack_Obama%2C_Sr. 6 181699",
-    "20081104 110000 roa-rup.s Barack_Obama 2 900",
-    "20081104 110000 en.d Barack_Obama 3 900",
-    "20081104 110000 en Barack-Obama 5 900",
-    "20081104 110000 en barack_obama 7 900",
-    "20081101 230000 en Barack_Obama 10 900",
-    "20081102 000001 en Barack_Obama 20 900",
-    "20081110 000000 en Barack_Obama 30 900",
+    "20081022 230000 en Media:En-Harbor_Lantern-tune.ogg 17 52004",
+    "20081026 220000 en Drawings_of_Harbor_Lantern 41 88123",
+    "20081112 030000 en Early_days_of_Harbor_Lantern 8 30771",
+    "20081104 110000 en Harbor_Lantern 5200 3000000007",
+    "20081104 110000 en Harbor_Lantern%2C_tower 6 41210",
+    "20081104 110000 roa-rup.s Harbor_Lantern 2 900",
+    "20081104 110000 en.d Harbor_Lantern 3 900",
+    "20081104 110000 en Harbor-Lantern 5 900",
+    "20081104 110000 en harbor_lantern 7 900",
+    "20081101 230000 en Harbor_Lantern 10 900",
+    "20081102 000001 en Harbor_Lantern 20 900",
+    "20081110 000000 en Harbor_Lantern 30 900",
     '20081104 110000 de "Zitat 4 900',
-    "20081104 110000 de Barack_Obama 9 900 extra",
-    "20081104 110000 en Barack_Obama 11",
-    "20081104 110000 en Barack_Obama x 900",
-    "20081104 110000 fr Barack_Obama 1 x",
+    "20081104 110000 de Harbor_Lantern 9 900 extra",
+    "20081104 110000 en Harbor_Lantern 11",
+    "20081104 110000 en Harbor_Lantern x 900",
+    "20081104 110000 fr Harbor_Lantern 1 x",
 ]
 
 ODD = [
@@ -64,14 +64,14 @@ def test_counts_of_each_stage(dated):
     rows = parsed.collect()
     assert len(rows) == 15
     assert [r.size for r in rows if r.lang == "fr"] == [None]
-    assert [r.size for r in rows if r.hits == 13890] == [2291741206]
+    assert [r.size for r in rows if r.hits == 5200] == [3000000007]
 
 
 def test_regex_and_like_searches(dated):
     parsed = logs.parse_pageviews(dated)
-    assert logs.find_pages(parsed, "Barack_Obama").count() == 12
-    assert logs.find_pages(parsed, "Barack_Obama", "en").count() == 8
-    assert logs.like_pages(parsed, "%Barack_Obama%", "en").count() == 9
+    assert logs.find_pages(parsed, "Harbor_Lantern").count() == 12
+    assert logs.find_pages(parsed, "Harbor_Lantern", "en").count() == 8
+    assert logs.like_pages(parsed, "%Harbor_Lantern%", "en").count() == 9
 
 
 def test_language_ranking(dated):
@@ -82,12 +82,12 @@ def test_language_ranking(dated):
 
 
 def test_topic_traffic_keeps_full_language_codes(dated):
-    rows = {(r.date, r.hour, r.lang): r.hits for r in traffic.topic_traffic(dated, "Barack_Obama").collect()}
-    assert rows[(20081104, 110000, "en")] == 13896
+    rows = {(r.date, r.hour, r.lang): r.hits for r in traffic.topic_traffic(dated, "Harbor_Lantern").collect()}
+    assert rows[(20081104, 110000, "en")] == 5206
     assert rows[(20081104, 110000, "roa-rup.s")] == 2
     assert rows[(20081102, 1, "en")] == 20
     assert len(rows) == 11
-    assert sum(rows.values()) == 13896 + 17 + 41 + 10 + 20 + 9 + 3 + 1 + 2 + 30 + 8
+    assert sum(rows.values()) == 5206 + 17 + 41 + 10 + 20 + 9 + 3 + 1 + 2 + 30 + 8
 
 
 def test_odd_lines(odd):
@@ -124,13 +124,13 @@ def test_delimited_reading_keeps_short_lines(dated):
 
 
 def test_stage_counts_obey_order(dated, odd):
-    r = traffic.stage_counts(dated.unionByName(odd), "Barack_Obama").first()
+    r = traffic.stage_counts(dated.unionByName(odd), "Harbor_Lantern").first()
     assert r.lines >= r.full_lines >= r.parsed >= r.topic_rows >= r.topic_en_rows
     assert (r.lines, r.parsed) == (25, 18)
 
 
 def test_flag_keeps_every_row(dated):
-    flagged = logs.flag_pages(logs.parse_pageviews(dated), "Barack_Obama")
+    flagged = logs.flag_pages(logs.parse_pageviews(dated), "Harbor_Lantern")
     assert flagged.count() == 15
     assert flagged.filter(F.col("topic").isNull()).count() == 0
 
@@ -140,13 +140,13 @@ def test_small_operators(spark, dated):
 
     parsed = logs.parse_pageviews(dated)
     assert count_rows(parsed).first().rows == 15
-    assert reduce_column(parsed, "hits", "max").first()[0] == 13890
+    assert reduce_column(parsed, "hits", "max").first()[0] == 5200
     assert reduce_column(parsed, "hits", "min").first()[0] == 1
     with pytest.raises(ValueError):
         reduce_column(parsed, "hits", "median")
     assert logs.select_columns(parsed, "page").count() == 15
     head = logs.head_rows(parsed, 2, [F.desc("hits"), "lang"]).collect()
-    assert [r.hits for r in head] == [13890, 41]
+    assert [r.hits for r in head] == [5200, 41]
     assert logs.filter_dates(parsed, 20081101, 20081110).count() == 10
     sql = logs.run_sql(parsed, "SELECT count(*) AS n FROM v WHERE lang = 'de'", view="v")
     assert sql.first().n == 2
@@ -211,7 +211,7 @@ def test_line_prefilter_keeps_every_match(spark, regexes):
 
 def test_topic_traffic_equals_unfiltered_parse(spark, dated, odd):
     lines = dated.unionByName(odd)
-    for regex in ["Barack_Obama", "^Barack_Obama$", "Barack.Obama"]:
+    for regex in ["Harbor_Lantern", "^Harbor_Lantern$", "Harbor.Lantern"]:
         direct = traffic.hourly_hits(logs.find_pages(logs.parse_pageviews(lines), regex, "en"))
         assert sorted(map(tuple, traffic.topic_traffic(lines, regex, "en").collect())) == sorted(
             map(tuple, direct.collect())
