@@ -136,6 +136,7 @@ def detect_languages(docs: DataFrame, model: LanguageModel, text_col: str = "tex
         return pd.DataFrame({"lang_pred": [m[0] for m in main], "score": [min(1.0, m[1]) for m in main], "mixture": found})
 
     columns = ["lang_pred", "score", "mixture"]
-    return docs.drop(*columns).withColumn("found_languages", detect(text_col)).select(
+    once = detect.asNondeterministic()  # else a filter on the result would run it a second time
+    return docs.drop(*columns).withColumn("found_languages", once(text_col)).select(
         *[F.col(f"`{c}`") for c in docs.columns if c not in columns], "found_languages.*"
     )
