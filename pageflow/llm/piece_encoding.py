@@ -139,7 +139,8 @@ def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text", out_col
             starts = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.ListArray.from_arrays(starts, np.concatenate([*ids, np.zeros(0, np.int32)]))
 
-    return docs.withColumn(out_col, encode(text_col))
+    once = encode.asNondeterministic()  # else every later use of the ids would encode again
+    return docs.withColumn(out_col, once(text_col))
 
 
 def decode_pieces(docs: DataFrame, model: bytes, ids_col: str = "piece_ids", out_col: str = "decoded") -> DataFrame:
