@@ -5,17 +5,18 @@ threshold with an earlier line (by document id, then line number) is a later
 match and is removed; lines without words always stay.
 
 The join never compares all lines. Words are put in one global order, rare words
-first, and two sets that reach the threshold must share a word among the first
-few of each (the prefix). Pairs that meet there are cut by length, by the word's
-position and by a 64-bit parity map, whose differing bits never outnumber the
-differing words. That join is a semi join, which stops at a line's first partner;
-only the lines it leaves are paired and verified on their full sets. A word is
-known by a 32-bit hash.
+first, and each word of a set is paired with the next. Every word that only one of
+two sets has breaks up to two such pairs, so sets that reach the threshold must share
+a pair among the first few of each (the prefix). Two words together are far rarer
+than one, so unrelated lines seldom meet, however large the corpus. Lines that meet
+are cut by length and by the pair's position, and then verified on their full sets.
+The first join is a semi join, which stops at a line's first partner; only the lines
+it leaves are paired. A word is known by a 32-bit hash.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageflow.llm.tables import stored, stored_ids
@@ -48,24 +49,25 @@ def _word_set(line: Column, rarity: Column) -> Column:
 
 
 def _prefixes(lines: DataFrame, threshold: float) -> DataFrame:
-    """One row per line and prefix word, with the word's position in the set."""
+    """One row per line and prefix pair, with the pair's position in the set.
+
+    Of a set's pairs, a match may lack two for each word that it lacks itself and one for
+    each word it has more. That is most for the smallest set that can match: twice the
+    words it lacks, and one for rounding; the next pair must then be shared.
+    """
     size = F.size("words")
-    length = size - F.ceil(size * threshold - 1e-9).cast("int") + 1
-    return lines.select(
-        "doc_id", "line_no", size.alias("size"), "parity", F.posexplode(F.slice("words", F.lit(1), length)).alias("at", "word")
-    )
+    length = 2 * (size - F.ceil(size * threshold - 1e-9).cast("int")) + 2
+    pairs = F.expr("transform(slice(words, 1, prefix), (w, i) -> xxhash64(w, get(words, i + 1)))")
+    long_enough = lines.withColumn("prefix", F.least(length, size - 1)).where("prefix > 0")
+    return long_enough.select("doc_id", "line_no", F.size("words").alias("size"), F.posexplode(pairs).alias("at", "pair"))
 
 
 def _may_match(threshold: float) -> str:
-    """Join condition on ``a`` and ``b``: same prefix word, and sizes and position allow enough shared words."""
-    return f"""a.word = b.word
+    """Join condition on ``a`` and ``b``: same prefix pair, and sizes and positions that allow enough shared words."""
+    return f"""a.pair = b.pair
         AND a.size >= b.size * {threshold} - 1e-9 AND b.size >= a.size * {threshold} - 1e-9
-        AND least(a.size - a.at, b.size - b.at) >= {_needed(threshold)}"""
-
-
-def _needed(threshold: float) -> str:
-    """Shared words that sets of these sizes need to reach the threshold."""
-    return f"ceil((a.size + b.size) * {threshold / (1 + threshold)!r} - 1e-9)"
+        AND least(a.at, b.at) + least(a.size - a.at, b.size - b.at)
+            >= ceil((a.size + b.size) * {threshold / (1 + threshold)!r} - 1e-9)"""
 
 
 EARLIER = "(b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.line_no < a.line_no)"
@@ -84,37 +86,39 @@ def _verified(met: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 def repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", threshold: float = 0.8) -> DataFrame:
     """The lines that match an earlier one: (doc_id, line_no), numbered from 0.
 
-    Rows with a NULL id or text have no lines here.
+    Rows with a NULL id or text have no lines here. The threshold must exceed 2/3:
+    below, short lines could match without sharing a pair.
     """
+    if threshold <= 2 / 3:
+        raise ValueError(f"threshold must exceed 2/3, not {threshold}")
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where("trim(line) <> ''")
     sets = lines.select("doc_id", "line_no", _word_set(F.col("line"), _rarity(docs, "text")).alias("words"))
-    same = Window.partitionBy(F.xxhash64("words"), F.hash("words")).orderBy("doc_id", "line_no")
-    first = sets.withColumn("copy", F.row_number().over(same)).where("copy = 1").drop("copy")
-    distinct = stored(first, "distinct-lines")
-
-    # The prefixes are stored so that both sides of a join read, and shuffle, the same rows.
-    parity = F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w & 63))")
-    close = f"bit_count(a.parity ^ b.parity) <= a.size + b.size - 2 * {_needed(threshold)}"
+    line, copy = ["doc_id", "line_no"], ["copy_a", "copy_b"]
+    sets = stored(sets.withColumn("copy_a", F.xxhash64("words")).withColumn("copy_b", F.hash("words")), "line-sets")
+
+    # Of equal sets only the first goes on.
+    copies = sets.groupBy(*copy).agg(F.min(F.struct(*line)).alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = stored_ids(copies.select(*copy, "first"), "copied-lines")
+    placed = sets.join(copies, copy, "left")
+    is_later = F.coalesce(F.struct(*line) != F.col("first"), F.lit(False))
+    distinct = placed.where(~is_later).select(*line, "words")
+
+    # Both sides have the same columns, so that Spark shuffles them once. Pairs without a partner end here.
+    index = _prefixes(distinct, threshold)
     other = "(a.doc_id <> b.doc_id OR a.line_no <> b.line_no)"
-    index = stored(_prefixes(distinct.withColumn("parity", parity), threshold), "line-prefixes")
-    met = index.alias("a").join(index.alias("b"), F.expr(f"{_may_match(threshold)} AND {other} AND {close}"), "left_semi")
-    candidates = stored_ids(met.select("doc_id", "line_no").distinct(), "candidate-lines")
-
-    # Most later matches are found against the earliest line of one of their prefix words, which keeps the
-    # pairs few in a large group of near copies; the rest is compared with every earlier candidate.
-    line = ["doc_id", "line_no"]
-    sets = stored(distinct.join(candidates, line, "left_semi"), "candidate-sets")
-    index = stored(index.join(candidates, line, "left_semi"), "candidate-prefixes")
-    fits = F.expr(f"{_may_match(threshold)} AND {EARLIER} AND {close}")
-    earliest = index.groupBy("word").agg(F.min(F.struct(*line, "size", "parity", "at")).alias("first")).select("word", "first.*")
-    found = stored_ids(_verified(index.alias("a").join(earliest.alias("b"), fits), sets, threshold), "later-lines")
+    met = index.alias("a").join(index.alias("b"), F.expr(f"{_may_match(threshold)} AND {other}"), "left_semi")
+    index = stored(met, "shared-pairs")
+    near_sets = distinct.join(stored_ids(index.select(*line).distinct(), "candidate-lines"), line, "left_semi")
+
+    # Most later matches are found against the earliest line of one of their prefix pairs, which keeps the
+    # comparisons few in a large group of near copies; the rest is compared with every earlier candidate.
+    fits = F.expr(f"{_may_match(threshold)} AND {EARLIER}")
+    earliest = index.groupBy("pair").agg(F.min(F.struct(*line, "size", "at")).alias("first")).select("pair", "first.*")
+    found = stored_ids(_verified(index.alias("a").join(earliest.alias("b"), fits), near_sets, threshold), "later-lines")
     open_lines = index.join(found, line, "left_anti")
-    rest = _verified(open_lines.alias("a").join(index.alias("b"), fits), sets, threshold)
-    later = found.unionAll(rest)
-
-    kept = distinct.select("doc_id", "line_no").join(later, ["doc_id", "line_no"], "left_anti")
-    return lines.select("doc_id", "line_no").join(kept, ["doc_id", "line_no"], "left_anti")
+    rest = _verified(open_lines.alias("a").join(index.alias("b"), fits), near_sets, threshold)
+    return placed.where(is_later).select(*line).unionAll(found).unionAll(rest)
 
 
 def dedup_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", threshold: float = 0.8) -> DataFrame:
