@@ -11,6 +11,7 @@ Characters outside the vocabulary become byte pieces.
 from __future__ import annotations
 
 import functools
+from array import array
 from collections.abc import Iterator
 from itertools import chain, pairwise
 
@@ -94,27 +95,32 @@ class PieceCodec:
         self.pieces = [self.library.id_to_piece(i) for i in range(size)]
         special = [i for i in range(size) if self.library.is_control(i) or self.library.is_unknown(i)]
         as_bytes = {i: int(self.pieces[i][3:5], 16) for i in range(size) if self.library.is_byte(i)}
-        plain = {p: i for i, p in enumerate(self.pieces) if i not in as_bytes and i not in special}
-        self.ids = {p: (i,) for p, i in plain.items()}
+        self.plain = plain = {p: i for i, p in enumerate(self.pieces) if i not in as_bytes and i not in special}
         self.byte_ids = {b: i for i, b in as_bytes.items()}
-        self.table = PieceModel({p: self.library.get_score(i) for p, i in plain.items()}, merges=True)
         self.words = WordCache(lambda words: map(self._encode_word, words))
         self.bytes = {i: bytes([b]) for i, b in as_bytes.items()}
         self.bytes |= {i: b"" for i in special}
         self.bytes |= {i: p.replace(SPACE, " ").encode() for p, i in plain.items()}
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
-        return tuple(chain.from_iterable(self.ids.get(p) or self._as_bytes(p) for p in self.table.segment(SPACE + word)))
-
-    def _as_bytes(self, char: str) -> tuple[int, ...]:
-        return tuple(self.byte_ids[b] for b in char.encode())
-
-    def encode(self, text: str) -> list[int]:
+    @functools.cached_property
+    def table(self) -> PieceModel:
+        """Built when a text is first encoded; a worker that only decodes does without."""
+        return PieceModel({p: self.library.get_score(i) for p, i in self.plain.items()}, merges=True)
+
+    def _encode_word(self, word: str) -> bytes:
+        """The word's ids as 32-bit integers, which take a fraction of the memory of a tuple."""
+        ids = array("i")
+        for piece in self.table.segment(SPACE + word):
+            if (known := self.plain.get(piece)) is not None:
+                ids.append(known)
+            else:
+                ids.extend(self.byte_ids[b] for b in piece.encode())
+        return ids.tobytes()
+
+    def encode(self, text: str) -> np.ndarray:
         """The ids the library gives, without begin and end marks."""
-        if not text:
-            return []
-        words = split_at_spaces(self.library.normalize(text)[1:], SPACE, SPACE)
-        return list(chain.from_iterable(self.words.of(words)))
+        words = split_at_spaces(self.library.normalize(text)[1:], SPACE, SPACE) if text else []
+        return np.frombuffer(b"".join(self.words.of(words)), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the space that encoding puts in front."""
@@ -135,7 +141,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text_col: str = "text", out_col
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(shared.value)
         for texts in batches:
-            ids = [np.array(own.encode(t or ""), np.int32) for t in texts.to_pylist()]
+            ids = [own.encode(t.as_py() or "") for t in texts]
             starts = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             yield pa.ListArray.from_arrays(starts, np.concatenate([*ids, np.zeros(0, np.int32)]))
 
@@ -151,6 +157,6 @@ def decode_pieces(docs: DataFrame, model: bytes, ids_col: str = "piece_ids", out
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(shared.value)
         for ids in batches:
-            yield pa.array([own.decode(i or []) for i in ids.to_pylist()], pa.string())
+            yield pa.array([own.decode(i.as_py() or []) for i in ids], pa.string())
 
     return docs.withColumn(out_col, decode(ids_col))
