@@ -22,13 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from pageflow.llm.units import KEPT_WORDS, WordCache, split_at_spaces
+from pageflow.llm.units import WordCache, split_at_spaces
 
 SPACE = "▁"
 
 #: The score of positions not reached yet.
 NEVER = float("-inf")
 
+#: A worker remembers for so many pairs of pieces whether one may follow the other.
+KEPT_PAIRS = 400_000
+
 
 class PieceModel:
     """Segments normalised text with given pieces and scores.
@@ -57,28 +60,33 @@ class PieceModel:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
     def may_follow(self, last: str, piece: str) -> bool:
-        if not self.merges:
-            return True
-        known = self.follows.get((last, piece))
-        if known is None:
-            if len(self.follows) > KEPT_WORDS:
-                self.follows.clear()
-            known = self.follows[last, piece] = self.merged(last + piece) == [last, piece]
+        """Whether merging would leave both pieces as they are."""
+        if len(self.follows) > KEPT_PAIRS:
+            self.follows.clear()
+        known = self.follows[last, piece] = self.merged(last + piece) == [last, piece]
         return known
 
     def segment(self, text: str) -> list[str]:
         """The pieces of ``text``; a character that no piece covers stands alone."""
-        size = len(text)
+        size, merges, scores, follows = len(text), self.merges, self.scores, self.follows
         best, last = [0.0] + [NEVER] * size, [""] * (size + 1)
         done = 0
         for at, piece in chain(self.automaton.iter(text), [(size, "")]):
-            for end in range(done + 1, at + 1):  # positions that no later piece ends at
-                if best[end] == NEVER:
-                    best[end], last[end] = best[end - 1], text[end - 1]
-            done = at
+            while done < at:  # positions that no later piece ends at
+                done += 1
+                if best[done] == NEVER:
+                    best[done], last[done] = best[done - 1], text[done - 1]
+            if not piece or merges and best[at + 1] != NEVER:
+                continue  # with merges, only one piece fits each end
             start = at + 1 - len(piece)
-            if piece and best[start] + self.scores[piece] > best[at + 1] and (not start or self.may_follow(last[start], piece)):
-                best[at + 1], last[at + 1] = best[start] + self.scores[piece], piece
+            score = best[start] + scores[piece]
+            if score > best[at + 1]:
+                if merges and start:
+                    pair = last[start], piece
+                    fits = follows.get(pair)
+                    if not (self.may_follow(*pair) if fits is None else fits):
+                        continue
+                best[at + 1], last[at + 1] = score, piece
         pieces = []
         while size:
             pieces.append(last[size])
@@ -109,13 +117,12 @@ class PieceCodec:
 
     def _encode_word(self, word: str) -> bytes:
         """The word's ids as 32-bit integers, which take a fraction of the memory of a tuple."""
-        ids = array("i")
-        for piece in self.table.segment(SPACE + word):
-            if (known := self.plain.get(piece)) is not None:
-                ids.append(known)
-            else:
-                ids.extend(self.byte_ids[b] for b in piece.encode())
-        return ids.tobytes()
+        pieces = self.table.segment(SPACE + word)
+        ids = list(map(self.plain.get, pieces))
+        if None in ids:
+            known = ([i] if i is not None else [self.byte_ids[b] for b in p.encode()] for p, i in zip(pieces, ids))
+            ids = list(chain.from_iterable(known))
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """The ids the library gives, without begin and end marks."""

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable
 from typing import Any
 
 #: A worker keeps the last so many distinct words, or up to twice as many, so that memory stays bounded.
-KEPT_WORDS = 150_000
+KEPT_WORDS = 300_000
 
 
 class WordCache:
