@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import glob
+import gzip
 import os
 import tempfile
 
 from pageflow.plans import raw_files, topic_report, upserts
 from pageflow.sources.parquet import read_parquet
+from pageflow.sources.text import read_lines, write_lines
 
 # Made-up dated lines, one of them broken.
 DATED = [
@@ -59,6 +61,21 @@ def test_raw_files_to_dated_lines_and_report(spark):
     assert _report_rows(f"{root}/topic/report") == ["20150301,010000,en,5"]
 
 
+def test_gzip_files_are_read_like_plain_ones(spark):
+    root = tempfile.mkdtemp(prefix="cli-gzip-")
+    os.makedirs(f"{root}/in")
+    for hour, hits in ("010000", 5), ("020000", 7):
+        with gzip.open(f"{root}/in/pagecounts-20150301-{hour}.gz", "wt", newline="") as f:
+            f.write(f"en Comet_Tessaly {hits} 100\nen Main_Page 9 100\n")
+    assert raw_files.main(["--input", f"{root}/in", "--output", f"{root}/topic", "--topic", "Comet_Tessaly"], spark) == 0
+    assert _report_rows(f"{root}/topic/report") == ["20150301,010000,en,5", "20150301,020000,en,7"]
+    write_lines(read_lines(spark, f"{root}/in"), f"{root}/out", files=1, compression="gzip")
+    assert len(glob.glob(f"{root}/out/part-*.gz")) == 1
+    assert sorted(r.line for r in read_lines(spark, f"{root}/out").collect()) == [
+        "en Comet_Tessaly 5 100", "en Comet_Tessaly 7 100", "en Main_Page 9 100", "en Main_Page 9 100",
+    ]
+
+
 def test_load_writes_typed_table_and_quarantine(spark):
     root = tempfile.mkdtemp(prefix="cli-load-")
     os.makedirs(f"{root}/lines")
