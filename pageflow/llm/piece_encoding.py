@@ -29,6 +29,9 @@ SPACE = "▁"
 #: The score of positions not reached yet.
 NEVER = float("-inf")
 
+#: Words a worker keeps; segmenting one anew costs more than a library call.
+KEPT_WORDS = 300_000
+
 #: A worker remembers for so many pairs of pieces whether one may follow the other.
 KEPT_PAIRS = 400_000
 
@@ -105,7 +108,7 @@ class PieceCodec:
         as_bytes = {i: int(self.pieces[i][3:5], 16) for i in range(size) if self.library.is_byte(i)}
         self.plain = plain = {p: i for i, p in enumerate(self.pieces) if i not in as_bytes and i not in special}
         self.byte_ids = {b: i for i, b in as_bytes.items()}
-        self.words = WordCache(lambda words: map(self._encode_word, words))
+        self.words = WordCache(lambda words: map(self._encode_word, words), KEPT_WORDS)
         self.bytes = {i: bytes([b]) for i, b in as_bytes.items()}
         self.bytes |= {i: b"" for i in special}
         self.bytes |= {i: p.replace(SPACE, " ").encode() for p, i in plain.items()}

@@ -10,15 +10,15 @@ import re
 from collections.abc import Callable, Iterable
 from typing import Any
 
-#: A worker keeps the last so many distinct words, or up to twice as many, so that memory stays bounded.
-KEPT_WORDS = 300_000
+#: Unless told otherwise, a worker keeps the last so many distinct words, or up to twice as many, so that memory stays bounded.
+KEPT_WORDS = 150_000
 
 
 class WordCache:
     """Maps words to what ``encode`` returns for a list of them."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Any]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], Iterable[Any]], keep: int = KEPT_WORDS):
+        self.encode, self.keep = encode, keep
         self.known: dict[str, Any] = {}
         self.older: dict[str, Any] = {}
 
@@ -26,7 +26,7 @@ class WordCache:
         """The values of ``words``, in order."""
         new = set(words).difference(self.known)
         if new:
-            if len(self.known) > KEPT_WORDS:
+            if len(self.known) > self.keep:
                 self.known, self.older, new = {}, self.known, set(words)
             again = {w: self.older[w] for w in new if w in self.older}
             fresh = list(new.difference(again))
