@@ -1,16 +1,22 @@
-"""Licence notices in documents, by comparing passages with templates.
+"""Licence notices in documents, by comparing their words with templates.
 
-A passage is a line, or a paragraph of several lines. Passages and templates are
-normalised to lower-case words without punctuation and compared by the Dice
-coefficient of their sets of word bigrams. A template can only reach the threshold
-if its set has nearly the passage's size, so long passages are done after counting
-words, and the others meet few templates.
+Texts and templates are normalised to lower-case words without punctuation. Any
+stretch of a text's words may be a notice, whatever lines or paragraphs it spans:
+it is compared by the Dice coefficient of the pairs of neighbouring words, counted
+with repeats. Where stretches overlap, the closest one counts.
+
+A stretch can only reach the threshold if it lacks few of the template's pairs, so
+a template is looked for only in texts with one of its longest pairs, which are
+rare in other texts.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,41 +82,83 @@ def words_of(text: str) -> list[str]:
     return _WORD.findall(text.lower())
 
 
-def bigrams(words: list[str]) -> set[tuple[str, str]]:
-    """The pairs of neighbouring words, with marks at both ends."""
-    return set(zip(["", *words], [*words, ""]))
-
-
 class LicenseScan:
-    """Compares passages with templates."""
+    """Finds the stretches of a text that are close to templates."""
+
+    #: Cells of the table of starts and lengths that is held at once.
+    CELLS = 1 << 20
 
     def __init__(self, templates: dict[str, list[str]], threshold: float):
         self.threshold = threshold
-        self.templates = [(name, bigrams(words_of(text))) for name, texts in templates.items() for text in texts]
-        #: Of two sets that reach the threshold, the larger has at most so many times the other's size.
-        self.ratio = (2 - threshold) / threshold
-        self.longest = self.ratio * max((len(grams) for _, grams in self.templates), default=0)
-
-    def best(self, passage: str) -> tuple[float, str] | None:
-        """The score and name of the closest licence that reaches the threshold."""
-        words = words_of(passage)
-        if not words or len(set(words)) > self.longest:  # each distinct word begins a bigram
-            return None
-        grams = bigrams(words)
-        scores = (
-            (2 * len(grams & template) / (len(grams) + len(template)), name)
-            for name, template in self.templates
-            if len(grams) <= self.ratio * len(template) and len(template) <= self.ratio * len(grams)
-        )
-        return max((s for s in scores if s[0] >= self.threshold), default=None)
+        named = [(name, words_of(text)) for name, texts in templates.items() for text in texts]
+        self.templates = [(name, words) for name, words in named if words]
+        counts = [Counter(zip(words, words[1:])) for _, words in self.templates]
+        self.numbers = {pair: i for i, pair in enumerate(dict.fromkeys(pair for c in counts for pair in c), 1)}
+        #: How often each template has each numbered pair; 0 is the number of all other pairs.
+        self.counts = np.zeros((len(counts), len(self.numbers) + 1), np.int64)
+        self.sought: dict[tuple[str, str], list[int]] = {}
+        self.always: set[int] = set()  # too short for pairs that a notice must have
+        for t, (_, words) in enumerate(self.templates):
+            for pair, n in counts[t].items():
+                self.counts[t, self.numbers[pair]] = n
+            lacking = int(len(words) + 1 - self._least(t))
+            pairs = sorted(zip(words, words[1:]), key=lambda p: (-len(p[0] + p[1]), p))
+            if lacking >= len(pairs):
+                self.always.add(t)
+            for pair in set(pairs[: lacking + 1]):
+                self.sought.setdefault(pair, []).append(t)
+        self.any_sought = frozenset(self.sought)
+
+    def _least(self, t: int) -> float:
+        """How many pairs, with the marks at both ends, a stretch must share with template ``t``."""
+        return self.threshold * (len(self.templates[t][1]) + 1) / (2 - self.threshold) - 1e-9
+
+    def _stretches(self, t: int, words: list[str], pairs: np.ndarray) -> Iterator[tuple[float, int, int, str]]:
+        """For each word that may begin a notice like template ``t``: the best (score, start, end, name)."""
+        name, own = self.templates[t]
+        size = len(own) + 1
+        reach = max(0, int((2 - self.threshold) / self.threshold * size + 1e-9) - 2)  # pairs in the longest stretch
+        allowed = self.counts[t][pairs]
+        # A pair counts in the stretches that begin after its n-th last occurrence, if the template has it n times.
+        places = np.flatnonzero(allowed)
+        places = places[np.argsort(pairs[places], kind="stable")]
+        rank = np.arange(len(places)) - allowed[places]
+        earlier = places[np.maximum(rank, 0)]
+        repeated = (rank >= 0) & (pairs[earlier] == pairs[places])
+        after = np.full(len(words) + reach, len(words))
+        after[places] = np.where(repeated, earlier, -1)
+        begins = np.array([w == own[0] for w in words])
+        ends = np.zeros(len(words) + reach, bool)
+        ends[: len(words)] = [w == own[-1] for w in words]
+        shared = np.concatenate([[0], np.cumsum(after < len(words))])
+        enough = shared[reach : reach + len(words)] - shared[: len(words)] + 2 >= self._least(t)
+        starts = np.flatnonzero(enough & (begins | (after[: len(words)] < len(words))))
+        lengths = np.arange(reach + 1)
+        rows = max(1, self.CELLS // (reach + 1))
+        for first in range(0, len(starts), rows):
+            start = starts[first : first + rows, None]
+            common = np.zeros((len(start), reach + 1), np.int64)
+            np.cumsum(after[start + lengths[:-1]] < start, axis=1, out=common[:, 1:])
+            scores = 2 * (common + begins[start] + ends[start + lengths]) / (lengths + 2 + size)
+            best = scores.argmax(axis=1)
+            for i in np.flatnonzero(scores.max(axis=1) >= self.threshold).tolist():
+                yield float(scores[i, best[i]]), int(start[i, 0]), int(start[i, 0] + best[i] + 1), name
 
     def scan(self, text: str | None) -> list[tuple[str, float]]:
         """The licences named in ``text`` with their best scores, by name."""
-        paragraphs = re.split(r"\n\s*\n", text or "")
-        passages = [p for p in paragraphs if "\n" in p.strip()] + (text or "").split("\n")
+        words = words_of(text or "")
+        met = self.any_sought.intersection(zip(words, words[1:]))
+        asked = self.always.union(*[self.sought[pair] for pair in met])
+        if not words or not asked:
+            return []
+        pairs = np.array([self.numbers.get(pair, 0) for pair in zip(words, words[1:])], np.int64)
+        stretches = [s for t in sorted(asked) for s in self._stretches(t, words, pairs)]
         found: dict[str, float] = {}
-        for score, name in filter(None, map(self.best, passages)):
-            found[name] = max(score, found.get(name, 0))
+        taken = np.zeros(len(words), bool)
+        for score, start, end, name in sorted(stretches, key=lambda s: (-s[0], s[1] - s[2], s[1], s[3])):
+            if not taken[start:end].any():
+                taken[start:end] = True
+                found.setdefault(name, score)
         return sorted(found.items())
 
 

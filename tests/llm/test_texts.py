@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -110,3 +111,37 @@ def test_licences(make_docs, prose):
     texts = [prose(40, 1) + "\nreleased under the MIT license\n" + prose(9, 2), mit, prose(30, 3) + "\n\n" + mit, prose(200, 4), None, "", "The MIT."]
     found = licenses.scan_licenses(make_docs(texts)).orderBy("doc_id").collect()
     assert [[x.license for x in r.licenses] for r in found] == [["MIT"], ["MIT"], ["MIT"], [], [], [], []]
+
+
+def test_licence_notices_of_any_extent(make_docs, prose):
+    mit = re.sub(r"\s+", " ", licenses.TEMPLATES["MIT"][-1]).replace("conditions: The", "conditions:\n\nThe").replace(" THE SOFTWARE IS", "\n\nTHE SOFTWARE IS")
+    apache = re.sub(r"\s+", " ", licenses.TEMPLATES["Apache-2.0"][-1]).replace(" You may obtain", "\n\n You may obtain").replace(" Unless", "\n\nUnless")
+    assert mit.count("\n\n") == apache.count("\n\n") == 2
+    # Made-up notices and prose around them.
+    texts = [
+        "Copyright 2020 Jane Doe\n\n" + mit,
+        prose(300, 1) + "\n" + apache + "\n" + prose(300, 2),
+        "Copyright 2020 Jane Doe. Released under the MIT License.",
+        prose(20, 3) + " Released under the MIT\nLicense. " + prose(20, 4) + " licensed under CC BY 4.0 " + prose(5, 5),
+        mit.split("\n\n")[1],
+        (mit + " ") * 3000,
+    ]
+    found = licenses.scan_licenses(make_docs(texts)).orderBy("doc_id").collect()
+    assert [[x.license for x in r.licenses] for r in found] == [["MIT"], ["Apache-2.0"], ["MIT"], ["CC-BY-4.0", "MIT"], [], ["MIT"]]
+    assert all(x.score == 1 for r in found for x in r.licenses)
+
+
+def test_licence_scores_equal_brute_force():
+    rng = random.Random(6)
+    for threshold in (0.5, 0.8):
+        for _ in range(150):
+            template, words = rng.choices("abc", k=rng.randint(1, 7)), rng.choices("abcd", k=rng.randint(0, 14))
+
+            def pairs(w):
+                return Counter(zip(["", *w], [*w, ""]))
+
+            stretches = [words[i:j] for i in range(len(words)) for j in range(i + 1, len(words) + 1)]
+            scores = [2 * (pairs(s) & pairs(template)).total() / (len(s) + len(template) + 2) for s in stretches]
+            best = max((s for s in scores if s >= threshold), default=None)
+            found = licenses.LicenseScan({"x": [" ".join(template)]}, threshold).scan(" ".join(words))
+            assert found == ([] if best is None else [("x", pytest.approx(best))])
