@@ -21,6 +21,39 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list
+of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+distribution."""
+
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT
+LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF
+THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def _gnu_notices(kind: str, version: str, later: str = "") -> list[str]:
+    """The notices of a GNU licence: a sentence, and the standard ones for this version or later ones and for it alone."""
+    later = later or f"version {version} of the License, or (at your option) any later version."
+    opening = "is free software: you can redistribute it and/or modify it under the terms of the GNU"
+    return [
+        f"This work is licensed under the GNU {kind} Public License, version {version}.",
+        *[
+            f"This {work} {opening} {kind} Public License {terms}"
+            for work in ("program", "library")
+            for terms in (
+                f"as published by the Free Software Foundation, either {later}",
+                f"as published by the Free Software Foundation, version {version} of the License.",
+                f"version {version} as published by the Free Software Foundation.",
+            )
+        ],
+    ]
+
+
 #: Opening words and full texts of licences, as authors put them into their works.
 TEMPLATES = {
     "MIT": [
@@ -46,13 +79,24 @@ TEMPLATES = {
         "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
         specific language governing permissions and limitations under the License.""",
     ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
-        Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-        option) any later version.""",
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", f"{_BSD_CONDITIONS} {_BSD_DISCLAIMER}"],
+    "BSD-3-Clause": [
+        "Licensed under the BSD 3-Clause License.",
+        f"""{_BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its contributors may be used to
+        endorse or promote products derived from this software without specific prior written permission.
+        {_BSD_DISCLAIMER}""",
     ],
+    "GPL-1.0": _gnu_notices("General", "1", "version 1, or (at your option) any later version."),
+    "GPL-2.0": _gnu_notices("General", "2"),
+    "GPL-3.0": _gnu_notices("General", "3"),
+    "LGPL-2.0": _gnu_notices("Library General", "2"),
+    "LGPL-2.1": _gnu_notices("Lesser General", "2.1"),
+    "LGPL-3.0": [
+        *_gnu_notices("Lesser General", "3"),
+        """This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the
+        GNU General Public License, supplemented by the additional permissions listed below.""",
+    ],
+    "AGPL-3.0": _gnu_notices("Affero General", "3"),
     "ISC": [
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
         granted, provided that the above copyright notice and this permission notice appear in all copies.""",
@@ -61,6 +105,27 @@ TEMPLATES = {
         """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
         not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
     ],
+    "CC0-1.0": [
+        "Licensed under CC0 1.0.",
+        "This work is licensed under a Creative Commons Zero v1.0 Universal License.",
+        "This work is marked with CC0 1.0 Universal.",
+        """To the extent possible under law, the author has waived all copyright and related or neighboring rights to this
+        work.""",
+        """To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights
+        to this software to the public domain worldwide. This software is distributed without any warranty.""",
+        """The person who associated a work with this deed has dedicated the work to the public domain by waiving all of
+        his or her rights to the work worldwide under copyright law, including all related and neighboring rights, to
+        the extent allowed by law.""",
+        """the person associating CC0 with a Work (the "Affirmer"), to the extent that he or she is an owner of Copyright
+        and Related Rights in the Work, voluntarily elects to apply CC0 to the Work and publicly distribute the Work
+        under its terms, with knowledge of his or her Copyright and Related Rights in the Work and the meaning and
+        intended legal effect of CC0 on those rights.""",
+    ],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        """Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code
+        form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.""",
+    ],
     "CC-BY-4.0": [
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -73,6 +138,18 @@ TEMPLATES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "CC-BY-ND-4.0": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "CC-BY-NC-ND-4.0": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ],
 }
 
 _WORD = re.compile(r"[^\W_]+")

@@ -145,3 +145,35 @@ def test_licence_scores_equal_brute_force():
             best = max((s for s in scores if s >= threshold), default=None)
             found = licenses.LicenseScan({"x": [" ".join(template)]}, threshold).scan(" ".join(words))
             assert found == ([] if best is None else [("x", pytest.approx(best))])
+
+
+def test_closest_licence_wins(make_docs):
+    gnu = """This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} Public License
+        as published by the Free Software Foundation; either version {2} of the License, or (at your option) any later version."""
+    conditions = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+        the following conditions are met:\n
+        1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+        disclaimer.\n
+        2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+        disclaimer in the documentation and/or other materials provided with the distribution.\n\n"""
+    clause = """3. Neither the name of the University nor the names of its contributors may be used to endorse or promote products
+        derived from this software without specific prior written permission.\n\n"""
+    disclaimer = licenses.TEMPLATES["BSD-2-Clause"][-1].partition("THIS SOFTWARE")
+    creative = "This work is licensed under a Creative Commons Attribution-{} 4.0 International License."
+    notices = {
+        "GPL-2.0": gnu.format("program", "General", 2),
+        "GPL-3.0": gnu.format("program", "General", 3),
+        "LGPL-2.1": gnu.format("library", "Lesser General", 2.1),
+        "LGPL-3.0": gnu.format("program", "Lesser General", 3),
+        "AGPL-3.0": gnu.format("program", "Affero General", 3),
+        "BSD-2-Clause": conditions + "".join(disclaimer[1:]),
+        "BSD-3-Clause": conditions + clause + "".join(disclaimer[1:]),
+        "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy",
+        "CC-BY-NC-4.0": creative.format("NonCommercial"),
+        "CC-BY-NC-SA-4.0": creative.format("NonCommercial-ShareAlike"),
+    }
+    found = licenses.scan_licenses(make_docs(notices.values())).orderBy("doc_id").collect()
+    assert [[x.license for x in r.licenses] for r in found] == [[name] for name in notices]
+    both = licenses.scan_licenses(make_docs([notices["LGPL-3.0"] + "\n" + notices["GPL-3.0"]])).first()
+    assert [x.license for x in both.licenses] == ["GPL-3.0", "LGPL-3.0"]
