@@ -55,12 +55,23 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def host_links(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """(source, target, n): how many links of ``pages`` (with their ``host``) lead to another host."""
+    """(source, target, path, n): how many links of ``pages`` (with their ``host``) lead to a path of another host."""
     link = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*((?:https?:)?//[^"'\s>]+)"""
     target = F.explode(F.regexp_extract_all(html_col, F.lit(link), F.lit(1))).alias("link")
     found = pages.where("host <> ''").select(F.col("host").alias("source"), target)
-    found = found.select("source", url_host(F.regexp_replace("link", "^//", "http://")).alias("target"))
-    return found.where("target <> '' AND target <> source").groupBy("source", "target").agg(F.count("*").alias("n"))
+    link = F.regexp_replace("link", "^//", "http://")
+    path = F.when(url_path(link) == "", "/").otherwise(url_path(link))  # a bare host means its first page
+    found = found.select("source", url_host(link).alias("target"), path.alias("path"))
+    return found.where("target <> '' AND target <> source").groupBy("source", "target", "path").agg(F.count("*").alias("n"))
+
+
+def own_shares(judged: DataFrame, weight: Column) -> DataFrame:
+    """(host, trust, distrust): the shares of each host's rows, by ``weight``, whose ``found`` rule allows and blocks."""
+    shares = {
+        kind: F.sum(F.when(F.col("found.verdict") == verdict, weight).otherwise(0)) / F.sum(weight)
+        for kind, verdict in (("trust", ALLOW), ("distrust", BLOCK))
+    }
+    return judged.groupBy("host").agg(*[share.alias(kind) for kind, share in shares.items()])
 
 
 def spread(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, max_rounds: int = 50) -> DataFrame:
@@ -101,19 +112,18 @@ def judge_pages(
     """Each page's (page_id, host, path, rule, verdict, trust, distrust).
 
     The share of a host's pages that rules allow is its own trust, the share they
-    block its own distrust. A page without a rule is blocked if its host's distrust
+    block its own distrust; of a host without pages here, the links to it count. A page without a rule is blocked if its host's distrust
     exceeds the trust by more than ``threshold``. Pages without a host are judged
     by no rule and allowed.
     """
     url = F.col(url_col)
     read = pages.select(F.col(id_col).alias("page_id"), url_host(url).alias("host"), url_path(url).alias("path"), F.col(html_col).alias("html"))
     judged = read.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
-    share = {k: F.avg(F.coalesce(F.col("found.verdict") == v, F.lit(False)).cast("double")) for k, v in (("trust", ALLOW), ("distrust", BLOCK))}
-    own = judged.where("host <> ''").groupBy("host").agg(*[v.alias(k) for k, v in share.items()])
+    own = own_shares(judged.where("host <> ''"), F.lit(1))
     links = stored(host_links(read), "host-links")
-    linked = links.select(F.col("target").alias("host")).distinct()  # hosts without pages here pass on what they get
-    seeds = own.unionByName(linked.join(own, "host", "left_anti").select("host", F.lit(0.0).alias("trust"), F.lit(0.0).alias("distrust")))
-    scores = spread(stored(seeds, "host-seeds"), links)
+    linked = links.withColumn("found", matching_rule(F.col("target"), F.col("path"), rules)).withColumnRenamed("target", "host")
+    seeds = own.unionByName(own_shares(linked, F.col("n")).join(own, "host", "left_anti"))
+    scores = spread(stored(seeds, "host-seeds"), links.groupBy("source", "target").agg(F.sum("n").alias("n")))
     bad = F.coalesce(F.col("distrust") - F.col("trust") > threshold, F.lit(False))
     return judged.drop("html").join(scores, "host", "left").select(
         "page_id",

@@ -68,3 +68,14 @@ def test_pages_are_judged_by_rules_then_hosts(spark):
     assert [(r.host, r.path) for r in found][:2] == [("a.example.net", "/en/1"), ("a.example.net", "/de/1")]
     assert found[-1].host == found[-2].host == found[-1].path == ""
     assert judge_pages(df.limit(0), rules).count() == 0
+
+
+def test_blocked_hosts_without_pages_spread_distrust(spark):
+    rules = [Rule("block", "net"), Rule("block", "mixed.org", "/bad/")]
+    pages = [
+        ("http://a.org/1", '<a href="http://spam.net">x</a>', "block"),
+        ("http://b.org/1", '<a href="//mixed.org/bad/1">x</a>', "block"),
+        ("http://c.org/1", '<a href="http://other.org/bad/1">x</a>', "allow"),
+    ]
+    df = spark.createDataFrame([(i, u, h) for i, (u, h, _) in enumerate(pages)], "page_id bigint, url string, html string")
+    assert [r.verdict for r in judge_pages(df, rules).orderBy("page_id").collect()] == [p[2] for p in pages]
