@@ -79,3 +79,18 @@ def test_blocked_hosts_without_pages_spread_distrust(spark):
     ]
     df = spark.createDataFrame([(i, u, h) for i, (u, h, _) in enumerate(pages)], "page_id bigint, url string, html string")
     assert [r.verdict for r in judge_pages(df, rules).orderBy("page_id").collect()] == [p[2] for p in pages]
+
+
+def test_hosts_are_judged_by_their_own_links(spark):
+    def link(*hosts):
+        return "".join(f'<a href="http://{h}/">x</a>' for h in hosts)
+
+    clean = [f"site{i}.org" for i in range(3)]
+    pages = [(f"http://fan{i}.org/", link("bad.net"), "block") for i in range(5)]  # all they link to is blocked
+    pages += [(f"http://stray{i}.org/", link("bad.net", *clean), "allow") for i in range(2)]
+    pages += [("http://only.org/", link("rare.net", *clean), "allow")]  # nobody else links to rare.net
+    pages += [("http://bad.net/", link("rare.net"), "block"), ("http://rare.net/", link("bad.net"), "block")]
+    df = spark.createDataFrame([(i, u, h) for i, (u, h, _) in enumerate(pages)], "page_id bigint, url string, html string")
+    found = judge_pages(df, [Rule("block", "net")]).orderBy("page_id").collect()
+    assert [r.verdict for r in found] == [p[2] for p in pages]
+    assert abs(found[0].risk - 0.85) < 1e-9 and abs(found[5].risk - 0.85 / 4) < 1e-9 and found[-1].risk == 1
