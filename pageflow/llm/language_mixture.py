@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pageflow.llm.tables import stored_ids
+
 BUCKET_BITS = 14
 #: Rounds of expectation-maximisation for one set of languages.
 ROUNDS = 15
@@ -46,10 +48,32 @@ def trigram_counts(text: str) -> np.ndarray | None:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Trigram probabilities, one row per language."""
+    """Trigram probabilities of each language, kept only for the buckets that it was seen to use."""
 
     languages: list[str]
-    probabilities: np.ndarray
+    #: By language, the probability of each bucket that it wasn't seen to use.
+    unseen: np.ndarray
+    #: By bucket, where its entries begin in ``users`` and ``values``: the languages that use it, and how likely.
+    begins: np.ndarray
+    users: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def from_counts(cls, languages: list[str], users: np.ndarray, buckets: np.ndarray, counts: np.ndarray) -> LanguageModel:
+        """``counts`` says how often the language numbered in ``users`` has trigrams of each of ``buckets``."""
+        totals = np.bincount(users, counts, len(languages)) + 0.5 * (1 << BUCKET_BITS)
+        order = np.argsort(buckets, kind="stable")
+        begins = np.searchsorted(buckets[order], np.arange((1 << BUCKET_BITS) + 1))
+        return cls(languages, 0.5 / totals, begins, users[order], ((counts + 0.5) / totals[users])[order])
+
+    def probabilities(self, buckets: np.ndarray) -> np.ndarray:
+        """One row per language and one column for each of ``buckets``."""
+        found = np.repeat(self.unseen[:, None], len(buckets), axis=1)
+        sizes = self.begins[buckets + 1] - self.begins[buckets]
+        column = np.repeat(np.arange(len(buckets)), sizes)
+        entry = np.arange(len(column)) + (self.begins[buckets] - np.cumsum(sizes) + sizes)[column]
+        found[self.users[entry], column] = self.values[entry]
+        return found
 
     def mixture(self, text: str | None, penalty: float = 1.0) -> list[tuple[str, float]]:
         """The languages of ``text`` with their shares, largest first; empty without letters.
@@ -61,7 +85,7 @@ class LanguageModel:
         if counts is None or not self.languages:
             return []
         seen = np.flatnonzero(counts)
-        counts, p = counts[seen].astype(float), self.probabilities[:, seen]
+        counts, p = counts[seen].astype(float), self.probabilities(seen)
         shares, _ = _fit(p, counts)
         order = np.argsort(-shares, kind="stable")
         single = np.log(p) @ counts
@@ -85,22 +109,19 @@ def _fit(p: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
 
 
 def fit_languages(
-    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", key_col: str = "doc_id", sample: int = 4000, max_languages: int = 200
+    docs: DataFrame, text_col: str = "text", lang_col: str = "lang", key_col: str = "doc_id", sample: int = 4000
 ) -> LanguageModel:
-    """Learn trigram probabilities from the labelled rows of ``docs``.
+    """Learn the trigram probabilities of every language that labels rows of ``docs``.
 
     About ``sample`` rows of each language are read, chosen by a hash of
-    ``key_col``; of more than ``max_languages`` labels the most frequent count.
-    Rows with a NULL label or text teach nothing.
+    ``key_col``. Rows with a NULL label or text teach nothing.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(key_col).alias("h"))
     labelled = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
-    languages = sorted(r["lang"] for r in sizes)
-    if not languages:
-        return LanguageModel([], np.zeros((0, 1 << BUCKET_BITS)))
-    share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, sample / r["count"]))])
-    chosen = labelled.where(F.pmod("h", F.lit(1 << 30)) < F.try_element_at(share, "lang") * (1 << 30))
+    sizes = stored_ids(labelled.groupBy("lang").agg(F.count("*").alias("size")), "language-sizes")
+    languages = sorted(r["lang"] for r in sizes.select("lang").collect())
+    share = F.least(F.lit(1.0), F.lit(float(sample)) / F.col("size"))
+    chosen = labelled.join(sizes, "lang").where(F.pmod("h", F.lit(1 << 30)) < share * (1 << 30))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -116,10 +137,11 @@ def fit_languages(
             )
 
     counted = chosen.select("text", "lang").mapInArrow(count, "lang string, bucket int, n bigint")
-    table = np.full((len(languages), 1 << BUCKET_BITS), 0.5)
-    rows = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()  # at most one row per language and bucket
-    np.add.at(table, (np.searchsorted(languages, rows["lang"].to_numpy(str)), rows["bucket"].to_numpy(int)), rows["n"].to_numpy(float))
-    return LanguageModel(languages, table / table.sum(axis=1, keepdims=True))
+    summed = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
+    rows = summed.groupBy("lang").agg(F.collect_list(F.struct("bucket", "n")).alias("used")).toArrow()  # one row per language
+    used = rows["used"].combine_chunks()
+    users = np.repeat(np.searchsorted(languages, rows["lang"].to_numpy().astype(str)), used.value_lengths().to_numpy())
+    return LanguageModel.from_counts(languages, users, *[used.flatten().field(name).to_numpy() for name in ("bucket", "n")])
 
 
 def detect_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

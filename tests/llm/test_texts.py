@@ -106,6 +106,17 @@ def test_held_out_languages_and_mixtures(spark):
     assert language_mixture.fit_languages(docs.selectExpr("doc_id", "NULL AS text", "'x' AS lang").limit(0)).languages == []
 
 
+def test_rare_labels_are_learned_among_many(spark):
+    # 300 invented languages with letters of their own; the last hundred label a single document each.
+    texts = [" ".join(chr(0x4E00 + 3 * i + k) * 3 for k in (0, 1, 2)) for i in range(300)]
+    rows = [(i, t, f"x{i:03}") for i, t in enumerate(texts)] + [(300 + i, t, f"x{i:03}") for i, t in enumerate(texts[:200])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    model = language_mixture.fit_languages(docs)
+    assert len(model.languages) == 300
+    found = language_mixture.detect_languages(docs.where("doc_id < 300"), model)
+    assert found.where("lang_pred <> lang").count() == 0
+
+
 def test_licences(make_docs, prose):
     mit = licenses.TEMPLATES["MIT"][-1]
     texts = [prose(40, 1) + "\nreleased under the MIT license\n" + prose(9, 2), mit, prose(30, 3) + "\n\n" + mit, prose(200, 4), None, "", "The MIT."]
