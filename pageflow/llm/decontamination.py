@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pageflow.llm.tables import stored
+
 #: ASCII characters that are not part of words become spaces; bytes.lower() has dealt with A-Z.
 _SEPARATORS = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
 
@@ -60,14 +62,14 @@ class WindowSet:
         return len(found), [(item, a, b) for item, parts in spans.items() for a, b in parts]
 
 
-def _scanned(docs: DataFrame, id_col: str, text_col: str, items: list, window: int) -> DataFrame:
+def _scanned(docs: DataFrame, items: list, window: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(WindowSet(items, window))
 
     @F.pandas_udf(HITS)
     def scan(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.scan(t) for t in texts], columns=["n_words", "hits"])
 
-    return docs.select(F.col(id_col).alias("doc_id"), scan(text_col).alias("found")).select("doc_id", "found.*")
+    return docs.withColumn("found", scan("text")).drop("text").select("*", "found.*").drop("found")
 
 
 def benchmark_hits(
@@ -78,20 +80,21 @@ def benchmark_hits(
     Returns (doc_id, n_words, hits), with hits an array of (item_id, start, end)
     in word positions, end excluded. NULL or wordless texts have no hits, and
     NULL or wordless items no windows. A benchmark above BLOCK_CHARS is searched
-    for block by block and the hits are merged by document.
+    for block by block and the hits are merged by row, so ids may repeat or be NULL.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + chars // BLOCK_CHARS
     block = F.pmod(F.xxhash64("text"), F.lit(blocks))
-    parts = [
-        _scanned(docs, id_col, text_col, [tuple(r) for r in items.where(block == b).collect()], window)
-        for b in range(blocks)
-    ]
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    if blocks > 1:  # stored, as every block must see the same numbers
+        rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    parts = [_scanned(rows, [tuple(r) for r in items.where(block == b).collect()], window) for b in range(blocks)]
     if blocks == 1:
         return parts[0]
-    merged = reduce(DataFrame.unionAll, parts).groupBy("doc_id")
-    return merged.agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hits")).alias("hits"))
+    merged = reduce(DataFrame.unionAll, parts).groupBy("row")
+    hits = F.flatten(F.collect_list("hits")).alias("hits")
+    return merged.agg(F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), hits).drop("row")
 
 
 def covered_words(hits: Column) -> Column:

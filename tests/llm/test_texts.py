@@ -87,6 +87,17 @@ def test_benchmark_hits_equal_brute_force(make_docs, spark, prose, monkeypatch):
     assert sorted(r.doc_id for r in kept.collect()) == [i for i, e in enumerate(expected) if not e[3]]
 
 
+def test_rows_with_equal_or_no_ids_stay_apart(spark, prose, monkeypatch):
+    benchmark = spark.createDataFrame([(i, prose(20, i)) for i in range(3)], "item_id bigint, text string")
+    rows = [(None, prose(20, 0)), (None, prose(30, 9)), (1, prose(20, 1)), (1, prose(20, 1)), (2, prose(20, 2) + " " + prose(5, 8))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    expected = [(None, 20, 20), (None, 30, 0), (1, 20, 20), (1, 20, 20), (2, 25, 20)]
+    for block in (decontamination.BLOCK_CHARS, 100):  # one block of items, then several
+        monkeypatch.setattr(decontamination, "BLOCK_CHARS", block)
+        found = decontamination.contamination(decontamination.benchmark_hits(docs, benchmark)).collect()
+        assert sorted(((r.doc_id, r.n_words, r.n_hit) for r in found), key=str) == sorted(expected, key=str)
+
+
 def test_held_out_languages_and_mixtures(spark):
     # Two invented languages with their own syllables.
     rng = random.Random(2)
