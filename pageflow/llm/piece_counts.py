@@ -1,9 +1,10 @@
 """Token counts of whole texts without building their ids.
 
 A text's count is the sum over its words of how many pieces each word has. Each
-distinct word is encoded once per worker; documents only join their words'
-frequencies to those counts, inside the task that reads them, so nothing is
-shuffled and no ids are kept.
+worker encodes a word when it first meets it and keeps the count, not the ids, for
+later texts; a word that its cache has dropped is encoded again. Nothing is
+shuffled: a join of all documents' words to a table of counts would write several
+times the size of the texts' files.
 """
 
 from __future__ import annotations
