@@ -9,12 +9,14 @@ score to beat.
 A completing pass makes the result exact. Vectors lie in short runs of the first
 curve, each with a centre and a radius, and a query looks only into runs whose bound
 reaches its score to beat. In clustered data those are few; vectors without any
-structure leave no run out, as they would in any exact index.
+structure leave no run out, as they would in any exact index. Queries and vectors
+meet as blocks in a join, whose condition leaves out pairs of blocks too far apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -30,10 +32,11 @@ DIMENSIONS, BITS = 6, 10
 WINDOW = 128
 #: Vectors in a run with a common centre, and runs that are looked into at a time.
 RUN, RUNS = 64, 8
-#: Queries that are sent to all tasks at once in the completing pass.
-QUERY_BLOCK = 8192
+#: Numbers in the vectors of a block, if they make up a run at least.
+BLOCK = 1 << 16
 
 NEAREST = "query_id bigint, vec_id bigint, score double"
+BLOCKS = "ids array<bigint>, vectors array<double>, bound array<double>, beat array<double>"
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -109,36 +112,64 @@ def _windows(every: int, k: int):
     return search
 
 
-def _complete(ids: np.ndarray, queries: np.ndarray, to_beat: np.ndarray, k: int):
-    """The best vectors of a task for each query, among those that reach its score to beat."""
-    lengths = np.linalg.norm(queries, axis=1)
+def _blocks(sign: int):
+    """Pack rows into blocks in their order.
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        beat = to_beat.copy()
-        query, vec, score = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+    The product of the ``bound`` of a block packed with sign 1 and of one packed with
+    sign -1 is at least any inner product between their vectors. It is that of the
+    centres, less that of the centres' lengths, plus that of the largest lengths which
+    the centres and radii allow.
+    """
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            for start in range(0, len(rows), RUN * RUNS):
-                part = rows.iloc[start : start + RUN * RUNS]
-                own, vectors = part["vec_id"].to_numpy(), np.vstack(part["vector"])
-                reach = np.full(len(queries), -np.inf)
-                for run in np.array_split(vectors, -(-len(vectors) // RUN)):
-                    centre = run.mean(axis=0)
-                    reach = np.maximum(reach, queries @ centre + lengths * np.linalg.norm(run - centre, axis=1).max())
-                # Rounding may differ between ways to add up, so the exact scores are taken of all that come close.
-                slack = 1e-9 * lengths * np.linalg.norm(vectors, axis=1).max()
-                asked = np.flatnonzero(reach >= beat - slack)
-                i, j = np.nonzero(queries[asked] @ vectors.T >= (beat - slack)[asked, None])
-                i = asked[i]
-                i, j = (x[ids[i] != own[j]] for x in (i, j))
-                if not len(i):
-                    continue
-                query, vec = np.concatenate([query, i]), np.concatenate([vec, own[j]])
-                score = np.concatenate([score, np.einsum("ij,ij->i", queries[i], vectors[j])])
-                best = _top(query, vec, score, k)
-                query, vec, score = query[best], vec[best], score[best]
-                last = np.flatnonzero(np.bincount(query, minlength=len(ids))[query] == k)
-                np.maximum.at(beat, query[last][k - 1 :: k], score[last][k - 1 :: k])
-        yield pd.DataFrame({"query_id": ids[query], "vec_id": vec, "score": score})
+            step = RUN * max(1, BLOCK // RUN // len(rows["vector"].iloc[0])) if len(rows) else 1
+            for start in range(0, len(rows), step):
+                part = rows.iloc[start : start + step]
+                vectors = np.vstack(part["vector"])
+                centre = vectors.mean(axis=0)
+                length, radius = np.linalg.norm(centre), np.linalg.norm(vectors - centre, axis=1).max()
+                bound = [*centre, sign * length, (length + radius) * (1 + 1e-9)]
+                yield pd.DataFrame({"ids": [part["vec_id"].to_numpy()], "vectors": [vectors.ravel()], "bound": [bound], "beat": [part["beat"].to_numpy(float)]})
+
+    return pack
+
+
+def _complete(k: int):
+    """The best vectors for each query among those that reach its score to beat, from pairs of blocks."""
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pairs = (pair for rows in batches for pair in rows.itertuples(index=False))
+        for _, same in groupby(pairs, key=lambda pair: pair.block):
+            ids = None
+            for pair in same:
+                if ids is None:
+                    ids, beat = np.array(pair.query_ids), np.array(pair.beat)
+                    queries = np.array(pair.queries).reshape(len(ids), -1)
+                    lengths = np.linalg.norm(queries, axis=1)
+                    query, vec, score = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+                whole = np.asarray(pair.vectors).reshape(len(pair.ids), -1)
+                for start in range(0, len(whole), RUN * RUNS):
+                    own, vectors = pair.ids[start : start + RUN * RUNS], whole[start : start + RUN * RUNS]
+                    reach = np.full(len(queries), -np.inf)
+                    for run in np.array_split(vectors, -(-len(vectors) // RUN)):
+                        centre = run.mean(axis=0)
+                        reach = np.maximum(reach, queries @ centre + lengths * np.linalg.norm(run - centre, axis=1).max())
+                    # Rounding may differ between ways to add up, so the exact scores are taken of all that come close.
+                    slack = 1e-9 * lengths * np.linalg.norm(vectors, axis=1).max()
+                    asked = np.flatnonzero(reach >= beat - slack)
+                    i, j = np.nonzero(queries[asked] @ vectors.T >= (beat - slack)[asked, None])
+                    i = asked[i]
+                    i, j = (x[ids[i] != own[j]] for x in (i, j))
+                    if not len(i):
+                        continue
+                    query, vec = np.concatenate([query, i]), np.concatenate([vec, own[j]])
+                    score = np.concatenate([score, np.einsum("ij,ij->i", queries[i], vectors[j])])
+                    best = _top(query, vec, score, k)
+                    query, vec, score = query[best], vec[best], score[best]
+                    last = np.flatnonzero(np.bincount(query, minlength=len(ids))[query] == k)
+                    np.maximum.at(beat, query[last][k - 1 :: k], score[last][k - 1 :: k])
+            yield pd.DataFrame({"query_id": ids[query], "vec_id": vec, "score": score})
 
     return search
 
@@ -171,13 +202,12 @@ def nearest_neighbours(vectors: DataFrame, k: int = 20, every: int = 20, id_col:
     near = _ranked(ordered.mapInPandas(_windows(every, k), NEAREST).dropDuplicates(["query_id", "vec_id"]), k)
     beat = near.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("beat"))
 
-    first = ordered.where("curve = 0").select("vec_id", "vector")
-    queries = stored(first.where(F.col("vec_id") % every == 0).join(beat, "vec_id", "left"), "queries")
-    blocks = 1 + queries.count() // QUERY_BLOCK
-    found = near.select("query_id", "vec_id", "score")
-    for block in range(blocks):
-        asked = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toPandas()
-        if len(asked):
-            search = _complete(asked["vec_id"].to_numpy(), np.vstack(asked["vector"]), asked["beat"].fillna(-np.inf).to_numpy(float), k)
-            found = found.unionAll(first.mapInPandas(search, NEAREST))
+    first = ordered.where("curve = 0").select("vec_id", "vector", "key")
+    asked = first.where(F.col("vec_id") % every == 0).join(beat, "vec_id", "left").fillna(float("-inf"), "beat")
+    asked = asked.orderBy("key", "vec_id").mapInPandas(_blocks(1), BLOCKS).withColumn("block", F.monotonically_increasing_id())
+    asked = stored(asked.select("block", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), F.col("bound").alias("query_bound"), "beat"), "queries")
+    blocks = stored(first.withColumn("beat", F.lit(0.0)).mapInPandas(_blocks(-1), BLOCKS).drop("beat"), "blocks")
+    most = F.aggregate(F.zip_with("query_bound", "bound", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    pairs = asked.join(blocks, most >= F.array_min("beat"))
+    found = near.select("query_id", "vec_id", "score").unionAll(pairs.drop("query_bound", "bound").mapInPandas(_complete(k), NEAREST))
     return _ranked(found.dropDuplicates(["query_id", "vec_id"]), k).select("query_id", "rank", "vec_id", "score")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
+from pageflow.llm import neighbours
 from pageflow.llm.host_trust import Rule, judge_pages, spread
 from pageflow.llm.neighbours import hilbert_keys, nearest_neighbours
 
@@ -34,6 +36,19 @@ def test_neighbours_equal_brute_force(spark):
     assert nearest_neighbours(few).count() == 2 and nearest_neighbours(few.limit(0)).count() == 0
 
 
+def test_neighbours_are_found_without_vectors_on_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 1)  # a block for each run
+    rng = np.random.default_rng(2)
+    vectors = np.repeat(rng.standard_normal((5, 16)), 400, axis=0) + rng.standard_normal((2000, 16)) / 20
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    with monkeypatch.context() as patch:
+        patch.setattr(type(table), "toPandas", lambda self: pytest.fail("vectors were gathered on the driver"))
+        found = nearest_neighbours(table, k=5).orderBy("query_id", "rank").collect()
+    scores = vectors[::20] @ vectors.T
+    scores[np.arange(100), np.arange(0, 2000, 20)] = -np.inf
+    assert [r.vec_id for r in found] == np.argsort(-scores, axis=1)[:, :5].ravel().tolist()
+
+
 def test_trust_equals_power_iteration(spark):
     links = [("a", "b", 2), ("a", "c", 1), ("b", "c", 1), ("c", "a", 1), ("d", "a", 1)]
     hosts, trust, distrust = "abcd", np.array([1.0, 0, 0, 0]), np.array([0, 0, 0.5, 0])
