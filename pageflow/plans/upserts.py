@@ -6,28 +6,62 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from pageflow.operators import deliveries as dl
-from pageflow.operators.logs import parse_pageviews, rejected_lines
+from pageflow.operators.logs import classify_lines
 from pageflow.plans.lines import dated_lines
 from pageflow.plans.raw_files import hour_files
 from pageflow.plans.sql_parts import PARSED_LINES_CTE, STAMPED_LINES_CTE, parsed_lines_cte
+from pageflow.schemas import PAGEVIEW_COLUMNS, PAGEVIEW_SCHEMA
 from pageflow.session import cli_session, work_dir
 from pageflow.sources.hourly_totals import read_hourly_totals, rewrite_hours, write_hourly_totals
-from pageflow.sources.parquet import read_parquet, write_parquet
-from pageflow.sources.text import read_lines
+from pageflow.sources.parquet import write_parquet
+from pageflow.sources.text import read_hourly_archive, read_lines, skipped_archive_files
+
+PAGEVIEWS, QUARANTINE = "pageviews", "quarantine"
+LOADED = StructType([*PAGEVIEW_SCHEMA, *(StructField(c, StringType()) for c in ("line", "reason", "kind"))])
 
 
 def run_load(lines: DataFrame, output: str) -> DataFrame:
-    """Parse ``lines`` into ``output/pageviews`` (Parquet partitioned by date) and
-    ``output/quarantine`` (rejected lines with reasons); return the table read back.
+    """Parse ``lines`` into the table :func:`read_load` returns and the quarantine of :func:`read_quarantine`.
+
+    Both are written in one pass that reads and parses each line once: a single Parquet
+    table under ``output/load``, partitioned by kind and then by date. It replaces earlier
+    output, so rerunning on the same input leaves the same tables.
+    """
+    loads = F.col("reason").isNull()
+    both = classify_lines(lines).select(
+        F.when(loads, PAGEVIEWS).otherwise(QUARANTINE).alias("kind"),
+        F.when(loads, F.col("date")).alias("date"),
+        *[c for c in PAGEVIEW_COLUMNS if c != "date"],
+        F.when(~loads, F.col("line")).alias("line"),
+        "reason",
+    )
+    write_parquet(both, f"{output}/load", partition_by=["kind", "date"])
+    return read_load(lines.sparkSession, output)
+
+
+def read_load(spark: SparkSession, output: str) -> DataFrame:
+    """The typed table that :func:`run_load` wrote; a filter on date reads only its folders."""
+    loaded = spark.read.schema(LOADED).parquet(f"{output}/load")
+    return loaded.where(F.col("kind") == PAGEVIEWS).select(*PAGEVIEW_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """The lines that :func:`run_load` could not parse, unchanged, with the reason."""
+    loaded = spark.read.schema(LOADED).parquet(f"{output}/load")
+    return loaded.where(F.col("kind") == QUARANTINE).select("line", "reason")
+
+
+def run_archive_load(spark: SparkSession, archive: str, output: str) -> DataFrame:
+    """Load a folder of raw hourly files, gzip or plain, as :func:`run_load` does with dated lines.
 
-    Both writes replace earlier output, so rerunning on the same input leaves
-    the same table.
+    Files whose names lack the hourly shape are listed in ``output/skipped_files`` (CSV).
     """
-    write_parquet(parse_pageviews(lines), f"{output}/pageviews", partition_by=["date"])
-    rejected_lines(lines).write.mode("overwrite").parquet(f"{output}/quarantine")
-    return read_parquet(lines.sparkSession, f"{output}/pageviews")
+    skipped = skipped_archive_files(spark, archive).repartition(1)
+    skipped.write.mode("overwrite").option("header", "true").csv(f"{output}/skipped_files")
+    return run_load(read_hourly_archive(spark, archive), output)
 
 
 def load_pageviews_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,14 +127,18 @@ FROM parsed GROUP BY date, hour, lang"""
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Command line: load text files of dated lines into a date-partitioned Parquet table."""
-    parser = argparse.ArgumentParser(description="Load dated lines into a typed Parquet table.")
-    parser.add_argument("--input", required=True, help="folder of dated-line text files")
-    parser.add_argument("--output", required=True, help="folder for pageviews/ and quarantine/")
+    """Command line: load dated lines, or raw hourly files with --raw, into a date-partitioned Parquet table."""
+    parser = argparse.ArgumentParser(description="Load page-view logs into a typed Parquet table.")
+    parser.add_argument("--input", required=True, help="folder of dated-line text files, or of raw hourly files with --raw")
+    parser.add_argument("--output", required=True, help="folder for the typed table and the quarantine of bad lines")
+    parser.add_argument("--raw", action="store_true", help="take date and time from the names of the files")
     args = parser.parse_args(argv)
     spark = spark or cli_session("pageview-load")
-    n = run_load(read_lines(spark, args.input), args.output).count()
-    print(f"loaded {n} rows into {args.output}/pageviews")
+    if args.raw:
+        loaded = run_archive_load(spark, args.input, args.output)
+    else:
+        loaded = run_load(read_lines(spark, args.input), args.output)
+    print(f"loaded {loaded.count()} rows into {args.output}/load")
     return 0
 
 

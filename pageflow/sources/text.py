@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pageflow.functions.filenames import HOURLY_NAME
 from pageflow.schemas import PAGEVIEW_SCHEMA
 
 
@@ -31,6 +32,31 @@ def read_raw_log_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _is_hourly(name: Column) -> Column:
+    return name.rlike(HOURLY_NAME)
+
+
+def read_hourly_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Dated lines of a folder of raw hourly files and its subfolders, in column ``line``.
+
+    Files may be gzip-compressed (``.gz``) or plain, mixed at will. Date and time come
+    from each file's name; files with other names and empty lines are skipped. Each file
+    counts once, so the folder should hold no second delivery of a file. A gzip file is
+    read by one task, a plain one by several.
+    """
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+    name = F.col("_metadata.file_name")
+    stamp = F.concat(F.regexp_extract(name, HOURLY_NAME, 1), F.lit(" "), F.regexp_extract(name, HOURLY_NAME, 2))
+    return text.where(_is_hourly(name) & (F.col("value") != "")).select(F.concat(stamp, F.lit(" "), "value").alias("line"))
+
+
+def skipped_archive_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files that :func:`read_hourly_archive` skips for their name: (file_path, bytes). No file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    name = F.substring_index("path", "/", -1)
+    return files.where(~_is_hourly(name)).select(F.col("path").alias("file_path"), F.col("length").alias("bytes"))
+
+
 def read_delimited(spark: SparkSession, path: str, schema=PAGEVIEW_SCHEMA, sep: str = " ") -> DataFrame:
     """Headerless delimited text with declared column types and quoting turned off.
 

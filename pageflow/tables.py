@@ -1,9 +1,11 @@
-"""Loading the named input tables of a data folder."""
+"""Loading the named input tables of a data folder, and storing tables between steps."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pageflow.session import work_dir
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` stored as Parquet in ``data_dir``."""
@@ -13,3 +15,13 @@ def table_path(data_dir: str, name: str) -> str:
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir``; the schema comes from Parquet."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the session's shared folder and read it back.
+
+    Later steps then know its size, and start from files that survive a lost executor.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

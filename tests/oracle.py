@@ -29,7 +29,7 @@ def rows_of(records, digits: int = 9) -> list[tuple]:
     return sorted(out, key=lambda t: tuple((v is None, str(type(v)), v if v is not None else 0) for v in t))
 
 
-TABLES = ["dated_lines", "pageviews", "hour_files", "residents", "training_rows", "matrix_rows"]
+TABLES = ["dated_lines", "pageviews", "hour_files", "residents", "training_rows", "matrix_rows", "title_views"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -82,9 +82,37 @@ def test_load_writes_typed_table_and_quarantine(spark):
     _write(f"{root}/lines/a.txt", "\n".join(DATED) + "\n")
     for _ in range(2):
         assert upserts.main(["--input", f"{root}/lines", "--output", f"{root}/typed"], spark) == 0
-    table = read_parquet(spark, f"{root}/typed/pageviews")
-    assert table.count() == 4
-    dates = sorted(d for d in os.listdir(f"{root}/typed/pageviews") if d.startswith("date="))
+    assert upserts.read_load(spark, f"{root}/typed").count() == 4
+    dates = sorted(d for d in os.listdir(f"{root}/typed/load/kind=pageviews") if d.startswith("date="))
     assert dates == ["date=20150301", "date=20150302"]
-    quarantine = spark.read.parquet(f"{root}/typed/quarantine").collect()
+    quarantine = upserts.read_quarantine(spark, f"{root}/typed").collect()
     assert [(r.line, r.reason) for r in quarantine] == [("20150302 010000 en Comet_Tessaly x 100", "bad_number")]
+
+
+def test_archive_of_gzip_and_plain_files(spark):
+    # Made-up hourly files in subfolders: compressed and plain, odd names, bad and empty lines, carriage returns.
+    root = tempfile.mkdtemp(prefix="cli-archive-")
+    files = {
+        "a/pagecounts-20150301-000000.gz": "en Main_Page 9 100\n\nen Main_Page 9 100\nen Café\r 1 2\n",
+        "a/b/pagecounts-20150302-010001.gz": "de Seite 3 x\nshort\n",
+        "a/projectcounts-20150302-020000": "en A 1 2\r\nen B x 2",
+        "a/pagecounts-2015030-000000.gz": "en Lost 1 2\n",
+        "notes.txt": "en Lost 1 2\n",
+        "pagecounts-20150303-000000.gz": "",
+    }
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(f"{root}/in/{name}"), exist_ok=True)
+        with (gzip.open if name.endswith(".gz") else open)(f"{root}/in/{name}", "wt", newline="", encoding="utf-8") as f:
+            f.write(text)
+    for _ in range(2):
+        assert upserts.main(["--input", f"{root}/in", "--output", f"{root}/typed", "--raw"], spark) == 0
+    rows = sorted(tuple(r) for r in upserts.read_load(spark, f"{root}/typed").collect())
+    assert [r[:5] for r in rows] == [
+        (20150301, 0, "en", "Café\r", 1), (20150301, 0, "en", "Main_Page", 9), (20150301, 0, "en", "Main_Page", 9),
+        (20150302, 10001, "de", "Seite", 3), (20150302, 20000, "en", "A", 1),
+    ]
+    assert [r[5] for r in rows] == [2, 100, 100, None, None]
+    bad = sorted(tuple(r) for r in upserts.read_quarantine(spark, f"{root}/typed").collect())
+    assert bad == [("20150302 010001 short", "short"), ("20150302 020000 en B x 2", "bad_number")]
+    skipped = spark.read.option("header", "true").csv(f"{root}/typed/skipped_files").collect()
+    assert sorted(r.file_path.rpartition("/")[2] for r in skipped) == ["notes.txt", "pagecounts-2015030-000000.gz"]

@@ -11,7 +11,7 @@ from pageflow.functions.filenames import name_date, name_fits, name_time
 from pageflow.functions.timestamps import stamp_timestamp, time_text
 from pageflow.operators import deliveries as dl
 from pageflow.operators import traffic
-from pageflow.plans.upserts import run_load
+from pageflow.plans.upserts import read_quarantine, run_load
 from pageflow.sources.report import read_report, write_report
 from pageflow.sources.text import read_delimited, read_lines, read_raw_log_files
 
@@ -140,8 +140,10 @@ def test_load_is_idempotent_and_delimited_reader(spark):
     first = sorted(run_load(lines, out).collect())
     second = sorted(run_load(lines, out).collect())
     assert first == second and len(first) == 2
-    assert {r.reason for r in spark.read.parquet(f"{out}/quarantine").collect()} == {"short"}
-    assert sorted(d for d in os.listdir(f"{out}/pageviews") if d.startswith("date=")) == ["date=20150301", "date=20150302"]
+    assert [tuple(r) for r in read_quarantine(spark, out).collect()] == [("bad", "short")]
+    dates = sorted(d for d in os.listdir(f"{out}/load/kind=pageviews") if d.startswith("date="))
+    assert dates == ["date=20150301", "date=20150302"]
+    assert run_load(lines.limit(0), out).count() == 0
     text = tempfile.mkdtemp(prefix="delim-")
     with open(f"{text}/part.txt", "w") as f:
         f.write('20150301 000000 de "Zitat 4 900\n20150301 000000 en A\n')

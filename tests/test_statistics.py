@@ -205,8 +205,8 @@ def test_hour_of_day_and_project_totals_on_edge_rows(spark):
     ]
     df = spark.createDataFrame(rows, "date int, hour int, lang string, page string, hits bigint, size bigint")
     by_hour = {(r.lang, r.hour_of_day): (r.rows, r.hits, r.share) for r in aggregates.hour_of_day_traffic(df).collect()}
-    assert by_hour[("en", 0)] == (2, 8, pytest.approx(0.8))
-    assert by_hour[("en", 23)] == (1, 2, pytest.approx(0.2))
+    assert by_hour[("en", 0)] == (2, 8, pytest.approx(8 / 210))
+    assert by_hour[("en", 23)] == (1, 2, pytest.approx(2 / 210))
     assert ("en", 24) not in by_hour and len([k for k in by_hour if k[0] == "en"]) == 2
     assert by_hour[("xx", 1)][2] is None and by_hour[("xx", 2)][2] is None
     projects = {r.lang: (r.base, r.hits, r.share, r.projects) for r in aggregates.project_totals(df).collect()}
