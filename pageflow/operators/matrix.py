@@ -2,14 +2,14 @@
 
 A matrix row is an ``ARRAY<DOUBLE>`` column. Row-wise work stays in JVM
 expressions. The cross-product XᵀX runs one NumPy product per Arrow batch in
-each task and ships only a d × d partial per task, as d row arrays, so the
-shuffle carries (tasks × d²) numbers in (tasks × d) rows however tall the
-matrix is.
+each task and ships only sums, so the shuffle doesn't grow with the number of rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -40,60 +40,64 @@ def column_moments(df: DataFrame, features: str, width: int) -> DataFrame:
     )
 
 
-def _partial_gram_rows(width: int, column: str):
+def _blocks(batches: Iterator[pa.RecordBatch], column: str, width: int) -> Iterator[np.ndarray]:
+    """The rows of each batch as matrices of a bounded size."""
+    rows = max(1, PARTIAL_CELLS // width)
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            values = batch.column(column).slice(start, rows).flatten().to_numpy(zero_copy_only=False)
+            yield values.astype(np.float64).reshape(-1, width)
+
+
+def _partial_gram_rows(width: int, column: str, start: int, end: int):
+    """The task's part of rows ``start`` to ``end`` of the upper triangle."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        acc = np.zeros((width, width))
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            values = batch.column(column).flatten().to_numpy(zero_copy_only=False)
-            block = values.astype(np.float64).reshape(-1, width)
-            acc += block.T @ block
-        yield _upper_rows(acc, np.arange(width, dtype=np.int32))
+        acc = np.zeros((end - start, width - start))
+        for block in _blocks(batches, column, width):
+            acc += block[:, start:end].T @ block[:, start:]
+        yield from upper_rows((start + k, acc[k, k:]) for k in range(end - start))
 
     return run
 
 
-def _upper_rows(m: np.ndarray, rows: np.ndarray) -> pa.RecordBatch:
-    """Rows ``rows`` of a symmetric matrix as (i, upper): the values from the diagonal rightwards."""
-    width = m.shape[1]
-    upper = [m[i, i:] for i in rows]
-    offsets = np.concatenate([[0], np.cumsum([width - i for i in rows])]).astype(np.int32)
-    values = np.concatenate(upper) if upper else np.zeros(0)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(rows.astype(np.int32)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
-        names=["i", "upper"],
-    )
+#: Rows of a triangle are handed over in batches of so many.
+BATCH_ROWS = 64
 
 
-def _sum_rows(width: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            rows = batch.column("i").to_numpy(zero_copy_only=False)
-            uppers = batch.column("upper")
-            for k, i in enumerate(rows):
-                v = uppers[k].values.to_numpy(zero_copy_only=False)
-                if i in sums:
-                    sums[i] += v
-                else:
-                    sums[i] = v.astype(np.float64, copy=True)
-        keys = np.array(sorted(sums), dtype=np.int32)
-        m = np.zeros((width, width))
-        for i in keys:
-            m[i, i:] = sums[i]
-        yield _upper_rows(m, keys)
+def upper_rows(rows: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Rows (i, upper) of a symmetric matrix: the values from the diagonal rightwards."""
+    rows = iter(rows)
+    while part := list(islice(rows, BATCH_ROWS)):
+        offsets = np.cumsum([0, *(len(upper) for _, upper in part)]).astype(np.int32)
+        values = np.concatenate([upper for _, upper in part])
+        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+        yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in part], pa.int32()), lists], names=["i", "upper"])
 
-    return run
+
+def _sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        uppers = batch.column("upper")
+        for k, i in enumerate(batch.column("i").to_pylist()):
+            v = uppers[k].values.to_numpy(zero_copy_only=False)
+            if i in sums:
+                sums[i] += v
+            else:
+                sums[i] = v.astype(np.float64, copy=True)
+    yield from upper_rows(sorted(sums.items()))
 
 
 # Widest matrix whose per-task partial is shipped as one row per cell; a task
 # then emits at most 64 · 65 / 2 = 2,080 rows.
 CELL_ROWS_MAX_WIDTH = 64
 
+#: A task adds up at most so many cells at a time (32 MB), and multiplies blocks of at most so many.
+PARTIAL_CELLS = 4_000_000
+
 
 def _partial_gram_cells(width: int, column: str):
-    rows_of = _partial_gram_rows(width, column)
+    rows_of = _partial_gram_rows(width, column, 0, width)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for out in rows_of(batches):
@@ -111,24 +115,48 @@ def _partial_gram_cells(width: int, column: str):
     return run
 
 
+def summed_rows(partial: DataFrame, width: int) -> DataFrame:
+    """Partial triangles (i, upper) of all tasks added up, each row of the matrix in one place."""
+    tasks = min(width, int(partial.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    return partial.repartition(tasks, "i").mapInArrow(_sum_rows, ROWS)
+
+
+ROWS = "i int, upper array<double>"
+
+
+def gram_rows(df: DataFrame, features: str, width: int, partial_cells: int = PARTIAL_CELLS) -> DataFrame:
+    """The upper triangle of XᵀX by matrix row, (i, upper), for matrices of thousands of columns.
+
+    The triangle is cut into bands of rows with at most ``partial_cells`` cells, and each
+    band takes a pass of its own over ``df``: at 5,000 columns a task holds 32 MB instead of
+    200 MB, for four passes. For that width the product costs far more than reading. Partial
+    bands come from as many tasks as there are cores, not from every input split, so the shuffle
+    carries the triangle once for each core however tall the matrix is. ``features`` must be
+    complete vectors.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    rows = df.select(F.col(features).cast("array<double>").alias("x")).coalesce(cores)
+    bands, start = [], 0
+    while start < width:
+        end = min(width, start + max(1, partial_cells // (width - start)))
+        bands.append(rows.mapInArrow(_partial_gram_rows(width, "x", start, end), ROWS))
+        start = end
+    return summed_rows(reduce(DataFrame.unionAll, bands), width)
+
+
 def _gram_of_arrays(arrays: DataFrame, name: str, width: int) -> DataFrame:
     """Upper triangle (i, j, value) of XᵀX for an ``array<double>`` column without NULLs.
 
     Each task multiplies its Arrow batches into one width × width partial. Up
     to ``CELL_ROWS_MAX_WIDTH`` columns the partial is shipped as one row per
     cell and summed by a partial and final hash aggregate. Wider partials are
-    shipped as ``width`` rows, one array per matrix row, so the shuffle carries
-    tasks × width arrays rather than tasks × width² cells; rows are hashed by
-    ``i`` and summed by a streaming accumulator per ``i``, and only the final
+    shipped as one array per matrix row (:func:`gram_rows`), and only the final
     triangle is exploded into cells.
     """
     if width <= CELL_ROWS_MAX_WIDTH:
         cells = arrays.mapInArrow(_partial_gram_cells(width, name), "i int, j int, value double")
         return cells.groupBy("i", "j").agg(F.sum("value").alias("value"))
-    partial = arrays.mapInArrow(_partial_gram_rows(width, name), "i int, upper array<double>")
-    tasks = min(width, int(arrays.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-    summed = partial.repartition(tasks, "i").mapInArrow(_sum_rows(width), "i int, upper array<double>")
-    cells = summed.select("i", F.posexplode("upper").alias("k", "value"))
+    cells = gram_rows(arrays, name, width).select("i", F.posexplode("upper").alias("k", "value"))
     return cells.select("i", (F.col("i") + F.col("k")).cast("int").alias("j"), "value")
 
 
@@ -159,3 +187,15 @@ def collect_symmetric(gram: DataFrame, width: int) -> np.ndarray:
         m[r["i"], r["j"]] = r["value"]
         m[r["j"], r["i"]] = r["value"]
     return m
+
+
+def collect_rows(gram: DataFrame, width: int) -> np.ndarray:
+    """Gather an upper triangle by matrix row, (i, upper), into a symmetric matrix.
+
+    The table has width² / 2 values whatever the data size, 100 MB at 5,000 columns.
+    """
+    m = np.zeros((width, width))
+    for i, upper in zip(*(column.to_numpy() for column in gram.toArrow().select(["i", "upper"]).columns)):
+        m[i, i:] = upper
+        m[i:, i] = upper
+    return m
