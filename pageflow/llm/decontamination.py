@@ -22,8 +22,9 @@ from pageflow.llm.tables import stored
 #: ASCII characters that are not part of words become spaces; bytes.lower() has dealt with A-Z.
 _SEPARATORS = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
 
-#: Items are scanned for in blocks of at most about this many characters, each sent to all tasks.
-BLOCK_CHARS = 64_000_000
+#: Items are scanned for in blocks of at most about this many characters, each sent to all tasks. A full
+#: block takes about 250 MB in every Python worker.
+BLOCK_CHARS = 4_000_000
 
 HITS = "n_words bigint, hits array<struct<item_id: string, start: bigint, end: bigint>>"
 
@@ -89,9 +90,12 @@ def benchmark_hits(
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     if blocks > 1:  # stored, as every block must see the same numbers
         rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
-    parts = [_scanned(rows, [tuple(r) for r in items.where(block == b).collect()], window) for b in range(blocks)]
-    if blocks == 1:
-        return parts[0]
+    parts = []
+    for b in range(blocks):
+        part = _scanned(rows, [tuple(r) for r in items.where(block == b).collect()], window)
+        if blocks == 1:
+            return part
+        parts.append(stored(part, "benchmark-block"))  # one block at a time is in memory
     merged = reduce(DataFrame.unionAll, parts).groupBy("row")
     hits = F.flatten(F.collect_list("hits")).alias("hits")
     return merged.agg(F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), hits).drop("row")
@@ -125,7 +129,10 @@ def contamination(hits: DataFrame, one_in: int = 20) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without those of which a twentieth or more of the words repeats a benchmark."""
+    """``docs`` without those of which a twentieth or more of the words repeats a benchmark.
+
+    Rows with a NULL id always stay, and rows that share an id go if one of them does.
+    """
     found = contamination(benchmark_hits(docs, benchmark, id_col, text_col))
-    bad = found.where("contaminated").select(F.col("doc_id").alias("contaminated_id")).distinct()
-    return docs.join(bad, F.col(id_col) == F.col("contaminated_id"), "left_anti")
+    bad = found.where("contaminated").select("doc_id").distinct()
+    return docs.alias("doc").join(bad.alias("bad"), F.col(f"doc.{id_col}") == F.col("bad.doc_id"), "left_anti")

@@ -159,6 +159,5 @@ def detect_languages(docs: DataFrame, model: LanguageModel, text_col: str = "tex
 
     columns = ["lang_pred", "score", "mixture"]
     once = detect.asNondeterministic()  # else a filter on the result would run it a second time
-    return docs.drop(*columns).withColumn("found_languages", once(text_col)).select(
-        *[F.col(f"`{c}`") for c in docs.columns if c not in columns], "found_languages.*"
-    )
+    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in columns])
+    return docs.select(own.alias("doc"), once(text_col).alias("found")).select("doc.*", "found.*")

@@ -7,14 +7,18 @@ match and is removed; lines without words always stay.
 The join never compares all lines. Words are put in one global order, rare words
 first, and two sets that reach the threshold must share a word among the first
 few of each (the prefix). Pairs that meet there are cut by length, by the word's
-position and by a 64-bit parity map, whose differing bits never outnumber the
-differing words. That join is a semi join, which stops at a line's first partner;
-only the lines it leaves are paired and verified on their full sets. A word is
-known by a 32-bit hash.
+position and by 64-bit parity maps, whose differing bits never outnumber the
+differing words. What is left is verified on the words themselves.
+
+Before that, each line is compared with the earliest line that has the same two
+neighbours among its rarest words. That settles nearly all lines of large groups of
+near copies with a few comparisons each, so the join proper meets no such group.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,44 +27,63 @@ from pageflow.llm.tables import stored, stored_ids
 #: Words are counted in this many hash buckets; the counts only decide the order.
 RARITY_BUCKETS = 1 << 18
 
+#: A word's key has its rarity in the upper bits and a hash of the word in the others.
+HASH_BITS = 52
+
+#: Neighbouring pairs among a line's rarest words that look for an earlier copy.
+PAIRS = 5
+
+#: Sets of more words have a second parity map, as one fills up.
+LONG = 48
+
+LINE = ["doc_id", "line_no"]
+
+
+def _bucket(word_hash: Column) -> Column:
+    return word_hash.bitwiseAND(F.lit(RARITY_BUCKETS - 1)).cast("int")
+
 
 def _rarity(docs: DataFrame, text_col: str) -> Column:
-    """How often the words of each hash bucket occur, as a constant array."""
+    """How often the words of each hash bucket occur, on a scale up to 2,047, as a constant array."""
     word = F.explode(F.split(F.translate(text_col, "\n", " "), " ")).alias("word")
-    buckets = docs.select(word).groupBy(F.pmod(F.hash("word"), F.lit(RARITY_BUCKETS)).alias("b")).count()
-    counts = [0] * RARITY_BUCKETS
+    buckets = docs.select(word).groupBy(_bucket(F.xxhash64("word")).alias("b")).count()
+    levels = [0] * RARITY_BUCKETS
     for row in buckets.collect():  # at most one row per bucket
-        counts[row["b"]] = min(row["count"], 2**31 - 1)
-    return F.split(F.lit(",".join(map(str, counts))), ",").cast("array<int>")
+        levels[row["b"]] = int(32 * math.log2(row["count"])) << HASH_BITS
+    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
 
 
-def _word_set(line: Column, rarity: Column) -> Column:
-    """The hashes of a line's distinct words, rarest first."""
+def _word_keys(line: Column, rarity: Column) -> Column:
+    """The keys of a line's distinct words, rarest first."""
+    hashes = F.array_remove(F.array_distinct(F.transform(F.split(line, " "), lambda w: F.xxhash64(w))), F.xxhash64(F.lit("")))
+    return F.sort_array(F.transform(hashes, lambda h: F.get(rarity, _bucket(h)).bitwiseOR(F.shiftrightunsigned(h, 64 - HASH_BITS))))
 
-    def ranked(word: Column) -> Column:
-        h = F.hash(word)
-        count = F.get(rarity, F.pmod(h, F.lit(RARITY_BUCKETS))).cast("bigint")
-        return F.shiftleft(count, 32).bitwiseOR(h.cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF)))
 
-    words = F.array_remove(F.split(line, " "), "")
-    keys = F.sort_array(F.array_distinct(F.transform(words, ranked)))
-    return F.transform(keys, lambda k: F.shiftright(F.shiftleft(k, 32), 32).cast("int"))
+def _words(line: Column) -> Column:
+    return F.array_remove(F.array_distinct(F.split(line, " ")), "")
 
 
-def _prefixes(lines: DataFrame, threshold: float) -> DataFrame:
-    """One row per line and prefix word, with the word's position in the set."""
-    size = F.size("words")
-    length = size - F.ceil(size * threshold - 1e-9).cast("int") + 1
-    return lines.select(
-        "doc_id", "line_no", size.alias("size"), "parity", F.posexplode(F.slice("words", F.lit(1), length)).alias("at", "word")
-    )
+def _parity(words: str, shift: int) -> Column:
+    """64 bits, each telling whether an odd number of words falls on it."""
+    return F.expr(f"aggregate({words}, 0L, (bits, w) -> bits ^ shiftleft(1L, int(shiftright(w, {shift}) & 63)))")
 
 
-def _may_match(threshold: float) -> str:
-    """Join condition on ``a`` and ``b``: same prefix word, and sizes and position allow enough shared words."""
-    return f"""a.word = b.word
-        AND a.size >= b.size * {threshold} - 1e-9 AND b.size >= a.size * {threshold} - 1e-9
-        AND least(a.size - a.at, b.size - b.at) >= {_needed(threshold)}"""
+def _distinct_sets(lines: DataFrame, rarity: Column, threshold: float) -> DataFrame:
+    """The first line of each set of words: (doc_id, line_no, size, even, odd, prefix), with the keys of its rarest words."""
+    sets = lines.withColumn("words", _word_keys(F.col("line"), rarity)).withColumn("size", F.size("words"))
+    length = F.greatest(F.lit(PAIRS + 1), F.col("size") - F.ceil(F.col("size") * threshold - 1e-9).cast("int") + 1)
+    sets = sets.select(
+        *LINE,
+        "size",
+        _parity("words", 0).alias("even"),
+        F.when(F.col("size") > LONG, _parity("words", 6)).otherwise(F.lit(0).cast("bigint")).alias("odd"),
+        F.slice("words", F.lit(1), length).alias("prefix"),
+        # Where a single hash decides, sets are told apart by the words themselves.
+        F.when(F.col("size") < 4, F.array_join(F.array_sort(_words(F.col("line"))), " ")).alias("short"),
+        F.xxhash64("words").alias("hash"),
+    )
+    same = Window.partitionBy("hash", "size", "even", "short").orderBy(*LINE)
+    return sets.withColumn("copy", F.row_number().over(same)).where("copy = 1").drop("copy", "hash", "short")
 
 
 def _needed(threshold: float) -> str:
@@ -68,17 +91,43 @@ def _needed(threshold: float) -> str:
     return f"ceil((a.size + b.size) * {threshold / (1 + threshold)!r} - 1e-9)"
 
 
-EARLIER = "(b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.line_no < a.line_no)"
-
-
-def _verified(met: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The lines ``a`` of the joined pairs whose word sets reach the threshold with ``b``'s."""
-    pairs = met.selectExpr("a.doc_id", "a.line_no", "b.doc_id AS other_id", "b.line_no AS other_no").distinct()
-    other = sets.selectExpr("doc_id AS other_id", "line_no AS other_no", "words AS other_words")
-    both = pairs.join(sets, ["doc_id", "line_no"]).join(other, ["other_id", "other_no"])
+def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
+    """The lines of ``pairs`` (doc_id, line_no, other_id, other_no) whose words reach the threshold with the other's."""
+    pairs = stored_ids(pairs.distinct(), "line-pairs")
+    either = pairs.select(*LINE).unionAll(pairs.select("other_id", "other_no")).distinct()
+    texts = stored(lines.join(stored_ids(either, "paired-lines"), LINE, "left_semi"), "paired-texts")
+    other = texts.toDF("other_id", "other_no", "other_line")
+    both = pairs.join(texts, LINE).join(other, ["other_id", "other_no"])
+    both = both.select(*LINE, _words(F.col("line")).alias("words"), _words(F.col("other_line")).alias("other_words"))
     shared = F.size(F.array_intersect("words", "other_words"))
     near = shared >= threshold * (F.size("words") + F.size("other_words") - shared) - 1e-9
-    return both.where(near).select("doc_id", "line_no").distinct()
+    return both.where(near).select(*LINE).distinct()
+
+
+def _copies_of_earliest(sets: DataFrame) -> DataFrame:
+    """Pairs of a line and the earliest one with the same two neighbours among its rarest words."""
+    pairs = [F.when(F.col("size") > i + 1, F.xxhash64(F.get("prefix", F.lit(i)), F.get("prefix", F.lit(i + 1)))) for i in range(PAIRS)]
+    rows = sets.select(*LINE, F.explode(F.array_compact(F.array(*pairs))).alias("pair"))
+    earliest = F.first(F.struct(*LINE)).over(Window.partitionBy("pair").orderBy(*LINE))
+    met = rows.select(*LINE, earliest.alias("first")).where("first.doc_id <> doc_id OR first.line_no <> line_no")
+    return met.select(*LINE, F.col("first.doc_id").alias("other_id"), F.col("first.line_no").alias("other_no"))
+
+
+def _sharing_a_prefix(sets: DataFrame, settled: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of a line that isn't settled and an earlier one that share a prefix word and may reach the threshold."""
+    length = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9).cast("int") + 1
+    word = F.posexplode(F.slice("prefix", F.lit(1), length)).alias("at", "word")
+    needed = _needed(threshold)
+    fits = f"""a.word = b.word
+        AND a.size >= b.size * {threshold} - 1e-9 AND b.size >= a.size * {threshold} - 1e-9
+        AND bit_count(a.even ^ b.even) <= a.size + b.size - 2 * {needed}
+        AND (least(a.size, b.size) <= {LONG} OR bit_count(a.odd ^ b.odd) <= a.size + b.size - 2 * {needed})
+        AND least(a.size - a.at, b.size - b.at) >= {needed}
+        AND (b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.line_no < a.line_no)"""
+    columns = [*LINE, "size", "even", "odd"]
+    left = sets.join(settled, LINE, "left_anti").select(*columns, word)
+    met = left.alias("a").join(sets.select(*columns, word).alias("b"), F.expr(fits))
+    return met.selectExpr("a.doc_id", "a.line_no", "b.doc_id AS other_id", "b.line_no AS other_no")
 
 
 def repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", threshold: float = 0.8) -> DataFrame:
@@ -88,49 +137,29 @@ def repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where("trim(line) <> ''")
-    sets = lines.select("doc_id", "line_no", _word_set(F.col("line"), _rarity(docs, "text")).alias("words"))
-    same = Window.partitionBy(F.xxhash64("words"), F.hash("words")).orderBy("doc_id", "line_no")
-    first = sets.withColumn("copy", F.row_number().over(same)).where("copy = 1").drop("copy")
-    distinct = stored(first, "distinct-lines")
-
-    # The prefixes are stored so that both sides of a join read, and shuffle, the same rows.
-    parity = F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w & 63))")
-    close = f"bit_count(a.parity ^ b.parity) <= a.size + b.size - 2 * {_needed(threshold)}"
-    other = "(a.doc_id <> b.doc_id OR a.line_no <> b.line_no)"
-    index = stored(_prefixes(distinct.withColumn("parity", parity), threshold), "line-prefixes")
-    met = index.alias("a").join(index.alias("b"), F.expr(f"{_may_match(threshold)} AND {other} AND {close}"), "left_semi")
-    candidates = stored_ids(met.select("doc_id", "line_no").distinct(), "candidate-lines")
-
-    # Most later matches are found against the earliest line of one of their prefix words, which keeps the
-    # pairs few in a large group of near copies; the rest is compared with every earlier candidate.
-    line = ["doc_id", "line_no"]
-    sets = stored(distinct.join(candidates, line, "left_semi"), "candidate-sets")
-    index = stored(index.join(candidates, line, "left_semi"), "candidate-prefixes")
-    fits = F.expr(f"{_may_match(threshold)} AND {EARLIER} AND {close}")
-    earliest = index.groupBy("word").agg(F.min(F.struct(*line, "size", "parity", "at")).alias("first")).select("word", "first.*")
-    found = stored_ids(_verified(index.alias("a").join(earliest.alias("b"), fits), sets, threshold), "later-lines")
-    open_lines = index.join(found, line, "left_anti")
-    rest = _verified(open_lines.alias("a").join(index.alias("b"), fits), sets, threshold)
-    later = found.unionAll(rest)
-
-    kept = distinct.select("doc_id", "line_no").join(later, ["doc_id", "line_no"], "left_anti")
-    return lines.select("doc_id", "line_no").join(kept, ["doc_id", "line_no"], "left_anti")
+    sets = stored(_distinct_sets(lines, _rarity(docs, "text"), threshold), "line-sets")
+    settled = stored_ids(_verified(_copies_of_earliest(sets), lines, threshold), "later-lines")
+    later = settled.unionAll(_verified(_sharing_a_prefix(sets, settled, threshold), lines, threshold))
+    kept = sets.select(*LINE).join(later, LINE, "left_anti")
+    return lines.select(*LINE).join(kept, LINE, "left_anti")
 
 
 def dedup_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", threshold: float = 0.8) -> DataFrame:
-    """``docs`` with repeated lines cut from the text, and their number in ``lines_removed``.
+    """``docs`` with repeated lines cut from the text, their number in ``lines_removed`` and the share of characters left.
 
     Lines without words stay, and so do all lines of rows with a NULL id. A NULL
-    text stays NULL. Rows that share an id share its decisions.
+    text stays NULL. Rows that share an id share its decisions. Columns ``lines_removed``
+    and ``share_left`` that are there already are replaced; all others stay as they are.
     """
-    repeated = repeated_lines(docs, text_col, id_col, threshold).groupBy(F.col("doc_id").alias("cut_id"))
-    repeated = stored_ids(repeated.agg(F.collect_set("line_no").alias("cut_lines")), "repeated-lines")
-    lines = F.split(F.col(text_col), "\n")
-    stays = F.filter(lines, lambda line, n: (F.trim(line) == "") | ~F.array_contains("cut_lines", n))
-    joined = docs.drop("lines_removed").join(repeated, F.col(id_col) == F.col("cut_id"), "left")
-    cut = F.col("cut_lines").isNotNull()
-    return (
-        joined.withColumn("lines_removed", F.when(cut, F.size("cut_lines")).otherwise(0))
-        .withColumn(text_col, F.when(cut, F.array_join(stays, "\n")).otherwise(F.col(text_col)))
-        .drop("cut_id", "cut_lines")
-    )
+    repeated = repeated_lines(docs, text_col, id_col, threshold).groupBy("doc_id")
+    repeated = stored_ids(repeated.agg(F.collect_set("line_no").alias("cut")), "repeated-lines")
+    docs = docs.drop("lines_removed", "share_left")
+    own = [F.col(f"doc.{c}").alias(c) for c in docs.columns]
+    joined = docs.alias("doc").join(repeated.alias("found"), F.col(f"doc.{id_col}") == F.col("found.doc_id"), "left")
+    text, cut = F.col(f"doc.{text_col}"), F.col("found.cut")
+    stays = F.filter(F.split(text, "\n"), lambda line, n: (F.trim(line) == "") | ~F.array_contains(cut, n))
+    left = F.when(cut.isNotNull(), F.array_join(stays, "\n")).otherwise(text)
+    own[docs.columns.index(text_col)] = left.alias(text_col)
+    cut_docs = joined.select(*own, F.when(cut.isNotNull(), F.size(cut)).otherwise(0).alias("lines_removed"), F.length(text).alias("share_left"))
+    share = F.when(F.col("lines_removed") > 0, F.length(text_col) / F.col("share_left")).otherwise(1.0)
+    return cut_docs.withColumn("share_left", share)

@@ -14,6 +14,7 @@ fit in one task and no output grows with its square.
 from __future__ import annotations
 
 import functools
+import re
 from collections.abc import Callable, Iterator
 from math import comb
 from zlib import crc32
@@ -38,8 +39,17 @@ _FACTORS = _RANDOM.integers(1, 1 << 63, VALUES, np.uint64) * np.uint64(2) + np.u
 _SHIFTS = _RANDOM.integers(0, 1 << 63, VALUES, np.uint64)
 
 
+#: Characters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff])")
+
+
 def ngrams(text: str, n: int = 5) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct runs of ``n`` lower-cased words; a shorter text is one run."""
+    """Sorted 64-bit hashes of the distinct runs of ``n`` lower-cased words; a shorter text is one run.
+
+    Words end at white space; in scripts without it, each character is a word.
+    """
+    if not text.isascii():
+        text = UNSPACED.sub(r" \1 ", text)
     words = text.lower().encode("utf-8", "replace").split()
     hashes = np.fromiter(map(crc32, words), np.uint64, len(words))
     n = min(n, len(words))
@@ -192,6 +202,8 @@ def _verify(n: int, threshold: float) -> Callable[[pa.Table], pa.RecordBatch]:
     """Pairs of a cell whose n-grams reach the threshold."""
 
     def work(table: pa.Table) -> pa.RecordBatch:
+        rows = zip(_column(table, "cell").tolist(), _column(table, "text_id").tolist(), table["text"].to_pylist())
+        table = table.take(list({row: i for i, row in enumerate(rows)}.values()))  # repeated rows count once
         cell, block, alone = (_column(table, c) for c in ("cell", "block", "alone"))
         starts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]])) if len(cell) else []
         found = []
@@ -224,7 +236,8 @@ def near_duplicates(
     at least ``threshold``; a class is what links connect, named by its smallest id.
     ``copy_of`` is the smallest id with the same text but for case, and ``n_links``
     the number of other texts linked to it. A text that is NULL or has no word is
-    a class of its own. Rows with a NULL id are left out; ids should not repeat.
+    a class of its own. Rows with a NULL id are left out. Repeated rows have the same
+    result, each counting once as a link; rows that share an id only are in one class.
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
     signed = stored(_signatures(docs, n), "signatures")
@@ -251,6 +264,6 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the smallest id of each near-duplicate class; rows with a NULL id stay."""
-    later = near_duplicates(docs, id_col, text_col).where("doc_id <> class_id").select(F.col("doc_id").alias("later_id"))
-    return docs.join(later, F.col(id_col) == F.col("later_id"), "left_anti")
+    """``docs`` with the smallest id of each near-duplicate class; rows with a NULL id stay, and so do repeats of a row that stays."""
+    later = near_duplicates(docs, id_col, text_col).where("doc_id <> class_id").select("doc_id")
+    return docs.alias("doc").join(later.alias("later"), F.col(f"doc.{id_col}") == F.col("later.doc_id"), "left_anti")

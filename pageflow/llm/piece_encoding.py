@@ -11,9 +11,10 @@ Characters outside the vocabulary become byte pieces.
 from __future__ import annotations
 
 import functools
+import re
 from array import array
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
 
 import ahocorasick
 import numpy as np
@@ -29,8 +30,11 @@ SPACE = "▁"
 #: The score of positions not reached yet.
 NEVER = float("-inf")
 
-#: Words a worker keeps; segmenting one anew costs more than a library call.
-KEPT_WORDS = 300_000
+#: Words, and parts of words, that a worker keeps; segmenting one anew costs more than a library call.
+KEPT_WORDS = 200_000
+
+#: Where letters and digits meet other characters.
+EDGE = re.compile(r"(?<=\w)(?=\W)|(?<=\W)(?=\w)")
 
 #: A worker remembers for so many pairs of pieces whether one may follow the other.
 KEPT_PAIRS = 400_000
@@ -46,27 +50,51 @@ class PieceModel:
     def __init__(self, scores: dict[str, float], merges: bool):
         self.scores, self.merges = scores, merges
         self.follows: dict[tuple[str, str], bool] = {}
+        #: For each piece that merging can make, when it is made (best score first) and the two pieces it is made of.
+        self.made: dict[str, int] = {}
+        self.halves: dict[str, tuple[str, str]] = {}
+        self.order = {p: i for i, p in enumerate(sorted(scores, key=lambda p: -scores[p]))}
         self.automaton = ahocorasick.Automaton()
         for piece in scores:
-            if not merges or self.merged(piece) == [piece]:
+            if not merges or self._can_make(piece):
                 self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
 
-    def merged(self, text: str) -> list[str]:
-        """Merge the best pair of neighbours, the leftmost of equals, until none is a piece."""
-        parts, score = list(text), self.scores.get
+    def _can_make(self, piece: str) -> bool:
+        """Merge the best pair of neighbours, the leftmost of equals, until none is a piece; only ``piece`` may be left."""
+        parts, order, halves = list(piece), self.order.get, None
         while True:
-            pairs = [(-s, i) for i, (a, b) in enumerate(pairwise(parts)) if (s := score(a + b)) is not None]
+            pairs = [(made, i) for i, (a, b) in enumerate(pairwise(parts)) if (made := order(a + b)) is not None]
             if not pairs:
-                return parts
+                break
             i = min(pairs)[1]
+            halves = parts[i], parts[i + 1]
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        if halves and len(parts) == 1:
+            self.made[piece], self.halves[piece] = self.order[piece], halves
+        return len(parts) == 1
 
     def may_follow(self, last: str, piece: str) -> bool:
-        """Whether merging would leave both pieces as they are."""
+        """Whether merging would leave both pieces as they are.
+
+        Takes the two apart again, the latest merge first. At each step, a piece across their
+        border that is made before the merge just undone would have been made instead.
+        """
+        order, made, halves = self.order.get, self.made.get, self.halves
+        a, b, limit = last, piece, len(self.order)
+        while order(a + b, limit) >= limit:
+            made_a, made_b = made(a, -1), made(b, -1)
+            if made_a > made_b:
+                limit, a = made_a, halves[a][1]
+            elif made_b >= 0:
+                limit, b = made_b + 1, halves[b][0]  # of equal merges, the left one comes first
+            else:
+                break
+        else:
+            a = ""
         if len(self.follows) > KEPT_PAIRS:
             self.follows.clear()
-        known = self.follows[last, piece] = self.merged(last + piece) == [last, piece]
+        known = self.follows[last, piece] = a != ""
         return known
 
     def segment(self, text: str) -> list[str]:
@@ -108,7 +136,9 @@ class PieceCodec:
         as_bytes = {i: int(self.pieces[i][3:5], 16) for i in range(size) if self.library.is_byte(i)}
         self.plain = plain = {p: i for i, p in enumerate(self.pieces) if i not in as_bytes and i not in special}
         self.byte_ids = {b: i for i, b in as_bytes.items()}
-        self.words = WordCache(lambda words: map(self._encode_word, words), KEPT_WORDS)
+        self.neighbours = {a + b for piece in plain for a, b in pairwise(piece)}
+        self.words = WordCache(self._encode_words, KEPT_WORDS)
+        self.parts = WordCache(lambda parts: map(self._encode_part, parts), KEPT_WORDS)
         self.bytes = {i: bytes([b]) for i, b in as_bytes.items()}
         self.bytes |= {i: b"" for i in special}
         self.bytes |= {i: p.replace(SPACE, " ").encode() for p, i in plain.items()}
@@ -118,9 +148,19 @@ class PieceCodec:
         """Built when a text is first encoded; a worker that only decodes does without."""
         return PieceModel({p: self.library.get_score(i) for p, i in self.plain.items()}, merges=True)
 
-    def _encode_word(self, word: str) -> bytes:
-        """The word's ids as 32-bit integers, which take a fraction of the memory of a tuple."""
-        pieces = self.table.segment(SPACE + word)
+    def _parts(self, word: str) -> list[str]:
+        """``word`` cut where no piece holds both characters, so that punctuation makes no new words."""
+        cuts = [i for m in EDGE.finditer(word) if word[(i := m.start()) - 1 : i + 1] not in self.neighbours]
+        return [word[a:b] for a, b in pairwise([0, *cuts, len(word)])]
+
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        parts = [self._parts(SPACE + word) for word in words]
+        ids = iter(self.parts.of(list(chain.from_iterable(parts))))
+        return (b"".join(islice(ids, len(own))) for own in parts)
+
+    def _encode_part(self, part: str) -> bytes:
+        """The part's ids as 32-bit integers, which take a fraction of the memory of a tuple."""
+        pieces = self.table.segment(part)
         ids = list(map(self.plain.get, pieces))
         if None in ids:
             known = ([i] if i is not None else [self.byte_ids[b] for b in p.encode()] for p, i in zip(pieces, ids))

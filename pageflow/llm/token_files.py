@@ -31,6 +31,9 @@ from tokenizers import Tokenizer
 from pageflow.llm.tables import stored
 from pageflow.llm.units import WordCache, split_at_spaces
 
+#: Words a worker keeps; most texts then need no library call for words seen before.
+KEPT_WORDS = 500_000
+
 #: Sequences in a record batch.
 BATCH = 256
 
@@ -49,7 +52,7 @@ class ByteEncoder:
         probe = [] if pre is None else [word for word, _ in pre.pre_tokenize_str("a b! c")]
         self.by_word = self.library.normalizer is None and probe == ["a", "Ġb", "!", "Ġc"]
         self.type = np.uint16 if self.library.get_vocab_size() <= 1 << 16 else np.uint32
-        self.words = WordCache(lambda words: self._encode([f" {w}" for w in words]))
+        self.words = WordCache(lambda words: self._encode([f" {w}" for w in words]), KEPT_WORDS)
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         code = "H" if self.type is np.uint16 else "I"

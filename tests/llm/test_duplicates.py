@@ -5,7 +5,11 @@ from __future__ import annotations
 import itertools
 import random
 
+from pyspark.sql import functions as F
+
 from pageflow.llm.components import connected_components
+from pageflow.llm.decontamination import drop_contaminated
+from pageflow.llm.language_mixture import detect_languages, fit_languages
 from pageflow.llm.line_dedup import dedup_lines
 from pageflow.llm.ngram_join import drop_near_duplicates, near_duplicates
 
@@ -52,6 +56,31 @@ def test_near_duplicates_match_all_pairs(make_docs, prose):
     assert [rows[i].class_id for i in rows] == [root[c] for c in copy_of]
 
 
+def test_near_copies_without_spaces_and_repeated_rows(make_docs, spark):
+    # Made-up Chinese and Thai characters in random order.
+    rng = random.Random(4)
+    chinese, thai = ("".join(chr(rng.randrange(low, high)) for _ in range(600)) for low, high in ((0x4E00, 0x9FFF), (0xE01, 0xE2E)))
+    texts = [chinese, chinese[:300] + "人" + chinese[301:], thai, thai[:-1], chinese[::-1]]
+    docs = make_docs(texts)
+    found = {r.doc_id: (r.class_id, r.n_links) for r in near_duplicates(docs).collect()}
+    assert found == {0: (0, 1), 1: (0, 1), 2: (2, 1), 3: (2, 1), 4: (4, 0)}
+    twice = {(r.doc_id, r.class_id, r.n_links) for r in near_duplicates(docs.unionAll(docs)).collect()}
+    assert twice == {(i, *found[i]) for i in found}
+
+
+def test_columns_of_the_input_survive(make_docs, prose, spark):
+    text = prose(60, 1)
+    benchmark = spark.createDataFrame([("q", prose(40, 3))], "item_id string, text string")
+    docs = make_docs([text, text + "\nmore", prose(60, 2)])
+    names = ["later", "later_id", "cut", "cut_id", "cut_lines", "found", "found_languages", "bad", "contaminated_id", "doc", "row", "hits"]
+    wide = docs.select("*", *[F.lit("mine").alias(n) for n in names])
+    model = fit_languages(docs.withColumn("lang", F.lit("en")))
+    for result in drop_near_duplicates(wide), dedup_lines(wide), drop_contaminated(wide, benchmark), detect_languages(wide, model):
+        assert result.columns[: len(wide.columns)] == wide.columns
+        rows = result.collect()
+        assert rows and all(r[n] == "mine" for r in rows for n in names)
+
+
 def test_one_document_of_each_class_stays(make_docs, prose):
     text = prose(60, 1)
     docs = make_docs([text, text, None, None, prose(60, 2)])
@@ -68,6 +97,30 @@ def test_components_of_a_long_path(spark):
     assert found == {**dict.fromkeys(range(41), 0), 99: 99, 100: 99}
 
 
+def murmur(word, seed=42):
+    """Spark's 32-bit hash of a text whose length is a multiple of four bytes."""
+    h = seed
+    for i in range(0, len(word), 4):
+        k = int.from_bytes(word[i : i + 4].encode(), "little") * 0xCC9E2D51 & 0xFFFFFFFF
+        k = (k << 15 | k >> 17) * 0x1B873593 & 0xFFFFFFFF
+        h ^= k & 0xFFFFFFFF
+        h = ((h << 13 | h >> 19) & 0xFFFFFFFF) * 5 + 0xE6546B64 & 0xFFFFFFFF
+    return h
+
+
+def test_words_with_equal_hashes_are_different_lines(make_docs, spark):
+    seen, pair = {}, None
+    for n in itertools.count(10_000_000):
+        h = murmur(str(n))
+        if h in seen:
+            pair = [str(seen[h]), str(n)]
+            break
+        seen[h] = n
+    a, b = spark.createDataFrame([(w,) for w in pair], "w string").select(F.hash("w")).collect()
+    assert a == b
+    assert [r.text for r in dedup_lines(make_docs(pair)).orderBy("doc_id").collect()] == pair
+
+
 def test_repeated_lines_match_all_pairs(make_docs, prose):
     lines = [prose(n, n) for n in (1, 3, 5, 12, 20, 40, 90)]
     near = [edited(line, max(1, len(line.split()) // k), 7 * k) for line in lines[2:] for k in (8, 12, 30)]
