@@ -23,10 +23,14 @@ def identify_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     return known.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
+#: A document of which line dedup leaves less than this is a near copy of earlier text, not one of its own.
+LEAST_LEFT = 0.2
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut lines that nearly repeat an earlier one; documents of which no word is left go."""
+    """Cut lines that nearly repeat an earlier one, and drop near copies, of which only scraps would stay."""
     cut = line_dedup.dedup_lines(docs)
-    left = cut.where((F.col("lines_removed") == 0) | (F.trim(F.translate("text", "\n", " ")) != ""))
+    left = cut.where((F.col("share_left") >= LEAST_LEFT) & ((F.col("lines_removed") == 0) | (F.trim(F.translate("text", "\n", " ")) != "")))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
