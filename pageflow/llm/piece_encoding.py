@@ -31,13 +31,13 @@ SPACE = "▁"
 NEVER = float("-inf")
 
 #: Words, and parts of words, that a worker keeps; segmenting one anew costs more than a library call.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 250_000
 
 #: Where letters and digits meet other characters.
 EDGE = re.compile(r"(?<=\w)(?=\W)|(?<=\W)(?=\w)")
 
 #: A worker remembers for so many pairs of pieces whether one may follow the other.
-KEPT_PAIRS = 400_000
+KEPT_PAIRS = 200_000
 
 
 class PieceModel:
