@@ -34,7 +34,7 @@ HASH_BITS = 52
 PAIRS = 5
 
 #: Sets of more words have a second parity map, as one fills up.
-LONG = 48
+LONG = 64
 
 LINE = ["doc_id", "line_no"]
 
@@ -116,7 +116,8 @@ def _copies_of_earliest(sets: DataFrame) -> DataFrame:
 def _sharing_a_prefix(sets: DataFrame, settled: DataFrame, threshold: float) -> DataFrame:
     """Pairs of a line that isn't settled and an earlier one that share a prefix word and may reach the threshold."""
     length = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9).cast("int") + 1
-    word = F.posexplode(F.slice("prefix", F.lit(1), length)).alias("at", "word")
+    # A shorter hash makes for less to shuffle; the few more pairs that it lets meet are verified like all others.
+    word = F.posexplode(F.transform(F.slice("prefix", F.lit(1), length), lambda key: F.hash(key))).alias("at", "word")
     needed = _needed(threshold)
     fits = f"""a.word = b.word
         AND a.size >= b.size * {threshold} - 1e-9 AND b.size >= a.size * {threshold} - 1e-9

@@ -30,8 +30,8 @@ SPACE = "▁"
 #: The score of positions not reached yet.
 NEVER = float("-inf")
 
-#: Words, and parts of words, that a worker keeps; segmenting one anew costs more than a library call.
-KEPT_WORDS = 250_000
+#: Words, and parts of words, that a worker keeps. They stay in memory while the worker runs other jobs.
+KEPT_WORDS, KEPT_PARTS = 150_000, 100_000
 
 #: Where letters and digits meet other characters.
 EDGE = re.compile(r"(?<=\w)(?=\W)|(?<=\W)(?=\w)")
@@ -138,7 +138,7 @@ class PieceCodec:
         self.byte_ids = {b: i for i, b in as_bytes.items()}
         self.neighbours = {a + b for piece in plain for a, b in pairwise(piece)}
         self.words = WordCache(self._encode_words, KEPT_WORDS)
-        self.parts = WordCache(lambda parts: map(self._encode_part, parts), KEPT_WORDS)
+        self.parts = WordCache(lambda parts: map(self._encode_part, parts), KEPT_PARTS)
         self.bytes = {i: bytes([b]) for i, b in as_bytes.items()}
         self.bytes |= {i: b"" for i in special}
         self.bytes |= {i: p.replace(SPACE, " ").encode() for p, i in plain.items()}
