@@ -7,7 +7,7 @@ match and is removed; lines without words always stay.
 The join never compares all lines. Words are put in one global order, rare words
 first, and two sets that reach the threshold must share a word among the first
 few of each (the prefix). Pairs that meet there are cut by length, by the word's
-position and by 64-bit parity maps, whose differing bits never outnumber the
+position and by a 128-bit parity map, whose differing bits never outnumber the
 differing words. What is left is verified on the words themselves.
 
 Before that, each line is compared with the earliest line that has the same two
@@ -33,9 +33,6 @@ HASH_BITS = 52
 #: Neighbouring pairs among a line's rarest words that look for an earlier copy.
 PAIRS = 5
 
-#: Sets of more words have a second parity map, as one fills up.
-LONG = 64
-
 LINE = ["doc_id", "line_no"]
 
 
@@ -63,9 +60,9 @@ def _words(line: Column) -> Column:
     return F.array_remove(F.array_distinct(F.split(line, " ")), "")
 
 
-def _parity(words: str, shift: int) -> Column:
-    """64 bits, each telling whether an odd number of words falls on it."""
-    return F.expr(f"aggregate({words}, 0L, (bits, w) -> bits ^ shiftleft(1L, int(shiftright(w, {shift}) & 63)))")
+def _parity(half: int) -> Column:
+    """64 bits, each telling whether an odd number of the words in one ``half`` falls on it."""
+    return F.expr(f"aggregate(filter(words, w -> (w & 1) = {half}), 0L, (bits, w) -> bits ^ shiftleft(1L, int(shiftright(w, 1) & 63)))")
 
 
 def _distinct_sets(lines: DataFrame, rarity: Column, threshold: float) -> DataFrame:
@@ -75,8 +72,8 @@ def _distinct_sets(lines: DataFrame, rarity: Column, threshold: float) -> DataFr
     sets = sets.select(
         *LINE,
         "size",
-        _parity("words", 0).alias("even"),
-        F.when(F.col("size") > LONG, _parity("words", 6)).otherwise(F.lit(0).cast("bigint")).alias("odd"),
+        _parity(0).alias("even"),
+        _parity(1).alias("odd"),
         F.slice("words", F.lit(1), length).alias("prefix"),
         # Where a single hash decides, sets are told apart by the words themselves.
         F.when(F.col("size") < 4, F.array_join(F.array_sort(_words(F.col("line"))), " ")).alias("short"),
@@ -121,8 +118,7 @@ def _sharing_a_prefix(sets: DataFrame, settled: DataFrame, threshold: float) ->
     needed = _needed(threshold)
     fits = f"""a.word = b.word
         AND a.size >= b.size * {threshold} - 1e-9 AND b.size >= a.size * {threshold} - 1e-9
-        AND bit_count(a.even ^ b.even) <= a.size + b.size - 2 * {needed}
-        AND (least(a.size, b.size) <= {LONG} OR bit_count(a.odd ^ b.odd) <= a.size + b.size - 2 * {needed})
+        AND bit_count(a.even ^ b.even) + bit_count(a.odd ^ b.odd) <= a.size + b.size - 2 * {needed}
         AND least(a.size - a.at, b.size - b.at) >= {needed}
         AND (b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.line_no < a.line_no)"""
     columns = [*LINE, "size", "even", "odd"]

@@ -109,3 +109,14 @@ def test_hosts_are_judged_by_their_own_links(spark):
     found = judge_pages(df, [Rule("block", "net")]).orderBy("page_id").collect()
     assert [r.verdict for r in found] == [p[2] for p in pages]
     assert abs(found[0].risk - 0.85) < 1e-9 and abs(found[5].risk - 0.85 / 4) < 1e-9 and found[-1].risk == 1
+
+
+def test_support_does_not_thin_out(spark):
+    """A host is judged alike whether its trusted supporter links to it alone or to others as well."""
+    rules = [Rule("block", "bad.net"), Rule("allow", "good.org")]
+    for others in ([], [f"site{i}.org" for i in range(4)]):
+        links = "".join(f'<a href="http://{h}/">x</a>' for h in ["torn.org", *others])
+        pages = [("http://good.org/", links), ("http://torn.org/", '<a href="http://bad.net/">x</a>')]
+        df = spark.createDataFrame([(i, u, h) for i, (u, h) in enumerate(pages)], "page_id bigint, url string, html string")
+        [torn] = judge_pages(df, rules).where("page_id = 1").collect()
+        assert torn.verdict == "allow" and abs(torn.risk - 0.85) < 1e-9 and abs(torn.support - 0.85) < 1e-9
