@@ -10,9 +10,9 @@ few of each (the prefix). Pairs that meet there are cut by length, by the word's
 position and by a 128-bit parity map, whose differing bits never outnumber the
 differing words. What is left is verified on the words themselves.
 
-Before that, each line is compared with the earliest line that has the same two
-neighbours among its rarest words. That settles nearly all lines of large groups of
-near copies with a few comparisons each, so the join proper meets no such group.
+Before that, each line is compared with two lines for each of its prefix words: the
+earliest that has the word, and the last one before it. That settles nearly all lines of large groups of near copies with a few
+comparisons each, so the join proper meets no such group.
 """
 
 from __future__ import annotations
@@ -30,9 +30,6 @@ RARITY_BUCKETS = 1 << 18
 #: A word's key has its rarity in the upper bits and a hash of the word in the others.
 HASH_BITS = 52
 
-#: Neighbouring pairs among a line's rarest words that look for an earlier copy.
-PAIRS = 5
-
 LINE = ["doc_id", "line_no"]
 
 
@@ -40,10 +37,10 @@ def _bucket(word_hash: Column) -> Column:
     return word_hash.bitwiseAND(F.lit(RARITY_BUCKETS - 1)).cast("int")
 
 
-def _rarity(docs: DataFrame, text_col: str) -> Column:
+def _rarity(lines: DataFrame) -> Column:
     """How often the words of each hash bucket occur, on a scale up to 2,047, as a constant array."""
-    word = F.explode(F.split(F.translate(text_col, "\n", " "), " ")).alias("word")
-    buckets = docs.select(word).groupBy(_bucket(F.xxhash64("word")).alias("b")).count()
+    word = F.explode(F.split("line", " ")).alias("word")
+    buckets = lines.select(word).groupBy(_bucket(F.xxhash64("word")).alias("b")).count()
     levels = [0] * RARITY_BUCKETS
     for row in buckets.collect():  # at most one row per bucket
         levels[row["b"]] = int(32 * math.log2(row["count"])) << HASH_BITS
@@ -53,7 +50,9 @@ def _rarity(docs: DataFrame, text_col: str) -> Column:
 def _word_keys(line: Column, rarity: Column) -> Column:
     """The keys of a line's distinct words, rarest first."""
     hashes = F.array_remove(F.array_distinct(F.transform(F.split(line, " "), lambda w: F.xxhash64(w))), F.xxhash64(F.lit("")))
-    return F.sort_array(F.transform(hashes, lambda h: F.get(rarity, _bucket(h)).bitwiseOR(F.shiftrightunsigned(h, 64 - HASH_BITS))))
+    # Arrays that can't hold a NULL are sorted as plain numbers, which is much faster.
+    level = lambda h: F.coalesce(F.get(rarity, _bucket(h)), F.lit(0))
+    return F.sort_array(F.transform(hashes, lambda h: level(h).bitwiseOR(F.shiftrightunsigned(h, 64 - HASH_BITS))))
 
 
 def _words(line: Column) -> Column:
@@ -66,15 +65,16 @@ def _parity(half: int) -> Column:
 
 
 def _distinct_sets(lines: DataFrame, rarity: Column, threshold: float) -> DataFrame:
-    """The first line of each set of words: (doc_id, line_no, size, even, odd, prefix), with the keys of its rarest words."""
+    """The first line of each set of words: (doc_id, line_no, size, even, odd, prefix), with hashes of the rarest words."""
     sets = lines.withColumn("words", _word_keys(F.col("line"), rarity)).withColumn("size", F.size("words"))
-    length = F.greatest(F.lit(PAIRS + 1), F.col("size") - F.ceil(F.col("size") * threshold - 1e-9).cast("int") + 1)
+    length = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9).cast("int") + 1
     sets = sets.select(
         *LINE,
         "size",
         _parity(0).alias("even"),
         _parity(1).alias("odd"),
-        F.slice("words", F.lit(1), length).alias("prefix"),
+        # A shorter hash makes for less to shuffle; the few more pairs that it lets meet are verified like all others.
+        F.transform(F.slice("words", F.lit(1), length), lambda key: F.hash(key)).alias("prefix"),
         # Where a single hash decides, sets are told apart by the words themselves.
         F.when(F.col("size") < 4, F.array_join(F.array_sort(_words(F.col("line"))), " ")).alias("short"),
         F.xxhash64("words").alias("hash"),
@@ -83,11 +83,6 @@ def _distinct_sets(lines: DataFrame, rarity: Column, threshold: float) -> DataFr
     return sets.withColumn("copy", F.row_number().over(same)).where("copy = 1").drop("copy", "hash", "short")
 
 
-def _needed(threshold: float) -> str:
-    """Shared words that sets of these sizes need to reach the threshold."""
-    return f"ceil((a.size + b.size) * {threshold / (1 + threshold)!r} - 1e-9)"
-
-
 def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame:
     """The lines of ``pairs`` (doc_id, line_no, other_id, other_no) whose words reach the threshold with the other's."""
     pairs = stored_ids(pairs.distinct(), "line-pairs")
@@ -101,29 +96,39 @@ def _verified(pairs: DataFrame, lines: DataFrame, threshold: float) -> DataFrame
     return both.where(near).select(*LINE).distinct()
 
 
-def _copies_of_earliest(sets: DataFrame) -> DataFrame:
-    """Pairs of a line and the earliest one with the same two neighbours among its rarest words."""
-    pairs = [F.when(F.col("size") > i + 1, F.xxhash64(F.get("prefix", F.lit(i)), F.get("prefix", F.lit(i + 1)))) for i in range(PAIRS)]
-    rows = sets.select(*LINE, F.explode(F.array_compact(F.array(*pairs))).alias("pair"))
-    earliest = F.first(F.struct(*LINE)).over(Window.partitionBy("pair").orderBy(*LINE))
-    met = rows.select(*LINE, earliest.alias("first")).where("first.doc_id <> doc_id OR first.line_no <> line_no")
-    return met.select(*LINE, F.col("first.doc_id").alias("other_id"), F.col("first.line_no").alias("other_no"))
+def _may_match(threshold: float) -> str:
+    """Whether sizes and parity maps let a and b reach the threshold."""
+    # Double literals: Spark would compute with plain decimal ones in slow exact arithmetic.
+    return f"""a.size >= b.size * {threshold!r}D - 1e-9D AND b.size >= a.size * {threshold!r}D - 1e-9D
+        AND bit_count(a.even ^ b.even) + bit_count(a.odd ^ b.odd) <= a.size + b.size - 2 * {_needed(threshold)}"""
+
+
+def _needed(threshold: float) -> str:
+    """Shared words that a and b need to reach the threshold."""
+    return f"ceil((a.size + b.size) * {threshold / (1 + threshold)!r}D - 1e-9D)"
+
+
+def _first_and_last_before(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of a line and the first and the last one before it with the same prefix word, if they may reach the threshold."""
+    line = F.struct(*LINE, "size", "even", "odd")
+    words = sets.select(*LINE, "size", "even", "odd", F.explode("prefix").alias("word"))
+    order = Window.partitionBy("word").orderBy(*LINE)
+    last = F.lag(line).over(order)
+    before = F.when(last.isNotNull(), F.array(F.first(line).over(order), last))
+    met = words.select(line.alias("a"), before.alias("before")).select("a", F.explode("before").alias("b"))
+    met = met.where("a.doc_id <> b.doc_id OR a.line_no <> b.line_no").where(_may_match(threshold))
+    return met.selectExpr("a.doc_id", "a.line_no", "b.doc_id AS other_id", "b.line_no AS other_no")
 
 
 def _sharing_a_prefix(sets: DataFrame, settled: DataFrame, threshold: float) -> DataFrame:
     """Pairs of a line that isn't settled and an earlier one that share a prefix word and may reach the threshold."""
-    length = F.col("size") - F.ceil(F.col("size") * threshold - 1e-9).cast("int") + 1
-    # A shorter hash makes for less to shuffle; the few more pairs that it lets meet are verified like all others.
-    word = F.posexplode(F.transform(F.slice("prefix", F.lit(1), length), lambda key: F.hash(key))).alias("at", "word")
-    needed = _needed(threshold)
-    fits = f"""a.word = b.word
-        AND a.size >= b.size * {threshold} - 1e-9 AND b.size >= a.size * {threshold} - 1e-9
-        AND bit_count(a.even ^ b.even) + bit_count(a.odd ^ b.odd) <= a.size + b.size - 2 * {needed}
-        AND least(a.size - a.at, b.size - b.at) >= {needed}
-        AND (b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.line_no < a.line_no)"""
-    columns = [*LINE, "size", "even", "odd"]
-    left = sets.join(settled, LINE, "left_anti").select(*columns, word)
-    met = left.alias("a").join(sets.select(*columns, word).alias("b"), F.expr(fits))
+    marked = sets.join(settled.withColumn("open", F.lit(0)), LINE, "left").withColumn("open", F.coalesce("open", F.lit(1)))
+    words = marked.select(*LINE, "size", "even", "odd", "open", F.posexplode("prefix").alias("at", "word"))
+    # Both sides use the same columns, also in the test that a is open, so that Spark shuffles the rows only once.
+    fits = f"""a.word = b.word AND 2 * a.open > b.open
+        AND (b.doc_id < a.doc_id OR b.doc_id = a.doc_id AND b.line_no < a.line_no)
+        AND {_may_match(threshold)} AND least(a.size - a.at, b.size - b.at) >= {_needed(threshold)}"""
+    met = words.alias("a").join(words.alias("b"), F.expr(fits))
     return met.selectExpr("a.doc_id", "a.line_no", "b.doc_id AS other_id", "b.line_no AS other_no")
 
 
@@ -134,8 +139,8 @@ def repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where("doc_id IS NOT NULL")
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where("trim(line) <> ''")
-    sets = stored(_distinct_sets(lines, _rarity(docs, "text"), threshold), "line-sets")
-    settled = stored_ids(_verified(_copies_of_earliest(sets), lines, threshold), "later-lines")
+    sets = stored(_distinct_sets(lines, _rarity(lines), threshold), "line-sets")
+    settled = stored_ids(_verified(_first_and_last_before(sets, threshold), lines, threshold), "later-lines")
     later = settled.unionAll(_verified(_sharing_a_prefix(sets, settled, threshold), lines, threshold))
     kept = sets.select(*LINE).join(later, LINE, "left_anti")
     return lines.select(*LINE).join(kept, LINE, "left_anti")
