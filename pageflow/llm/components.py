@@ -31,6 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _linked(edges: DataFrame, larger: bool) -> DataFrame:
     """Link each ``a`` and its larger, or smaller, neighbours ``b`` to the smallest of them all."""
     smallest = edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("root")).withColumnRenamed("a", "of")
+    # Joined with a stored table, the edges of a node that has very many can be split over several tasks.
+    smallest = stored(smallest, "smallest-neighbours")
     met = edges.join(smallest, F.col("a") == F.col("of"))
     if larger:
         linked = met.where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b"))
