@@ -22,3 +22,12 @@ def decoded_title(page: Column | str) -> Column:
 def folded_title(page: Column | str) -> Column:
     """The decoded title in lower case: equal for spellings that differ only by encoding or letter case."""
     return F.lower(decoded_title(page))
+
+
+#: A character of a script that puts no spaces between words, or a run of other letters, marks and digits.
+_WORD = r"[\p{L}\p{M}\p{N}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]]|[\p{L}\p{M}\p{N}&&[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}]]+"
+
+
+def title_words(page: Column | str) -> Column:
+    """The words of the folded title, in order; each Han, Hiragana or Katakana character is one."""
+    return F.regexp_extract_all(folded_title(page), F.lit(_WORD), F.lit(0))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageflow.functions.timestamps import stamp_timestamp
-from pageflow.functions.titles import folded_title
+from pageflow.functions.titles import decoded_title, folded_title, title_words
 from pageflow.tables import stored
 
 #: Whole numbers beyond BIGINT, so that products and sums of hits stay exact.
@@ -149,3 +149,47 @@ def daily_pages(df: DataFrame) -> DataFrame:
     days = df.groupBy("date", "lang", "page").agg(F.count("*").alias("rows"), F.sum("hits").alias("hits"), other, *by_hour)
     listed = F.concat_ws(" ", *[F.concat(F.lit(f"{h}:"), F.col(f"hour{h}").cast("string")) for h in range(24)])
     return days.select("date", "lang", "page", "rows", "hits", listed.alias("hourly"), "other_hits")
+
+
+def compare_views(log: DataFrame, daily: DataFrame) -> DataFrame:
+    """Hits per date, lang and decoded title in two tables of page views, and whether they agree.
+
+    Columns: date, lang, title, log_hits, daily_hits (NULL without such a row), status
+    (``log_only``, ``daily_only``, ``same`` or ``differs``). NULL hits count as 0, and
+    NULL keys are keys like any other. Both tables are summed in one pass, not joined,
+    and per stored spelling first, so that a page's title is decoded once a day.
+    """
+    hits, none = F.coalesce("hits", F.lit(0)), F.lit(None).cast("bigint")
+    keys = ["date", "lang", "page"]
+    rows = log.select(*keys, hits.alias("log_hits"), none.alias("daily_hits"))
+    rows = rows.unionAll(daily.select(*keys, none.alias("log_hits"), hits.alias("daily_hits")))
+    sums = [F.sum(c).alias(c) for c in ("log_hits", "daily_hits")]
+    titles = rows.groupBy(*keys).agg(*sums).withColumn("title", decoded_title("page")).groupBy("date", "lang", "title").agg(*sums)
+    status = F.when(F.col("daily_hits").isNull(), "log_only").when(F.col("log_hits").isNull(), "daily_only")
+    return titles.withColumn("status", status.when(F.col("log_hits") == F.col("daily_hits"), "same").otherwise("differs"))
+
+
+def title_index(df: DataFrame) -> DataFrame:
+    """Where each word stands in the titles of a page-view table: (word, lang, page, positions, hits).
+
+    Positions count a title's words from 1; ``hits`` is the page's total in its language.
+    """
+    totals = df.groupBy("lang", "page").agg(F.sum("hits").alias("hits"))
+    words = totals.select("lang", "page", "hits", F.posexplode(title_words("page")).alias("at", "word"))
+    places = F.sort_array(F.collect_list(F.col("at") + 1)).alias("positions")
+    return words.groupBy("word", "lang", "page").agg(places, F.first("hits").alias("hits")).select("word", "lang", "page", "positions", "hits")
+
+
+def find_phrase(index: DataFrame, phrase: str) -> DataFrame:
+    """The pages of a title index whose titles hold the words of ``phrase`` one after the other: (lang, page, hits).
+
+    Only the parts of a stored index that may hold these words are read. A phrase without words is in no title.
+    """
+    words = index.sparkSession.range(1).select(title_words(F.lit(phrase))).first()[0]
+    places = F.array(*[F.struct(F.lit(w).alias("of"), F.lit(i).alias("offset")) for i, w in enumerate(words)])
+    if not words:
+        return index.select("lang", "page", "hits").limit(0)
+    found = index.where(F.col("word").isin(words)).withColumn("place", F.explode(places)).where("place.of = word")
+    starts = found.select("lang", "page", "hits", F.explode("positions").alias("at"), "place.offset")
+    whole = starts.groupBy("lang", "page", "hits", F.col("at") - F.col("offset")).count().where(F.col("count") == len(words))
+    return whole.select("lang", "page", "hits").distinct()

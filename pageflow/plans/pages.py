@@ -119,3 +119,26 @@ SELECT date, lang, page, CAST(sum(rows) AS BIGINT) AS rows, CAST(sum(hits) AS BI
        CAST(coalesce(sum(hits) FILTER (WHERE h IS NULL), 0) AS BIGINT) AS other_hits
 FROM hours GROUP BY date, lang, page"""
 )
+
+
+def reconcile_daily_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the daily view table and the hourly log disagree about a title's hits."""
+    return pages.compare_views(pageviews(spark, data_dir), load_table(spark, data_dir, "title_views"))
+
+
+def run_title_index(views: DataFrame, output: str) -> DataFrame:
+    """Write the word index of all titles to ``output/title_index`` and return it read back.
+
+    Each file holds a range of words in order, so a search reads few of them; a frequent
+    word is spread over several. A rerun replaces the index.
+    """
+    order = ["word", "lang", "page"]
+    index = pages.title_index(views)
+    path = f"{output}/title_index"
+    write_parquet(index.repartitionByRange(*order).sortWithinPartitions(*order), path)
+    return views.sparkSession.read.schema(index.schema).parquet(path)
+
+
+def title_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored index of title words, so that finding a topic's pages needs no scan of the log."""
+    return run_title_index(pageviews(spark, data_dir), work_dir(spark, "title-index"))

@@ -10,6 +10,7 @@ import pytest
 
 from pageflow.functions.titles import decoded_title, folded_title
 from pageflow.operators import pages
+from pageflow.plans.pages import run_title_index
 
 VIEWS = "date int, hour int, lang string, page string, hits bigint, size bigint"
 
@@ -86,7 +87,31 @@ def test_days_keep_their_hours(spark):
     assert (odd.hourly, odd.other_hits) == ("", 48)
 
 
+def test_two_tables_are_compared_by_title(spark):
+    log = [(1, "en", "Caf%C3%A9", 5), (1, "en", "Café", 2), (1, "en", "café", 1), (1, "en", "Zero", 0), (1, None, "A", 3), (2, "en", "A", 4), (2, "en", "", 1)]
+    daily = [(1, "en", "Caf%c3%a9", 7), (1, "en", "café", 2), (1, None, "A", 3), (2, "de", "A", 4), (1, "en", "Zero", None)]
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in pages.compare_views(views(spark, log), views(spark, daily)).collect()}
+    assert found == {
+        (1, "en", "Café"): (7, 7, "same"), (1, "en", "café"): (1, 2, "differs"), (1, "en", "Zero"): (0, 0, "same"), (1, None, "A"): (3, 3, "same"),
+        (2, "en", "A"): (4, None, "log_only"), (2, "en", ""): (1, None, "log_only"), (2, "de", "A"): (None, 4, "daily_only"),
+    }
+
+
+def test_an_index_finds_words_and_phrases(spark, tmp_path):
+    titles = {"New_York,_New_York": 5, "York_New": 2, "%E6%9D%B1京タワー2": 3, "Caf%C3%A9_n%C2%BA_7": 1, "_-_": 9, "": 1}
+    df = views(spark, [(day, "en", page, n) for page, n in titles.items() for day in (1, 2)])
+    for _ in range(2):  # a rerun replaces the index
+        index = run_title_index(df, str(tmp_path))
+    found = {(r.page, r.word): (r.positions, r.hits) for r in index.collect()}
+    assert index.count() == len(found) == 12
+    assert found["New_York,_New_York", "new"] == ([1, 3], 10) and found["New_York,_New_York", "york"] == ([2, 4], 10)
+    assert [w for (page, w), _ in sorted(found.items(), key=lambda x: x[1][0]) if "京" in page] == ["東", "京", "タ", "ワ", "ー2"]  # The length mark belongs to several scripts.
+    assert {w for page, w in found if page.startswith("Caf")} == {"café", "nº", "7"}
+    for phrase, pages_found in {"york new": {"New_York,_New_York", "York_New"}, "New York New York": {"New_York,_New_York"}, "york york": set(), "-": set()}.items():
+        assert {r.page for r in pages.find_phrase(index, phrase).collect()} == pages_found
+
+
 def test_empty_tables(spark):
     empty = views(spark, [(20150301, "en", "A", 1)]).limit(0)
-    jobs = [lambda d: pages.pages_for_hit_share(d, [50]), pages.trending_pages, lambda d: pages.pages_moving_with_topic(d, "A"), pages.title_variants, pages.daily_pages]
+    jobs = [lambda d: pages.pages_for_hit_share(d, [50]), pages.trending_pages, lambda d: pages.pages_moving_with_topic(d, "A"), pages.title_variants, pages.daily_pages, pages.title_index, lambda d: pages.compare_views(d, d)]
     assert Counter(job(empty).count() for job in jobs) == {0: len(jobs)}
