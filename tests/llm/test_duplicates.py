@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from pageflow.llm import line_dedup
 from pageflow.llm.components import connected_components
 from pageflow.llm.decontamination import drop_contaminated
 from pageflow.llm.language_mixture import detect_languages, fit_languages
@@ -141,3 +142,8 @@ def test_repeated_lines_match_all_pairs(make_docs, prose):
     assert [r.text for r in found] == expected
     assert found[-1].lines_removed == 2 and found[-3].lines_removed == 0
     assert dedup_lines(make_docs(texts).limit(0)).count() == 0
+
+
+def test_word_rarities_take_little_room_in_plans(spark):
+    lines = spark.range(400_000).selectExpr("concat('w', id % 200000) AS line")
+    assert len(str(line_dedup._rarity(lines))) < 5 * line_dedup.RARITY_BUCKETS + 100
