@@ -9,6 +9,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -35,6 +36,13 @@ def test_pieces_equal_the_library(make_docs, tokenizer_dir):
     assert [r.decoded for r in found] == [library.decode(e) for e in expected]
 
 
+def test_id_lists_are_joined_in_one_go():
+    pieces = pa.array([b"", b" a", b"b", "é".encode()[:1], "é".encode()[1:], b" "], pa.large_binary())
+    lists = [[9], [1, 2, 1], None, [], [0, 1], [3, 4, 2], [3, 2], [5, 5, 2], [0]]
+    found = piece_encoding.join_pieces(pa.array(lists, pa.list_(pa.int32())).slice(1), pieces)
+    assert found.to_pylist() == ["ab a", "", "", "a", "éb", "\ufffdb", " b", ""]
+
+
 def test_unigram_path_has_the_best_score():
     scores = {"a": -2.0, "b": -2.0, "ab": -3.5, "ba": -1.0, "aba": -4.0, "bab": -2.5}
     model = piece_encoding.PieceModel(scores, merges=False)
