@@ -56,6 +56,18 @@ def test_unigram_path_has_the_best_score():
         assert "".join(pieces) == text and sum(scores[p] for p in pieces) == pytest.approx(best(text))
 
 
+def test_new_words_of_a_text_are_encoded_in_one_call(tokenizer_dir):
+    encoder, calls = token_files.ByteEncoder(Path(tokenizer_dir, "byte_bpe_50k.json").read_text()), []
+    encode = encoder._encode
+    encoder._encode = lambda texts: calls.append(texts) or encode(texts)
+    plain = "One two, three-four don't 12 ünï 中文 a\nb end."
+    for text in [plain, "a  b", " x", "c tail \n", "c tab\t next", "c\n d\u00a0 e", "in <|endoftext|> it", "x\u2003 y \n\n z "]:
+        found = np.frombuffer(encoder.encode(text), encoder.type)
+        assert found.tolist() == encoder.library.encode(text, add_special_tokens=False).ids
+        if text == plain:
+            assert calls == [["One"]]  # word by word, only the first one
+
+
 def test_token_files_give_documents_and_sequences_back(make_docs, tokenizer_dir, tmp_path):
     tokenizer = Path(tokenizer_dir, "byte_bpe_50k.json").read_text()
     library, texts = Tokenizer.from_str(tokenizer), odd_texts(300)
