@@ -147,3 +147,10 @@ def test_repeated_lines_match_all_pairs(make_docs, prose):
 def test_word_rarities_take_little_room_in_plans(spark):
     lines = spark.range(400_000).selectExpr("concat('w', id % 200000) AS line")
     assert len(str(line_dedup._rarity(lines))) < 5 * line_dedup.RARITY_BUCKETS + 100
+
+
+def test_word_rarities_are_small_numbers_in_order(spark):
+    lines = spark.range(5000).selectExpr("IF(id % 5 = 0, 'rare', 'common common common') AS line")
+    levels = spark.range(1).select(line_dedup._rarity(lines)).first()[0]
+    rare, common = sorted(level for level in levels if level)
+    assert 0 < rare < common < 128
