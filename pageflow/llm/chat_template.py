op12_chat_format: search texts for control strings by first character

Symptom: formatting conversations and reading them back took most of the job's CPU in Python, nearly all of it in one regular expression.
Evidence: escaping 13.6 MB of turns took 2.6 to 3.6 s of the 3.1 to 3.5 s that formatting them took; the pattern tried ten look-behinds at every character.
Fix: the pattern has one alternative per first character of the control strings and starts with it, so the search skips all text without one. Escaped texts are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 192 -> 134 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 800 -> 253 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 56 -> 13 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 176 -> 133 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -353,14 +353,16 @@ class Escapes:
         heads = {c[:1] for c in controls}
         if any(len(c) < 2 or "\\" in c or heads & set(c[1:]) for c in controls):
             raise TemplateError("control strings can't be told apart from texts")
-        either = "|".join(f"(?<={re.escape(c[0])})(\\\\*)(?={re.escape(c[1:])})" for c in controls)
+        # Each alternative starts with a plain character, so the search skips all text without one.
+        tails = {head: "|".join(re.escape(c[1:]) for c in controls if c[0] == head) for head in sorted(heads)}
+        either = "|".join(rf"{re.escape(head)}\\*(?={tail})" for head, tail in tails.items())
         self.pattern = re.compile(either) if controls else None
 
     def escape(self, text: str) -> str:
         return self.pattern.sub(lambda m: m[0] + "\\", text) if self.pattern else text
 
     def unescape(self, text: str) -> str:
-        return self.pattern.sub(lambda m: m[0][1:], text) if self.pattern else text
+        return self.pattern.sub(lambda m: m[0][0] + m[0][2:], text) if self.pattern else text
 
 
 @dataclass(frozen=True)

@@ -128,3 +128,11 @@ def test_control_strings_must_be_separable():
     with pytest.raises(TemplateError):
         Escapes(["<<s>>"])
     assert Escapes([]).escape("<s>") == "<s>"
+
+
+def test_escapes_look_only_at_first_characters():
+    escapes = Escapes(["<a>", "<b", "[-]", "^."])
+    text, safe = "x<a> <\\b [-][ ^\\\\. <<b < <c \\a>", "x<\\a> <\\\\b [\\-][ ^\\\\\\. <<\\b < <c \\a>"
+    assert [m[0] for m in escapes.pattern.finditer(text)] == ["<", "<\\", "[", "^\\\\", "<"]
+    assert escapes.escape(text) == safe and escapes.unescape(safe) == text
+    assert escapes.unescape("<a> [\\\\-]") == "<a> [\\-]"
