op7_token_counts: look up the words of many texts together

Symptom: counting tokens took nearly all its CPU in Python workers, which also waited a lot: tasks lasted 990 s a GB, at 425 s of CPU.
Evidence: in a profile of 12,000 texts the tokenizer library was called once a text, at about 70 µs a call for some 80 new words, and each of 6.2 million words was looked up three times. Rare words pushed others out of the cache.
Fix: the words of many texts are numbered together with Arrow, so that each distinct word is looked up once for 250,000 words. Words that stand there only once no longer enter the cache, and the library gets up to 10,000 words a call. Counts are the same.
Effect: at 0.6 GB of input CPU 613 -> 320 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 88 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3628 -> 2697 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 122 -> 80 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 242 -> 195 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,10 +1,10 @@
 """Token counts of whole texts without building their ids.
 
-A text's count is the sum over its words of how many pieces each word has. Each
-worker encodes a word when it first meets it and keeps the count, not the ids, for
-later texts; a word that its cache has dropped is encoded again. Nothing is
-shuffled: a join of all documents' words to a table of counts would write several
-times the size of the texts' files.
+A text's count is the sum over its words of how many pieces each word has. The words
+of many texts are numbered together, so that each distinct word is looked up once for
+all of them. Each worker keeps the counts, not the ids, of words that it has met several
+times at once; other words are encoded again. Nothing is shuffled: a join of all documents'
+words to a table of counts would write several times the size of the texts' files.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,22 +22,55 @@ from pageflow.llm.units import WordCache, split_at_spaces
 
 SPACE = "▁"
 
+#: Texts are counted together up to so many words, which bounds memory; a longer text is counted alone.
+WORDS_AT_ONCE = 250_000
+
+#: Words that the library encodes in one call. A call costs as much as some twenty words, and its ids stay in memory until it ends.
+WORDS_A_CALL = 10_000
+
 
 class PieceCounter:
-    """Counts the pieces that a ``.model`` file's library gives for a text."""
+    """Counts the pieces that a ``.model`` file's library gives for texts."""
 
     def __init__(self, model: bytes):
         self.library = SentencePieceProcessor(model_proto=model)
-        self.words = WordCache(self._count)
-
-    def _count(self, words: list[str]) -> Iterator[int]:
-        # The library puts a space before each word; a space alone is one piece.
-        return (len(ids) or 1 for ids in self.library.encode(words, num_threads=1))
-
-    def count(self, text: str) -> int:
-        if not text:
-            return 0
-        return sum(self.words.of(split_at_spaces(self.library.normalize(text)[1:], SPACE, SPACE)))
+        self.words = WordCache(self._encoded)
+
+    def _encoded(self, words: list[str]) -> Iterator[int]:
+        """How many pieces each word has."""
+        for at in range(0, len(words), WORDS_A_CALL):
+            # The library puts a space before each word; a space alone is one piece.
+            yield from (len(ids) or 1 for ids in self.library.encode(words[at : at + WORDS_A_CALL], num_threads=1))
+
+    def _words(self, text: str | None) -> pa.Array:
+        words = split_at_spaces(self.library.normalize(text)[1:], SPACE, SPACE) if text else []
+        return pa.array(words, pa.large_string())
+
+    def _sums(self, texts: list[pa.Array]) -> np.ndarray:
+        """The number of pieces of each text, given as its words."""
+        numbered = pa.concat_arrays(texts).dictionary_encode()
+        distinct, numbers = numbered.dictionary.to_numpy(zero_copy_only=False), numbered.indices.to_numpy()
+        # Most words that stand only once in so much text are rare, and would push others out of the cache.
+        repeated = np.bincount(numbers, minlength=len(distinct)) > 1
+        pieces = np.zeros(len(distinct), np.int64)
+        pieces[repeated] = np.fromiter(self.words.of(distinct[repeated].tolist()), np.int64)
+        pieces[~repeated] = np.fromiter(self._encoded(distinct[~repeated].tolist()), np.int64)
+        ends = np.cumsum([0, *map(len, texts)])
+        return np.diff(np.concatenate([[0], np.cumsum(pieces[numbers])])[ends])
+
+    def count(self, texts: pa.Array) -> pa.Array:
+        """The number of pieces of each text; NULL has none."""
+        counts, together, size = [np.zeros(0, np.int64)], [], 0
+        for text in texts:
+            words = self._words(text.as_py())
+            if together and size + len(words) > WORDS_AT_ONCE:
+                counts.append(self._sums(together))
+                together, size = [], 0
+            together.append(words)
+            size += len(words)
+        if together:
+            counts.append(self._sums(together))
+        return pa.array(np.concatenate(counts))
 
 
 @functools.lru_cache(maxsize=2)
@@ -51,7 +85,6 @@ def count_pieces(docs: DataFrame, model: bytes, text_col: str = "text", out_col:
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = _counter(shared.value)
-        for texts in batches:
-            yield pa.array([own.count(t or "") for t in texts.to_pylist()], pa.int64())
+        yield from map(own.count, batches)
 
     return docs.withColumn(out_col, count(text_col))

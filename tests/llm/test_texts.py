@@ -36,6 +36,31 @@ def test_pieces_equal_the_library(make_docs, tokenizer_dir):
     assert [r.decoded for r in found] == [library.decode(e) for e in expected]
 
 
+def test_each_word_of_many_texts_is_encoded_once(tokenizer_dir, monkeypatch):
+    counter = piece_counts.PieceCounter(Path(tokenizer_dir, "piece_bpe_32k.model").read_bytes())
+    library, encoded = counter.library, []
+
+    class Library:
+        normalize = staticmethod(library.normalize)
+
+        def encode(self, words, **options):
+            encoded.append(sorted(words))
+            return library.encode(words, **options)
+
+    counter.library = Library()
+    texts = ["one two", "two three two", None, "", " ", "two  one", "four"]
+    expected = [len(library.encode(t or "")) for t in texts]
+    assert counter.count(pa.array(texts)).to_pylist() == expected
+    assert sorted(sum(encoded, [])) == sorted({"one", "two", "three", "four", "▁", "▁one"})
+    assert len(encoded) == 2  # words that stand there several times, and the others
+    assert counter.count(pa.array([], pa.string())).to_pylist() == []
+    assert counter.count(pa.array([None, ""])).to_pylist() == [0, 0]
+    for words in (1, 3):  # texts one by one, then a few together
+        monkeypatch.setattr(piece_counts, "WORDS_AT_ONCE", words)
+        monkeypatch.setattr(piece_counts, "WORDS_A_CALL", words)
+        assert counter.count(pa.array(texts)).to_pylist() == expected
+
+
 def test_id_lists_are_joined_in_one_go():
     pieces = pa.array([b"", b" a", b"b", "é".encode()[:1], "é".encode()[1:], b" "], pa.large_binary())
     lists = [[9], [1, 2, 1], None, [], [0, 1], [3, 4, 2], [3, 2], [5, 5, 2], [0]]
