op12_chat_format: find the ends of turns without a step per character

Symptom: with escapes fast, the pattern that finds turns in a formatted conversation was the largest single cost of reading one back.
Evidence: in 13.6 MB of conversations it took 0.34 to 0.39 s of the 0.57 s that reading them back took, since it looked for the next mark at every character.
Fix: the pattern runs over all text up to the next "<" at once and looks for the mark only there. It finds the same turns, also where marks are missing. It needs Python 3.11 or later.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 192 -> 134 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 800 -> 253 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 56 -> 13 s, peak JVM execution memory of a task 105 -> 105 MB; with hot keys, at 0.6 GB of input CPU 176 -> 133 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -435,7 +435,8 @@ def format_conversations(
     return in_order(rows, ["turn", "role", "text"], partial(_formatted, plain), schema)
 
 
-TURN = re.compile(r"<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>\n", re.DOTALL)
+#: Role and text of a turn. Each reaches up to the next mark, and the search only stops at a ``<`` to look for it.
+TURN = re.compile(r"<\|turn\|>((?:[^<]++|<(?!\|text\|>))*+)<\|text\|>((?:[^<]++|<(?!\|end\|>\n))*+)<\|end\|>\n")
 
 
 def read_turns(formatted: str) -> list[tuple[str, str]]:

@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from pageflow.llm.chat_template import TURNS, ChatTemplate, Escapes, TemplateError, format_conversations, read_turns
+from pageflow.llm.chat_template import TURN, TURNS, ChatTemplate, Escapes, TemplateError, format_conversations, read_turns
 from pageflow.llm.conversation_repair import repair_conversations, repair_report
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string, edit string"
@@ -136,3 +136,13 @@ def test_escapes_look_only_at_first_characters():
     assert [m[0] for m in escapes.pattern.finditer(text)] == ["<", "<\\", "[", "^\\\\", "<"]
     assert escapes.escape(text) == safe and escapes.unescape(safe) == text
     assert escapes.unescape("<a> [\\\\-]") == "<a> [\\-]"
+
+
+def test_turns_reach_up_to_the_next_mark():
+    # Made-up texts, most of them with marks missing or in the wrong place.
+    lazy = re.compile(r"<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>\n", re.DOTALL)
+    rng = random.Random(7)
+    parts = ["<|turn|>", "<|text|>", "<|end|>\n", "<|end|>", "<", "\n", "a", "user<|text|>"]
+    for _ in range(20_000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 12)))
+        assert TURN.findall(text) == lazy.findall(text)
